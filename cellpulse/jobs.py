@@ -235,3 +235,220 @@ def publish_messages(spark, data_dir):
 
 def feed_volume_hourly(spark, data_dir):
     return feed.feed_volume_hourly(posts(spark, data_dir), models(spark, data_dir))
+
+
+# State table
+
+def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT):
+    """Summaries up to ``at`` merged into the live-cell table one UTC day at a time."""
+    from cellpulse.sinks import state
+    summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("ts") <= F.lit(at).cast("timestamp"))
+    return state.merge_days(spark, summ.checkpoint(), work_dir(spark, "upsert_cell_state"))
+
+
+def approx_buffer_size_quantiles(spark, data_dir):
+    from cellpulse.operators.arrival import buffer_size_quantiles
+    summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("kind") == "update")
+    return buffer_size_quantiles(summ)
+
+
+# Raw feed ingest
+
+def _feed(spark, data_dir):
+    from cellpulse.sources import feed as feed_src
+    return feed_src.read_status_feed(spark, _table(data_dir, "status_feed"))
+
+
+def ingest_status_feed(spark, data_dir):
+    """Parse and validate the raw records; posts and the quarantine are written as tables."""
+    from cellpulse.sources import feed as feed_src
+    out = work_dir(spark, "ingest_status_feed")
+    raw = _feed(spark, data_dir)
+    feed_src.quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feed_src.ingest_posts(raw).write.mode("overwrite").parquet(f"{out}/posts")
+    return spark.read.parquet(f"{out}/posts")
+
+
+def feed_quarantine(spark, data_dir):
+    from cellpulse.sources import feed as feed_src
+    out = work_dir(spark, "feed_quarantine")
+    feed_src.quarantine(_feed(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def apply_delete_notices(spark, data_dir):
+    """Merge the delete notices into the stored post table, twice; the second merge changes nothing."""
+    from cellpulse.sources import feed as feed_src
+    out = work_dir(spark, "apply_delete_notices")
+    raw = _feed(spark, data_dir)
+    feed_src.ingest_posts(raw).write.mode("overwrite").parquet(f"{out}/v=0")
+    deletes = feed_src.delete_ids(raw)
+    current = spark.read.parquet(f"{out}/v=0")
+    for version in (1, 2):
+        feed_src.apply_deletes(current, deletes).write.mode("overwrite").parquet(f"{out}/v={version}")
+        current = spark.read.parquet(f"{out}/v={version}")
+    return current
+
+
+def feed_offset_audit(spark, data_dir):
+    from cellpulse.sources import feed as feed_src
+    return feed_src.offset_audit(_feed(spark, data_dir))
+
+
+# Stored stream hygiene
+
+def validate_statuses(spark, data_dir):
+    """Flag posts with issues and write them to a quarantine table."""
+    out = work_dir(spark, "validate_statuses")
+    filters.validate_posts(posts(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def late_statuses(spark, data_dir):
+    from cellpulse.operators import arrival
+    s = st.dedupe_statuses(st.read_statuses(spark, _table(data_dir, "statuses")))
+    return arrival.late_statuses(s)
+
+
+def arrival_delay_quantiles(spark, data_dir):
+    from cellpulse.operators import arrival
+    s = st.dedupe_statuses(st.read_statuses(spark, _table(data_dir, "statuses")))
+    return arrival.arrival_delay_quantiles(s)
+
+
+# Subscriptions and hashtags
+
+def active_rules(spark, data_dir) -> list[dict]:
+    """Active track rules with their keyword word lists (a small, bounded table)."""
+    from cellpulse.operators.rules import MAX_INLINE_RULES
+    rules = rule_src.read_track_rules(spark, _table(data_dir, "track_rules")).filter(F.col("active"))
+    kw = rule_src.rule_keywords(rules).groupBy("rule_id").agg(F.sort_array(F.collect_list(F.struct("kw_id", "words"))).alias("k"))
+    rows = rules.join(kw, "rule_id", "left").orderBy("rule_id").limit(MAX_INLINE_RULES + 1).collect()
+    return [{"rule_id": r.rule_id, "box": list(r.box) if r.box is not None else None,
+             "keywords": [list(x.words) for x in (r.k or [])]} for r in rows]
+
+
+def rule_matches(spark, data_dir):
+    from cellpulse.operators import rules
+    return rules.rule_matches(cells(spark, data_dir), active_rules(spark, data_dir)).select("rule_id", "post_id", "ts")
+
+
+def rule_window_counts(spark, data_dir):
+    from cellpulse.operators import rules
+    return rules.rule_window_counts(rules.rule_matches(cells(spark, data_dir), active_rules(spark, data_dir)))
+
+
+def popular_hashtags(spark, data_dir):
+    from cellpulse.operators import hashtags
+    return hashtags.popular_hashtags(posts(spark, data_dir))
+
+
+def approx_popular_hashtags(spark, data_dir):
+    from cellpulse.operators import hashtags
+    return hashtags.approx_popular_hashtags(posts(spark, data_dir))
+
+
+# Cell activity
+
+def _cells_with_user(spark, data_dir):
+    return filters.located_cells(posts(spark, data_dir, extra=["user_id"]))
+
+
+def cell_daily_activity(spark, data_dir):
+    from cellpulse.operators import activity
+    return activity.cell_daily_activity(_cells_with_user(spark, data_dir))
+
+
+def approx_distinct_users_per_cell(spark, data_dir):
+    from cellpulse.operators import activity
+    return activity.approx_distinct_users_per_cell(_cells_with_user(spark, data_dir))
+
+
+def top_cells_per_day(spark, data_dir):
+    from cellpulse.operators import activity
+    return activity.top_cells_per_day(cells(spark, data_dir))
+
+
+def coarse_cell_counts(spark, data_dir):
+    from cellpulse.operators import activity
+    return activity.coarse_cell_counts(filters.located_posts(posts(spark, data_dir)))
+
+
+def cell_topic_mix(spark, data_dir):
+    from cellpulse.operators import activity
+    m = models(spark, data_dir)
+    c = cells(spark, data_dir).select("post_id", "ts", "cell_lat", "cell_lng", "text")
+    return activity.cell_topic_mix(classify.score_texts(c, ["post_id"], "text", topic=m.topic))
+
+
+def cell_sentiment_hourly(spark, data_dir):
+    from cellpulse.operators import activity
+    m = models(spark, data_dir)
+    c = cells(spark, data_dir).select("post_id", "ts", "cell_lat", "cell_lng", "text")
+    return activity.cell_sentiment_hourly(classify.score_texts(c, ["post_id"], "text", sentiment=m.sentiment))
+
+
+def hotspot_components(spark, data_dir):
+    from cellpulse.operators import hotspots
+    return hotspots.hotspot_components(cells(spark, data_dir))
+
+
+# Labelled posts, evaluation and training
+
+def enrich_posts(spark, data_dir):
+    """Every post with its own topic and sentiment, written as a table."""
+    m = models(spark, data_dir)
+    out = work_dir(spark, "enrich_posts")
+    classify.label_posts(posts(spark, data_dir), m.topic, m.sentiment).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _post_labels(spark, data_dir):
+    return spark.read.parquet(_table(data_dir, "post_labels"))
+
+
+def evaluate_sentiment_model(spark, data_dir):
+    from cellpulse.plans import training
+    return training.evaluate_sentiment(posts(spark, data_dir), _post_labels(spark, data_dir),
+                                       models(spark, data_dir).sentiment)
+
+
+def topic_confusion_matrix(spark, data_dir):
+    from cellpulse.plans import training
+    return training.topic_confusion(posts(spark, data_dir), _post_labels(spark, data_dir),
+                                    models(spark, data_dir).topic)
+
+
+def fit_tfidf_idf(spark, data_dir):
+    """Bigram document frequencies and idf; also written in the extractor layout."""
+    from cellpulse.plans import training
+    idf, n_docs = training.fit_idf(posts(spark, data_dir))
+    out = work_dir(spark, "fit_tfidf_idf")
+    idf.write.mode("overwrite").parquet(f"{out}/terms")
+    terms = spark.read.parquet(f"{out}/terms")
+    training.extractor_layout(terms, n_docs).write.mode("overwrite").parquet(f"{out}/sentiment_extractor")
+    return terms
+
+
+def train_sentiment_model(spark, data_dir):
+    """New sentiment weights over the extractor's terms, written in the classifier layout."""
+    from cellpulse.plans import training
+    m = models(spark, data_dir)
+    w = training.train_sentiment(posts(spark, data_dir), _post_labels(spark, data_dir), m.sentiment)
+    out = work_dir(spark, "train_sentiment_model")
+    w.write.mode("overwrite").parquet(f"{out}/weights")
+    w = spark.read.parquet(f"{out}/weights")
+    training.classifier_layout(w).write.mode("overwrite").parquet(f"{out}/sentiment_classifier")
+    return w.select("term", "weight")
+
+
+def train_topic_model(spark, data_dir):
+    """New topic weights and biases, written in the three topic-table layouts."""
+    from cellpulse.plans import training
+    labels = spark.read.schema(model_src.TOPIC_LABELS_SCHEMA).parquet(_table(data_dir, "topic_labels"))
+    model = training.train_topic(posts(spark, data_dir), _post_labels(spark, data_dir), labels)
+    out = work_dir(spark, "train_topic_model")
+    model.write.mode("overwrite").parquet(f"{out}/model")
+    model = spark.read.parquet(f"{out}/model")
+    training.write_topic_layouts(model, labels, out)
+    return model
