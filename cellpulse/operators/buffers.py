@@ -240,3 +240,52 @@ def cell_activity_runs(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_
             .select("cell_lat", "cell_lng", F.timestamp_millis("run_start_ms").alias("run_start"),
                     F.timestamp_millis(F.col("end_ms") + F.lit(lifetime_ms)).alias("run_end"),
                     "n_posts", "max_n"))
+
+
+def summaries_from_windows(groups: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_ms: int = 2000) -> DataFrame:
+    """Updates and tombstones from (window_end, cell, posts) groups of length lifetime + slide.
+
+    A window [E - 8 s, E) holds the whole six-second history of every post in
+    its last slide [E - 2 s, E), and the whole six-second future of every post
+    in its first slide [E - 8 s, E - 6 s). Each window therefore emits the
+    updates of its last slide and the tombstones of its first, and every post
+    gives exactly one of each kind of check. This is the streaming form:
+    groups come from an append-mode windowed aggregation.
+    """
+    end_ms = millis("window_end")
+    elems = F.transform("posts", lambda x: F.struct(millis(x["ts"]).alias("ins_ms"),
+                                                    F.struct(x["ts"].alias("ts"), x["post_id"].alias("post_id")).alias("ord"),
+                                                    *[x[f].alias(f) for f in ELEMENT_FIELDS]))
+    g = groups.select("window_end", "cell_lat", "cell_lng", elems.alias("e"), end_ms.alias("end_ms"))
+    per_post = g.select("window_end", "cell_lat", "cell_lng", "e", "end_ms", F.explode("e").alias("p"))
+    me_ms, me_ord = F.col("p.ins_ms"), F.col("p.ord")
+    in_last = me_ms >= F.col("end_ms") - slide_ms
+    in_first = me_ms < F.col("end_ms") - lifetime_ms
+    buffer = F.sort_array(F.filter("e", lambda x: (x["ins_ms"] > me_ms - lifetime_ms) & (
+        (x["ins_ms"] < me_ms) | (x["ord"] <= me_ord))), asc=False)
+    later = F.exists("e", lambda x: (x["ins_ms"] < me_ms + lifetime_ms) & (
+        (x["ins_ms"] > me_ms) | (x["ord"] > me_ord)))
+    upd = per_post.filter(in_last).select("cell_lat", "cell_lng", F.col("p.ins_ms").alias("ins_ms"),
+                                          F.col("p.ts").alias("ins_ts"), F.col("p.post_id").alias("post_id"),
+                                          buffer.alias("buffer"), F.lit(False).alias("tombstone"))
+    tomb = per_post.filter(in_first & ~later).select(
+        "cell_lat", "cell_lng", F.col("p.ins_ms").alias("ins_ms"), F.col("p.ts").alias("ins_ts"),
+        F.col("p.post_id").alias("post_id"), F.array().cast(upd.schema["buffer"].dataType).alias("buffer"),
+        F.lit(True).alias("tombstone"))
+    stats = with_stats(upd)
+    updates = stats.select(F.lit("update").alias("kind"), F.col("ins_ts").alias("ts"), "post_id", "cell_lat",
+                           "cell_lng", "n", "avg_lat", "avg_lng", F.col("summary_text").alias("text"))
+    tombs = tomb.select(F.lit("tombstone").alias("kind"), F.timestamp_millis(F.col("ins_ms") + F.lit(lifetime_ms)).alias("ts"),
+                        F.lit(None).cast("bigint").alias("post_id"), "cell_lat", "cell_lng",
+                        F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("avg_lat"), F.lit(0.0).alias("avg_lng"),
+                        F.lit("").alias("text"))
+    return updates.unionByName(tombs)
+
+
+def window_groups(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: int = 2) -> DataFrame:
+    """(window_end, cell, posts) over windows of lifetime + slide sliding by the slide."""
+    from cellpulse.functions.time import sliding_window
+    length_s = lifetime_ms // 1000 + slide_s
+    return (cells.groupBy(sliding_window("ts", length_s, slide_s).alias("w"), "cell_lat", "cell_lng")
+            .agg(F.collect_list(F.struct(*ELEMENT_FIELDS)).alias("posts"))
+            .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "posts"))

@@ -64,9 +64,19 @@ def read_posts(spark: SparkSession, path: str, stream: bool = False,
     """Posts from the stored stream, each post_id once, ts = created_at.
 
     The same function serves batch reads and stream reads; text, coordinates
-    and nulls are kept exactly as stored.
+    and nulls are kept exactly as stored. A stream read sets the event-time
+    watermark on ts (default delay 7 days) and deduplicates within it.
     """
-    return to_posts(dedupe_statuses(read_statuses(spark, path, stream), watermark), extra)
+    raw = read_statuses(spark, path, stream)
+    if stream:
+        return stream_posts(raw, watermark, extra)
+    return to_posts(dedupe_statuses(raw), extra)
+
+
+def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[str] | None = None) -> DataFrame:
+    """Posts of a status stream: watermark on ts, replays dropped within the watermark."""
+    return (to_posts(statuses, extra).withWatermark("ts", watermark or "7 days")
+            .dropDuplicates(["post_id", "ts"]))
 
 
 def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
