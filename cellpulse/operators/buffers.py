@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.time import LIFETIME_MS, millis
+from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
 # Default bucket: one minute. Context rows add 2 x 6 s / 60 s = 20% to the shuffle.
 BUCKET_MS = 60_000
@@ -289,3 +290,74 @@ def window_groups(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: int
     return (cells.groupBy(sliding_window("ts", length_s, slide_s).alias("w"), "cell_lat", "cell_lng")
             .agg(F.collect_list(F.struct(*ELEMENT_FIELDS)).alias("posts"))
             .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "posts"))
+
+
+# Reference SQL (DuckDB): buffers as a self-join of located posts, tombstones
+# from lead(); independent of the bucketed plan above.
+
+BUFFER_SQL_CTE = LOCATED_SQL_CTE + """,
+buf AS (SELECT a.post_id, a.ts, a.ms, a.cell_lat, a.cell_lng, b.ms AS bms, b.post_id AS bpid, b.ts AS bts,
+               b.lat AS blat, b.lng AS blng, b.text AS btext
+        FROM loc a JOIN loc b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng
+         AND b.ms > a.ms - 6000 AND b.ms <= a.ms AND (b.ms < a.ms OR b.post_id <= a.post_id)),
+upd AS (SELECT 'update' AS kind, ts, post_id, cell_lat, cell_lng, count(*) AS n,
+               list_reduce(list(blat ORDER BY bms DESC, bpid DESC), lambda x, y: x + y) / count(*) AS avg_lat,
+               list_reduce(list(blng ORDER BY bms DESC, bpid DESC), lambda x, y: x + y) / count(*) AS avg_lng,
+               string_agg(' ' || coalesce(btext, ''), '' ORDER BY bms DESC, bpid DESC) AS text,
+               sum(1 + coalesce(length(btext), 0)) AS chars, any_value(ms) AS ms
+        FROM buf GROUP BY ts, post_id, cell_lat, cell_lng),
+nxt AS (SELECT *, lead(ms) OVER (PARTITION BY cell_lat, cell_lng ORDER BY ms, post_id) AS next_ms FROM loc),
+tomb AS (SELECT 'tombstone' AS kind, make_timestamp((ms + 6000) * 1000) AS ts, NULL::BIGINT AS post_id,
+                cell_lat, cell_lng, 0::BIGINT AS n, 0.0::DOUBLE AS avg_lat, 0.0::DOUBLE AS avg_lng, '' AS text,
+                post_id AS last_post_id
+         FROM nxt WHERE next_ms IS NULL OR next_ms >= ms + 6000),
+summ AS (SELECT kind, ts, post_id, cell_lat, cell_lng, n, avg_lat, avg_lng, text FROM upd
+         UNION ALL SELECT kind, ts, post_id, cell_lat, cell_lng, n, avg_lat, avg_lng, text FROM tomb)"""
+
+CELL_SUMMARIES_SQL = f"WITH {BUFFER_SQL_CTE} SELECT * FROM summ"
+
+DROP_ORIGIN_CELLS_SQL = f"""WITH {BUFFER_SQL_CTE}
+SELECT * FROM summ WHERE NOT (n > 0 AND avg_lat = 0.0 AND avg_lng = 0.0)"""
+
+CELL_BUFFER_SQL = f"""WITH {BUFFER_SQL_CTE}
+SELECT post_id, ts, cell_lat, cell_lng,
+       list({{'ts': bts, 'post_id': bpid, 'lat': blat, 'lng': blng, 'text': btext}} ORDER BY bms DESC, bpid DESC) AS buffer
+FROM buf GROUP BY post_id, ts, cell_lat, cell_lng"""
+
+CELL_TOMBSTONES_SQL = f"WITH {BUFFER_SQL_CTE} SELECT cell_lat, cell_lng, ts, last_post_id FROM tomb"
+
+CELL_CENTROID_SQL = f"WITH {BUFFER_SQL_CTE} SELECT post_id, cell_lat, cell_lng, n, avg_lat, avg_lng FROM upd"
+
+CELL_TEXT_SQL = f"WITH {BUFFER_SQL_CTE} SELECT post_id, text FROM upd"
+
+EXPIRE_POSTS_SQL = f"""WITH {LOCATED_SQL_CTE}
+SELECT post_id, ts, cell_lat, cell_lng, epoch_us(TIMESTAMP '2026-03-15 20:00:00') // 1000 - ms AS age_ms FROM loc
+WHERE epoch_us(TIMESTAMP '2026-03-15 20:00:00') // 1000 - ms BETWEEN 0 AND 5999"""
+
+MAX_BUFFER_PER_CELL_SQL = f"""WITH {BUFFER_SQL_CTE},
+t AS (SELECT cell_lat, cell_lng, count(*) AS n_tombstones FROM tomb GROUP BY ALL)
+SELECT u.cell_lat, u.cell_lng, max(n) AS max_n, count(*) AS n_updates, any_value(coalesce(t.n_tombstones, 0)) AS n_tombstones,
+       max(chars)::BIGINT AS max_text_chars
+FROM upd u LEFT JOIN t USING (cell_lat, cell_lng) GROUP BY u.cell_lat, u.cell_lng"""
+
+CAPPED_CELL_BUFFER_SQL = f"""WITH {BUFFER_SQL_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY bms DESC, bpid DESC) AS rn,
+             count(*) OVER (PARTITION BY post_id) AS n_full FROM buf)
+SELECT post_id, ts, cell_lat, cell_lng, count(*) AS n, any_value(n_full) AS n_full,
+       list_reduce(list(blat ORDER BY bms DESC, bpid DESC), lambda x, y: x + y) / count(*) AS avg_lat,
+       list_reduce(list(blng ORDER BY bms DESC, bpid DESC), lambda x, y: x + y) / count(*) AS avg_lng,
+       string_agg(' ' || coalesce(btext, ''), '' ORDER BY bms DESC, bpid DESC) AS text
+FROM r WHERE rn <= 20 GROUP BY post_id, ts, cell_lat, cell_lng"""
+
+LAST_SUMMARY_PER_SLIDE_SQL = f"""WITH {BUFFER_SQL_CTE}
+SELECT make_timestamp((ms // 2000 + 1) * 2000 * 1000) AS slide_end, cell_lat, cell_lng, post_id, ts, n,
+       avg_lat, avg_lng, text
+FROM upd QUALIFY row_number() OVER (PARTITION BY ms // 2000, cell_lat, cell_lng ORDER BY ts DESC, post_id DESC) = 1"""
+
+CELL_ACTIVITY_RUNS_SQL = f"""WITH {BUFFER_SQL_CTE},
+r AS (SELECT u.*, lag(ms) OVER (PARTITION BY cell_lat, cell_lng ORDER BY ms, post_id) AS prev_ms FROM upd u),
+s AS (SELECT *, sum(CASE WHEN prev_ms IS NULL OR ms - prev_ms >= 6000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY cell_lat, cell_lng ORDER BY ms, post_id ROWS UNBOUNDED PRECEDING) AS run FROM r)
+SELECT cell_lat, cell_lng, make_timestamp(min(ms) * 1000) AS run_start, make_timestamp((max(ms) + 6000) * 1000) AS run_end,
+       count(*) AS n_posts, max(n) AS max_n
+FROM s GROUP BY cell_lat, cell_lng, run"""

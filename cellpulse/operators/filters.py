@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.geo import (cell_index, cell_key, has_location, in_box, is_located,
                                      out_of_range)
 from cellpulse.functions.text import tokens
+from cellpulse.sources.statuses import POSTS_SQL_CTE
 
 WORLD_BOX = (-180.0, -90.0, 180.0, 90.0)  # west, south, east, north: longitude first
 
@@ -87,3 +88,36 @@ def validate_posts(posts: DataFrame) -> DataFrame:
                F.lit("no_text")),
     )
     return (posts.select("post_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))
+
+
+# Reference SQL (DuckDB).
+
+GEOTAGGED_POSTS_SQL = f"""WITH {POSTS_SQL_CTE}
+SELECT post_id, ts, lat, lng, text FROM p WHERE lat IS NOT NULL AND lng IS NOT NULL"""
+
+FILTER_BBOX_SQL = f"""WITH {POSTS_SQL_CTE}
+SELECT post_id, ts, lat, lng, text FROM p
+WHERE lat IS NOT NULL AND lng IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"""
+
+ASSIGN_CELL_SQL = f"""WITH {POSTS_SQL_CTE},
+c AS (SELECT post_id, floor(lat * 10000)::BIGINT AS cell_lat, floor(lng * 10000)::BIGINT AS cell_lng
+      FROM p WHERE lat IS NOT NULL AND lng IS NOT NULL)
+SELECT post_id, cell_lat, cell_lng, cell_lat::DOUBLE::VARCHAR || ':' || cell_lng::DOUBLE::VARCHAR AS cell_key FROM c"""
+
+KEYWORDS_SQL_CTE = r"""kw AS (
+  SELECT DISTINCT words FROM (
+    SELECT list_distinct(regexp_extract_all(lower(k), '[\p{L}\p{N}_#@]+')) AS words
+    FROM (SELECT unnest(string_split(keywords, ',')) AS k FROM track_rules WHERE active))
+  WHERE len(words) > 0)"""
+
+FILTER_KEYWORDS_SQL = f"""WITH {POSTS_SQL_CTE}, {KEYWORDS_SQL_CTE},
+t AS (SELECT *, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_#@]+') AS toks FROM p)
+SELECT post_id, ts, lat, lng, text FROM t
+WHERE NOT EXISTS (SELECT 1 FROM kw)
+   OR EXISTS (SELECT 1 FROM kw WHERE coalesce(list_has_all(t.toks, kw.words), false))"""
+
+VALIDATE_STATUSES_SQL = f"""WITH {POSTS_SQL_CTE}
+SELECT post_id, 'no_location' AS issue FROM p WHERE lat IS NULL OR lng IS NULL
+UNION ALL SELECT post_id, 'out_of_range' FROM p WHERE abs(lat) > 90 OR abs(lng) > 180
+UNION ALL SELECT post_id, 'origin' FROM p WHERE lat = 0 AND lng = 0
+UNION ALL SELECT post_id, 'no_text' FROM p WHERE text IS NULL OR trim(regexp_replace(text, '\\s', ' ', 'g')) = ''"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import cell_index, has_location, out_of_range
 from cellpulse.functions.time import LIFETIME_MS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_window
+from cellpulse.sources.statuses import LOCATED_SQL_CTE, POSTS_SQL_CTE
 
 POST_STRUCT = ["ts", "post_id", "lat", "lng", "text"]
 
@@ -83,3 +84,39 @@ def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int
         "window_end", F.lit("delivery").alias("kind"), "post_id",
         F.format_string("geoKey: %s lat:%f lng:%f", cell_key(), F.col("lat"), F.col("lng")).alias("line"))
     return headers.unionByName(lines)
+
+
+# Reference SQL (DuckDB). A post at ms belongs to the windows ending on the
+# even seconds E with ms < E <= ms + 5000.
+
+WINDOW_ENDS_SQL = "unnest(range((ms // 2000 + 1) * 2000, ms + 5001, 2000))"
+
+WINDOW_CELL_SIZES_SQL = f"""WITH {LOCATED_SQL_CTE},
+w AS (SELECT {WINDOW_ENDS_SQL} AS e, cell_lat, cell_lng, post_id FROM loc)
+SELECT make_timestamp(e * 1000) AS window_end, cell_lat, cell_lng, count(*) AS n_posts
+FROM w GROUP BY e, cell_lat, cell_lng"""
+
+WINDOW_DELIVERIES_SQL = f"""WITH {LOCATED_SQL_CTE},
+w AS (SELECT {WINDOW_ENDS_SQL} AS e, * FROM loc)
+SELECT make_timestamp(e * 1000) AS window_end, post_id, ts, cell_lat, cell_lng, lat, lng, text FROM w"""
+
+WINDOW_POSTS_SQL = f"""WITH {LOCATED_SQL_CTE},
+w AS (SELECT {WINDOW_ENDS_SQL} AS e, * FROM loc)
+SELECT make_timestamp((e - 5000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end, cell_lat, cell_lng,
+       list({{'ts': ts, 'post_id': post_id, 'lat': lat, 'lng': lng, 'text': text}} ORDER BY ts, post_id) AS posts
+FROM w GROUP BY e, cell_lat, cell_lng"""
+
+WINDOW_CELL_COUNT_SQL = f"""WITH {POSTS_SQL_CTE},
+k AS (SELECT epoch_us(ts) // 1000 AS ms,
+             CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN floor(lat * 10000)::BIGINT END AS cl,
+             CASE WHEN lat IS NOT NULL AND lng IS NOT NULL THEN floor(lng * 10000)::BIGINT END AS cg
+      FROM p WHERE NOT (coalesce(abs(lat) > 90, false) OR coalesce(abs(lng) > 180, false))),
+w AS (SELECT {WINDOW_ENDS_SQL} AS e, cl, cg FROM k)
+SELECT make_timestamp(e * 1000) AS window_end,
+       count(DISTINCT (cl, cg)) FILTER (WHERE cl IS NOT NULL) AS n_cells,
+       count(DISTINCT (cl, cg)) FILTER (WHERE cl IS NOT NULL) + max(CASE WHEN cl IS NULL THEN 1 ELSE 0 END) AS n_keys
+FROM w GROUP BY e"""
+
+LIVE_CELL_COUNT_SQL = f"""WITH {LOCATED_SQL_CTE},
+w AS (SELECT unnest(range((ms // 2000 + 1) * 2000, ms + 6001, 2000)) AS e, cell_lat, cell_lng FROM loc)
+SELECT make_timestamp(e * 1000) AS window_end, count(DISTINCT (cell_lat, cell_lng)) AS n_cells FROM w GROUP BY e"""

@@ -82,3 +82,19 @@ def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[
 def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
     """Write the deduplicated statuses table as Parquet (replaces out_path)."""
     dedupe_statuses(statuses).write.mode("overwrite").parquet(out_path)
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names).
+# Timestamps come out as naive UTC; cells use double products as the jobs do.
+POSTS_SQL_CTE = """p AS (SELECT DISTINCT post_id, make_timestamp(epoch_us(created_at)) AS ts, lat, lng, text
+           FROM statuses)"""
+
+LOCATED_SQL_CTE = POSTS_SQL_CTE + """,
+loc AS (SELECT *, epoch_us(ts) // 1000 AS ms, floor(lat * 10000)::BIGINT AS cell_lat,
+               floor(lng * 10000)::BIGINT AS cell_lng
+        FROM p WHERE lat IS NOT NULL AND lng IS NOT NULL
+                 AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180)"""
+
+READ_POSTS_SQL = f"WITH {POSTS_SQL_CTE} SELECT post_id, ts, lat, lng, text FROM p"
+
+DEDUPE_STATUSES_SQL = "SELECT DISTINCT * FROM statuses"
