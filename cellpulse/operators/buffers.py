@@ -361,3 +361,4 @@ s AS (SELECT *, sum(CASE WHEN prev_ms IS NULL OR ms - prev_ms >= 6000 THEN 1 ELS
 SELECT cell_lat, cell_lng, make_timestamp(min(ms) * 1000) AS run_start, make_timestamp((max(ms) + 6000) * 1000) AS run_end,
        count(*) AS n_posts, max(n) AS max_n
 FROM s GROUP BY cell_lat, cell_lng, run"""
+

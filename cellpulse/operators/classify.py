@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cellpulse.functions.joins import sized_broadcast
 from cellpulse.functions.text import bigrams, tokens, topic_words
 from cellpulse.sources.models import SentimentModel, TopicModel
+from cellpulse.sources.statuses import POSTS_SQL_CTE
+from cellpulse.operators.textfeatures import BIGRAMS_SQL_CTE, SENTIMENT_TERMS_SQL_CTE, STOP_WORDS_SQL, TOKENS_SQL
 
 
 def _model_table(topic: TopicModel | None, sentiment: SentimentModel | None) -> tuple[DataFrame, int]:
@@ -139,3 +141,29 @@ def label_posts(posts: DataFrame, topic: TopicModel, sentiment: SentimentModel)
     """Every post with its own topic and sentiment; null text gets 'unknown' sentiment."""
     s = score_texts(posts, ["post_id"], "text", topic=topic, sentiment=sentiment)
     return s.select(*posts.columns, "topic", "sentiment")
+
+
+# Reference SQL (DuckDB).
+TOPIC_MODEL_SQL_CTE = """tm AS (SELECT f.term, w.label_id, w.weight
+       FROM (SELECT DISTINCT * FROM topic_weights) w JOIN topic_features f USING (feature_id))"""
+
+TOPIC_SCORES_SQL = f"""WITH {POSTS_SQL_CTE}, {TOPIC_MODEL_SQL_CTE},
+w AS (SELECT post_id, unnest({TOKENS_SQL}) AS term FROM p),
+s AS (SELECT post_id, label_id, sum(weight) AS s FROM w JOIN tm USING (term)
+      WHERE term NOT IN {STOP_WORDS_SQL} GROUP BY post_id, label_id)
+SELECT p.post_id, l.label_id, l.label, l.bias + coalesce(s.s, 0.0) AS score
+FROM p CROSS JOIN topic_labels l LEFT JOIN s ON s.post_id = p.post_id AND s.label_id = l.label_id"""
+
+CLASSIFY_TOPIC_SQL = f"""WITH sc AS ({TOPIC_SCORES_SQL})
+SELECT post_id, label AS topic FROM sc
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY score DESC, label_id) = 1"""
+
+SENTIMENT_DECISION_SQL = f"""WITH {POSTS_SQL_CTE}, {BIGRAMS_SQL_CTE}, {SENTIMENT_TERMS_SQL_CTE},
+s AS (SELECT post_id, sum(idf * weight) AS s FROM bi JOIN sm USING (term) GROUP BY post_id)
+SELECT p.post_id, CASE WHEN p.text IS NOT NULL THEN coalesce(s.s, 0.0) END AS score,
+       CASE WHEN p.text IS NOT NULL THEN coalesce(s.s, 0.0) > 0 END AS decision
+FROM p LEFT JOIN s USING (post_id)"""
+
+CLASSIFY_SENTIMENT_SQL = f"""WITH d AS ({SENTIMENT_DECISION_SQL})
+SELECT post_id, CASE WHEN decision IS NULL THEN 'unknown' WHEN decision THEN 'positive' ELSE 'negative' END AS sentiment
+FROM d"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.text import hashtags, tokens
 from cellpulse.functions.time import millis, utc_hour
 from cellpulse.operators.topk import top_k
+from cellpulse.sources.statuses import POSTS_SQL_CTE
 
 
 def hashtag_uses(posts: DataFrame) -> DataFrame:
@@ -47,3 +48,13 @@ def approx_popular_hashtags(posts: DataFrame, support: float = 0.0075) -> DataFr
     totals = counts.groupBy("hour").agg(F.sum("c").alias("total"))
     return (counts.join(totals, "hour").filter(F.col("c") >= F.col("total") * F.lit(support))
             .select("hour", "hashtag", F.col("c").cast("bigint").alias("n_est")))
+
+
+# Reference SQL (DuckDB).
+POPULAR_HASHTAGS_SQL = f"""WITH {POSTS_SQL_CTE},
+h AS (SELECT epoch_us(ts) // 1000 AS ms, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_#@]+')) AS tag FROM p),
+u AS (SELECT * FROM h WHERE tag LIKE '#%' AND length(tag) > 1),
+w AS (SELECT unnest(range((ms // 2000 + 1) * 2000, ms + 60001, 2000)) AS e, tag FROM u),
+c AS (SELECT e, tag, count(*) AS n FROM w GROUP BY e, tag)
+SELECT make_timestamp(e * 1000) AS window_end, rank::INTEGER AS rank, tag AS hashtag, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY e ORDER BY n DESC, tag) AS rank FROM c) WHERE rank <= 10"""

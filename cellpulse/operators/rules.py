@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.text import tokens
 from cellpulse.functions.time import sliding_window
+from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
 # Subscriptions up to this many are evaluated row by row without a shuffle.
 MAX_INLINE_RULES = 10_000
@@ -57,3 +58,22 @@ def rule_window_counts(matches: DataFrame, length_s: int = 5, slide_s: int = 2)
     return per_cell.groupBy("rule_id", "w").agg(F.sum("k").cast("bigint").alias("n_posts"),
                                                 F.count("*").alias("n_cells")) \
         .select("rule_id", F.col("w.end").alias("window_end"), "n_posts", "n_cells")
+
+
+# Reference SQL (DuckDB).
+RULE_MATCHES_SQL = LOCATED_SQL_CTE + r""",
+kw AS (SELECT rule_id, list_distinct(regexp_extract_all(lower(k), '[\p{L}\p{N}_#@]+')) AS words
+       FROM (SELECT rule_id, unnest(string_split(keywords, ',')) AS k FROM track_rules WHERE active)),
+kw2 AS (SELECT * FROM kw WHERE len(words) > 0),
+t AS (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{N}_#@]+') AS toks FROM loc),
+r AS (SELECT rule_id, coalesce(box[1], -180) AS w, coalesce(box[2], -90) AS s, coalesce(box[3], 180) AS e,
+             coalesce(box[4], 90) AS n FROM track_rules WHERE active)
+SELECT r.rule_id, t.post_id, t.ts FROM t JOIN r ON t.lat BETWEEN r.s AND r.n AND t.lng BETWEEN r.w AND r.e
+WHERE NOT EXISTS (SELECT 1 FROM kw2 WHERE kw2.rule_id = r.rule_id)
+   OR EXISTS (SELECT 1 FROM kw2 WHERE kw2.rule_id = r.rule_id AND coalesce(list_has_all(t.toks, kw2.words), false))"""
+
+RULE_WINDOW_COUNTS_SQL = "WITH " + RULE_MATCHES_SQL.replace("\nSELECT r.rule_id, t.post_id, t.ts FROM", ",\nm AS (SELECT r.rule_id, t.post_id, t.ts, t.ms, t.cell_lat, t.cell_lng FROM", 1) + """),
+w AS (SELECT rule_id, unnest(range((ms // 2000 + 1) * 2000, ms + 5001, 2000)) AS e, cell_lat, cell_lng FROM m)
+SELECT rule_id, make_timestamp(e * 1000) AS window_end, count(*) AS n_posts, count(DISTINCT (cell_lat, cell_lng)) AS n_cells
+FROM w GROUP BY rule_id, e"""
+RULE_MATCHES_SQL = "WITH " + RULE_MATCHES_SQL

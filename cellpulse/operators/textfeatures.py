@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.text import bigrams, tokens, topic_words
 from cellpulse.sources.models import SentimentModel
 from cellpulse.functions.joins import sized_broadcast
+from cellpulse.sources.statuses import POSTS_SQL_CTE
 
 
 def bag_of_words(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
@@ -28,3 +29,24 @@ def tfidf_features(posts: DataFrame, model: SentimentModel, key: str = "post_id"
           .groupBy(key, "term").agg(F.count("*").alias("tf")))
     terms = sized_broadcast(model.terms.select("term", "idf"), model.n_terms)
     return tf.join(terms, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+
+
+# Reference SQL (DuckDB).
+TOKENS_SQL = r"regexp_extract_all(lower(text), '[\p{L}\p{N}_#@]+')"
+STOP_WORDS_SQL = "('the', 'a', 'an', 'of', 'in', 'for', 'by', 'on')"
+SENTIMENT_TERMS_SQL_CTE = """sm AS (SELECT unnest(e.terms) AS term, unnest(e.idf) AS idf, unnest(c.weights) AS weight
+       FROM sentiment_extractor e JOIN sentiment_classifier c USING (model_id) WHERE model_id = 1)"""
+BIGRAMS_SQL_CTE = f"""toks AS (SELECT post_id, text, {TOKENS_SQL} AS t FROM p),
+bi AS (SELECT post_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM toks)"""
+
+BAG_OF_WORDS_SQL = f"""WITH {POSTS_SQL_CTE},
+w AS (SELECT post_id, unnest({TOKENS_SQL}) AS term FROM p)
+SELECT post_id, term, count(*) AS count FROM w WHERE term NOT IN {STOP_WORDS_SQL} GROUP BY post_id, term"""
+
+BIGRAM_TERMS_SQL = f"""WITH {POSTS_SQL_CTE}, toks AS (SELECT post_id, {TOKENS_SQL} AS t FROM p)
+SELECT post_id, (i - 1)::INTEGER AS position, t[i] || ' ' || t[i + 1] AS bigram
+FROM (SELECT post_id, t, unnest(range(1, len(t))) AS i FROM toks)"""
+
+TFIDF_FEATURES_SQL = f"""WITH {POSTS_SQL_CTE}, {BIGRAMS_SQL_CTE}, {SENTIMENT_TERMS_SQL_CTE}
+SELECT post_id, term, count(*) AS tf, count(*) * any_value(idf) AS tfidf
+FROM bi JOIN sm USING (term) GROUP BY post_id, term"""

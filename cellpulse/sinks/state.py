@@ -51,3 +51,13 @@ def merge_days(spark: SparkSession, summaries: DataFrame, root: str) -> DataFram
     if state is None:
         return summaries.select(*STATE_COLUMNS).limit(0)
     return state
+
+
+# Reference SQL (DuckDB): with rows applied in (ts, tombstone first, post_id)
+# order across the day batches, each cell's final row is its last row.
+def upsert_cell_state_sql(summaries_sql_cte: str, at: str = "2026-03-15 20:00:00") -> str:
+    return f"""WITH {summaries_sql_cte},
+s AS (SELECT * FROM summ WHERE ts <= TIMESTAMP '{at}'),
+l AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lng
+                ORDER BY ts DESC, (kind = 'update') DESC, coalesce(post_id, -1) DESC) = 1)
+SELECT cell_lat, cell_lng, ts, post_id, n, avg_lat, avg_lng, text FROM l WHERE kind = 'update'"""

@@ -133,3 +133,11 @@ def offset_audit(feed: DataFrame) -> DataFrame:
         F.min("feed_offset").alias("min_offset"), F.max("feed_offset").alias("max_offset"))
     return totals.select("*", (F.col("n_records") - F.col("n_distinct")).alias("n_replayed"),
                          (F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_distinct")).alias("n_missing"))
+
+
+# Reference SQL (DuckDB).
+FEED_OFFSET_AUDIT_SQL = """SELECT feed_partition, count(*) AS n_records, count(DISTINCT feed_offset) AS n_distinct,
+       min(feed_offset) AS min_offset, max(feed_offset) AS max_offset,
+       count(*) - count(DISTINCT feed_offset) AS n_replayed,
+       max(feed_offset) - min(feed_offset) + 1 - count(DISTINCT feed_offset) AS n_missing
+FROM status_feed GROUP BY feed_partition"""

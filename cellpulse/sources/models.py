@@ -154,3 +154,13 @@ def load_sentiment_model(spark: SparkSession, extractor_path: str, classifier_pa
         raise ModelError("sentiment model is too large to broadcast")
     return SentimentModel(terms=align_sentiment_model(ext, cls, model_id),
                           n_docs=int(stats[0].n_docs or 0), n_terms=int(nt))
+
+
+# Reference SQL (DuckDB).
+LOAD_TOPIC_MODEL_SQL = """SELECT f.term, w.label_id, l.label, w.weight, l.bias
+FROM (SELECT DISTINCT * FROM topic_weights) w JOIN topic_features f USING (feature_id) JOIN topic_labels l USING (label_id)"""
+
+LOAD_SENTIMENT_MODEL_SQL = """SELECT term, (position - 1)::INTEGER AS position, idf, weight FROM (
+  SELECT unnest(e.terms) AS term, unnest(e.idf) AS idf, unnest(c.weights) AS weight,
+         unnest(range(1, len(e.terms) + 1)) AS position
+  FROM sentiment_extractor e JOIN sentiment_classifier c USING (model_id) WHERE model_id = 1)"""
