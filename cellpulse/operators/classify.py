@@ -55,49 +55,47 @@ def score_texts(df: DataFrame, key_cols: list[str], text_col: str,
                 topic_sums: bool = False) -> DataFrame:
     """Add ``topic`` and/or ``sentiment_score``/``decision``/``sentiment`` to every row of df.
 
-    ``key_cols`` must identify rows uniquely. Null text scores as '' for the
-    topic and gives a null score, null decision and 'unknown' sentiment.
-    With ``topic_sums`` the per-label sums come back as an array
-    ``label_sums`` aligned with ``topic.label_rows``.
+    ``key_cols`` must identify rows uniquely (nulls allowed). Only the key and
+    the text are exploded; the per-row sums come from a hash aggregation and
+    are joined back on the key, so rows without any known term keep their
+    place. Null text scores as '' for the topic and gives a null score, null
+    decision and 'unknown' sentiment. With ``topic_sums`` the per-label sums
+    come back as an array ``label_sums`` aligned with ``topic.label_rows``.
     """
-    toks = tokens(F.coalesce(F.col(text_col), F.lit("")))
+    toks = tokens(F.col(text_col))
     parts = []
     if topic is not None:
         parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
     if sentiment is not None:
         parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
     terms = parts[0] if len(parts) == 1 else F.concat(*parts)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    row_type = df.select(row.alias("r")).schema["r"].dataType
-    head = F.array(F.struct(F.lit(None).cast("string").alias("_kind"), F.lit(None).cast("string").alias("_term"),
-                            row.alias("_row")))
-    tail = F.transform(terms, lambda x: F.struct(x["_kind"].alias("_kind"), x["_term"].alias("_term"),
-                                                 F.lit(None).cast(row_type).alias("_row")))
-    exploded = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key_cols)],
-                         F.explode(F.concat(head, tail)).alias("_e"))
     keys = [f"_k{i}" for i in range(len(key_cols))]
-    exploded = exploded.select(*keys, "_e._kind", "_e._term", "_e._row")
+    exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)], F.explode(terms).alias("_e"))
+                .select(*keys, "_e._kind", "_e._term"))
     model, n_rows = _model_table(topic, sentiment)
-    joined = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"], "left")
-    aggs = [F.first("_row", ignorenulls=True).alias("row")]
+    joined = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"])
+    aggs = []
     if topic is not None:
         for lid, _, _ in topic.label_rows:
             aggs.append(F.sum(F.when((F.col("_kind") == "u") & (F.col("_label_id") == lid),
                                      F.col("_value"))).alias(f"s_{lid}"))
     if sentiment is not None:
         aggs.append(F.sum(F.when(F.col("_kind") == "b", F.col("_value"))).alias("s_sent"))
-    agg = joined.groupBy(*keys).agg(*aggs)
-    out = [F.col(f"row.{c}").alias(c) for c in df.columns]
+    sums = joined.groupBy(*keys).agg(*aggs)
+    cond = [df[k].eqNullSafe(sums[a]) for k, a in zip(key_cols, keys)]
+    both = df.join(sums, cond, "left")
+    out = [df[c] for c in df.columns]
     if topic is not None:
-        sums = {lid: F.col(f"s_{lid}") for lid, _, _ in topic.label_rows}
-        out.append(_best_label(topic, sums).alias("topic"))
+        sums_by_label = {lid: F.col(f"s_{lid}") for lid, _, _ in topic.label_rows}
+        out.append(_best_label(topic, sums_by_label).alias("topic"))
         if topic_sums:
-            out.append(F.array(*[F.coalesce(sums[lid], F.lit(0.0)) for lid, _, _ in topic.label_rows]).alias("label_sums"))
+            out.append(F.array(*[F.coalesce(sums_by_label[lid], F.lit(0.0))
+                                 for lid, _, _ in topic.label_rows]).alias("label_sums"))
     if sentiment is not None:
-        score = F.when(F.col(f"row.{text_col}").isNotNull(), F.coalesce(F.col("s_sent"), F.lit(0.0)))
+        score = F.when(df[text_col].isNotNull(), F.coalesce(F.col("s_sent"), F.lit(0.0)))
         out += [score.alias("sentiment_score"), (score > 0).alias("decision"),
                 F.when(score.isNull(), "unknown").when(score > 0, "positive").otherwise("negative").alias("sentiment")]
-    return agg.select(*out)
+    return both.select(*out)
 
 
 def topic_scores(posts: DataFrame, topic: TopicModel) -> DataFrame:

@@ -49,11 +49,27 @@ class ModelError(ValueError):
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         raise ModelError(f"cannot read model table {path}: {exc}") from exc
-    return df
+
+
+def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
+    """All rows of a model table, refusing one larger than ``limit`` rows."""
+    try:
+        rows = df.limit(limit + 1).collect()
+    except Exception as exc:
+        raise ModelError(f"cannot read {what}: {exc}") from exc
+    if len(rows) > limit:
+        raise ModelError(f"{what} exceeds {limit} rows")
+    return rows
+
+
+def _local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of checked driver-side rows, shipped through Arrow."""
+    import pandas as pd
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=names), schema)
 
 
 @dataclass
@@ -86,38 +102,46 @@ def load_topic_model(spark: SparkSession, labels_path: str, features_path: str,
                      weights_path: str) -> TopicModel:
     """Read and validate the three topic tables; fail before any scoring if broken.
 
-    Fails when a table is missing or unreadable, when a weight names a label
-    absent from the labels, when a term maps to two feature ids, or when a
-    label id repeats.
+    The tables are small and bounded, so each is read once with a row cap and
+    checked on the driver: it fails when a table is missing or unreadable,
+    when a label id repeats or has null fields, when a weight names a label
+    absent from the labels, or when a term maps to two feature ids. The
+    combined scoring table is then built from the checked rows.
     """
-    labels = _read(spark, labels_path, TOPIC_LABELS_SCHEMA)
-    features = _read(spark, features_path, TOPIC_FEATURES_SCHEMA)
-    weights = _read(spark, weights_path, TOPIC_WEIGHTS_SCHEMA).dropDuplicates(["feature_id", "label_id"])
-    label_rows = labels.orderBy("label_id").limit(MAX_LABELS + 1).collect()
+    label_rows = sorted(_bounded_rows(_read(spark, labels_path, TOPIC_LABELS_SCHEMA), MAX_LABELS, "topic labels"),
+                        key=lambda r: (r.label_id is None, r.label_id))
+    feature_rows = _bounded_rows(_read(spark, features_path, TOPIC_FEATURES_SCHEMA), MAX_MODEL_TERMS, "topic features")
+    weight_rows = _bounded_rows(_read(spark, weights_path, TOPIC_WEIGHTS_SCHEMA), MAX_MODEL_TERMS, "topic weights")
     if not label_rows:
         raise ModelError("topic model has no labels")
-    if len(label_rows) > MAX_LABELS:
-        raise ModelError("topic model has too many labels")
     if any(r.label_id is None or r.label is None or r.bias is None for r in label_rows):
         raise ModelError("topic labels have null fields")
-    if len({r.label_id for r in label_rows}) != len(label_rows):
+    labels = {r.label_id: (r.label, float(r.bias)) for r in label_rows}
+    if len(labels) != len(label_rows):
         raise ModelError("topic label ids repeat")
-    checks = (
-        weights.join(labels, "label_id", "left_anti").select(F.lit("unknown_label").alias("problem")).limit(1)
-        .unionByName(features.groupBy("term").agg(F.countDistinct("feature_id").alias("k"))
-                     .filter("k > 1").select(F.lit("term_with_two_ids").alias("problem")).limit(1))
-        .unionByName(features.filter(F.col("term").isNull() | F.col("feature_id").isNull())
-                     .select(F.lit("null_feature").alias("problem")).limit(1))
-    ).collect()
-    if checks:
-        raise ModelError(f"topic model is inconsistent: {sorted({r.problem for r in checks})}")
-    n_terms = weights.count()
-    if n_terms > MAX_MODEL_TERMS:
-        raise ModelError("topic model is too large to broadcast")
-    terms = combine_topic_model(labels, features, weights)
-    return TopicModel(labels=labels, terms=terms,
+    term_of: dict[int, str] = {}
+    id_of: dict[str, int] = {}
+    for r in feature_rows:
+        if r.feature_id is None or r.term is None:
+            raise ModelError("topic features have null fields")
+        if id_of.setdefault(r.term, r.feature_id) != r.feature_id:
+            raise ModelError(f"term {r.term!r} maps to two feature ids")
+        term_of[r.feature_id] = r.term
+    weights: dict[tuple, float] = {}
+    for r in weight_rows:
+        if r.feature_id is None or r.label_id is None or r.weight is None:
+            raise ModelError("topic weights have null fields")
+        if r.label_id not in labels:
+            raise ModelError(f"a weight names label {r.label_id}, which the labels lack")
+        weights[(r.feature_id, r.label_id)] = float(r.weight)
+    combined = [(term_of[f], lid, labels[lid][0], w, labels[lid][1])
+                for (f, lid), w in weights.items() if f in term_of]
+    schema = "term string, label_id int, label string, weight double, bias double"
+    terms = _local_table(spark, combined, schema)
+    label_df = spark.createDataFrame([(r.label_id, r.label, float(r.bias)) for r in label_rows], TOPIC_LABELS_SCHEMA)
+    return TopicModel(labels=label_df, terms=terms,
                       label_rows=[(r.label_id, r.label, float(r.bias)) for r in label_rows],
-                      n_terms=n_terms)
+                      n_terms=len(combined))
 
 
 def align_sentiment_model(extractor: DataFrame, classifier: DataFrame, model_id: int = 1) -> DataFrame:
@@ -135,25 +159,26 @@ def load_sentiment_model(spark: SparkSession, extractor_path: str, classifier_pa
                          model_id: int = 1) -> SentimentModel:
     """Read, check and align the TF-IDF statistics and classifier weights.
 
-    Fails when either table is missing or unreadable, lacks the model, or when
-    terms, idf and weights differ in length.
+    Fails when either table is missing or unreadable, lacks the model (or
+    holds it twice), or when terms, idf and weights differ in length.
     """
-    ext = _read(spark, extractor_path, SENTIMENT_EXTRACTOR_SCHEMA)
-    cls = _read(spark, classifier_path, SENTIMENT_CLASSIFIER_SCHEMA)
-    stats = (ext.filter(F.col("model_id") == model_id)
-             .select(F.size("terms").alias("nt"), F.size("idf").alias("ni"), "n_docs").limit(2).collect())
-    wts = cls.filter(F.col("model_id") == model_id).select(F.size("weights").alias("nw")).limit(2).collect()
-    if len(stats) != 1:
-        raise ModelError(f"sentiment extractor must hold model {model_id} once")
-    if len(wts) != 1:
-        raise ModelError(f"sentiment classifier must hold model {model_id} once")
-    nt, ni, nw = stats[0].nt, stats[0].ni, wts[0].nw
-    if nt is None or ni is None or nw is None or not (nt == ni == nw):
-        raise ModelError(f"sentiment model arrays differ in length: terms {nt}, idf {ni}, weights {nw}")
-    if nt > MAX_MODEL_TERMS:
-        raise ModelError("sentiment model is too large to broadcast")
-    return SentimentModel(terms=align_sentiment_model(ext, cls, model_id),
-                          n_docs=int(stats[0].n_docs or 0), n_terms=int(nt))
+    ext = _bounded_rows(_read(spark, extractor_path, SENTIMENT_EXTRACTOR_SCHEMA)
+                        .filter(F.col("model_id") == model_id), 1, "sentiment extractor model")
+    cls = _bounded_rows(_read(spark, classifier_path, SENTIMENT_CLASSIFIER_SCHEMA)
+                        .filter(F.col("model_id") == model_id), 1, "sentiment classifier model")
+    if len(ext) != 1:
+        raise ModelError(f"sentiment extractor lacks model {model_id}")
+    if len(cls) != 1:
+        raise ModelError(f"sentiment classifier lacks model {model_id}")
+    terms, idf, weights = ext[0].terms, ext[0].idf, cls[0].weights
+    if terms is None or idf is None or weights is None or not (len(terms) == len(idf) == len(weights)):
+        raise ModelError("sentiment model arrays differ in length or are missing")
+    if len(terms) > MAX_MODEL_TERMS:
+        raise ModelError("sentiment model is too large")
+    rows = [(t, i, float(d), float(w)) for i, (t, d, w) in enumerate(zip(terms, idf, weights))]
+    schema = "term string, position int, idf double, weight double"
+    df = _local_table(spark, rows, schema)
+    return SentimentModel(terms=df, n_docs=int(ext[0].n_docs or 0), n_terms=len(rows))
 
 
 # Reference SQL (DuckDB).

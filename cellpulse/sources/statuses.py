@@ -64,13 +64,15 @@ def read_posts(spark: SparkSession, path: str, stream: bool = False,
     """Posts from the stored stream, each post_id once, ts = created_at.
 
     The same function serves batch reads and stream reads; text, coordinates
-    and nulls are kept exactly as stored. A stream read sets the event-time
-    watermark on ts (default delay 7 days) and deduplicates within it.
+    and nulls are kept exactly as stored. Replays are exact copies, so a batch
+    read drops them with a hash-based distinct over the projected columns. A
+    stream read sets the event-time watermark on ts (default delay 7 days) and
+    deduplicates within it.
     """
     raw = read_statuses(spark, path, stream)
     if stream:
         return stream_posts(raw, watermark, extra)
-    return to_posts(dedupe_statuses(raw), extra)
+    return to_posts(raw, extra).distinct()
 
 
 def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[str] | None = None) -> DataFrame:
