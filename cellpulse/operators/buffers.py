@@ -362,3 +362,4 @@ SELECT cell_lat, cell_lng, make_timestamp(min(ms) * 1000) AS run_start, make_tim
        count(*) AS n_posts, max(n) AS max_n
 FROM s GROUP BY cell_lat, cell_lng, run"""
 
+

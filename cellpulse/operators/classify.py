@@ -20,6 +20,7 @@ from cellpulse.functions.joins import sized_broadcast
 from cellpulse.functions.text import bigrams, tokens, topic_words
 from cellpulse.sources.models import SentimentModel, TopicModel
 from cellpulse.sources.statuses import POSTS_SQL_CTE
+from cellpulse.operators.buffers import BUFFER_SQL_CTE
 from cellpulse.operators.textfeatures import BIGRAMS_SQL_CTE, SENTIMENT_TERMS_SQL_CTE, STOP_WORDS_SQL, TOKENS_SQL
 
 
@@ -165,3 +166,22 @@ FROM p LEFT JOIN s USING (post_id)"""
 CLASSIFY_SENTIMENT_SQL = f"""WITH d AS ({SENTIMENT_DECISION_SQL})
 SELECT post_id, CASE WHEN decision IS NULL THEN 'unknown' WHEN decision THEN 'positive' ELSE 'negative' END AS sentiment
 FROM d"""
+
+CLASSIFY_CELLS_SQL_TEMPLATE = """WITH {summaries}, {topic_model}, {sentiment_terms},
+sk AS (SELECT *, kind || ':' || cell_lat || ':' || cell_lng || ':' || epoch_us(ts) || ':' || coalesce(post_id, -1) AS rid
+       FROM summ),
+w AS (SELECT rid, unnest({tokens}) AS term FROM sk),
+tsum AS (SELECT rid, label_id, sum(weight) AS s FROM w JOIN tm USING (term) WHERE term NOT IN {stop} GROUP BY rid, label_id),
+best AS (SELECT sk.rid, l.label,
+                row_number() OVER (PARTITION BY sk.rid ORDER BY l.bias + coalesce(tsum.s, 0.0) DESC, l.label_id) AS rn
+         FROM sk CROSS JOIN topic_labels l LEFT JOIN tsum ON tsum.rid = sk.rid AND tsum.label_id = l.label_id),
+toks AS (SELECT rid, {tokens} AS t FROM sk),
+bi AS (SELECT rid, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM toks),
+ssum AS (SELECT rid, sum(idf * weight) AS s FROM bi JOIN sm USING (term) GROUP BY rid)
+SELECT sk.kind, sk.ts, sk.post_id, sk.cell_lat, sk.cell_lng, sk.n, sk.avg_lat, sk.avg_lng, sk.text, b.label AS topic,
+       CASE WHEN coalesce(ssum.s, 0.0) > 0 THEN 'positive' ELSE 'negative' END AS sentiment
+FROM sk JOIN best b ON b.rid = sk.rid AND b.rn = 1 LEFT JOIN ssum ON ssum.rid = sk.rid"""
+
+CLASSIFY_CELLS_SQL = CLASSIFY_CELLS_SQL_TEMPLATE.format(
+    summaries=BUFFER_SQL_CTE, topic_model=TOPIC_MODEL_SQL_CTE, sentiment_terms=SENTIMENT_TERMS_SQL_CTE,
+    tokens=TOKENS_SQL, stop=STOP_WORDS_SQL)

@@ -30,3 +30,11 @@ def test_small_tables(spark, sf_small, name):
 def test_dirty_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_classify_cells_small(spark, sf_small):
+    assert_same(jobs.classify_cells(spark, sf_small), duck(sf_small), classify.CLASSIFY_CELLS_SQL)
+
+
+def test_classify_cells_dirty(spark, odd_dir):
+    assert_same(jobs.classify_cells(spark, odd_dir), duck(odd_dir), classify.CLASSIFY_CELLS_SQL)
