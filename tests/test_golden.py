@@ -106,3 +106,15 @@ def test_broken_sentiment_model_fails_early(spark):
         load_sentiment_model(spark, f"{folder}/e.parquet", f"{folder}/c.parquet")
     with pytest.raises(ModelError):
         load_sentiment_model(spark, f"{folder}/missing.parquet", f"{folder}/c.parquet")
+
+
+def test_console_report_prints_headers_first(spark, posts):
+    import io
+    from cellpulse.sinks.console import print_report
+    buf = io.StringIO()
+    n = print_report(windows.console_lines(posts), buf)
+    text = buf.getvalue().splitlines()
+    assert n == 7 + 15
+    assert text[1] == "Tweets in last 60 seconds (1 total):"
+    assert text[2] == "geoKey: 377749.0:-1224195.0 lat:37.774910 lng:-122.419410"
+    assert "Tweets in last 60 seconds (3 total):" in text
