@@ -25,17 +25,20 @@ from cellpulse.operators.textfeatures import BIGRAMS_SQL_CTE, SENTIMENT_TERMS_SQ
 
 
 def _model_table(topic: TopicModel | None, sentiment: SentimentModel | None) -> tuple[DataFrame, int]:
-    """One table for both models: (_kind, _term, _label_id, _value); 'u' words, 'b' bigrams."""
+    """One table for both models: (_kind, _term, _label_id, _value); 'u' words, 'b' bigrams.
+
+    Also returns its row count, or None when a model's size is unknown (no broadcast then).
+    """
     parts, n = [], 0
     if topic is not None:
         parts.append(topic.terms.select(F.lit("u").alias("_kind"), F.col("term").alias("_term"),
                                         F.col("label_id").alias("_label_id"), F.col("weight").alias("_value")))
-        n += topic.n_terms
+        n = None if n is None or topic.n_terms is None else n + topic.n_terms
     if sentiment is not None:
         parts.append(sentiment.terms.select(F.lit("b").alias("_kind"), F.col("term").alias("_term"),
                                             F.lit(None).cast("int").alias("_label_id"),
                                             (F.col("idf") * F.col("weight")).alias("_value")))
-        n += sentiment.n_terms
+        n = None if n is None or sentiment.n_terms is None else n + sentiment.n_terms
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)

@@ -85,7 +85,7 @@ def status_rows(classified: DataFrame) -> DataFrame:
     """Candidate post rows of status records, with their record position for tie-breaks."""
     return classified.filter(F.col("kind") == "status").select(
         F.col("doc.id").alias("post_id"), "ts", F.col("doc.user.id").alias("user_id"),
-        F.col("doc.geo.lat").cast("double").alias("lat"), F.col("doc.geo.lng").cast("double").alias("lng"),
+        F.col("doc.geo.lat").try_cast("double").alias("lat"), F.col("doc.geo.lng").try_cast("double").alias("lng"),
         F.col("doc.text").alias("text"), F.col("doc.lang").alias("lang"), "received_at",
         "feed_partition", "feed_offset")
 
