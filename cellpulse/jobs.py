@@ -36,6 +36,11 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.located_cells(posts(spark, data_dir))
 
 
+def cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located posts with replays still in: the buffer jobs drop them in their own shuffle."""
+    return filters.located_cells(st.read_post_rows(spark, _table(data_dir, "statuses")))
+
+
 def models(spark: SparkSession, data_dir: str) -> feed.Models:
     return feed.load_models(spark, feed.ModelPaths.in_folder(data_dir.rstrip("/")))
 
@@ -105,7 +110,7 @@ def console_report(spark, data_dir):
 # Cell buffers
 
 def cell_buffer(spark, data_dir):
-    return buffers.cell_buffer(cells(spark, data_dir))
+    return buffers.cell_buffer(cell_rows(spark, data_dir))
 
 
 def expire_posts(spark, data_dir, at: str = DEFAULT_AT):
@@ -113,39 +118,39 @@ def expire_posts(spark, data_dir, at: str = DEFAULT_AT):
 
 
 def cell_tombstones(spark, data_dir):
-    return buffers.cell_tombstones(cells(spark, data_dir))
+    return buffers.cell_tombstones(cell_rows(spark, data_dir))
 
 
 def cell_centroid(spark, data_dir):
-    return buffers.cell_centroid(cells(spark, data_dir))
+    return buffers.cell_centroid(cell_rows(spark, data_dir))
 
 
 def cell_text(spark, data_dir):
-    return buffers.cell_text(cells(spark, data_dir))
+    return buffers.cell_text(cell_rows(spark, data_dir))
 
 
 def cell_summaries(spark, data_dir):
-    return buffers.cell_summaries(cells(spark, data_dir))
+    return buffers.cell_summaries(cell_rows(spark, data_dir))
 
 
 def drop_origin_cells(spark, data_dir):
-    return buffers.drop_origin_cells(buffers.cell_summaries(cells(spark, data_dir)))
+    return buffers.drop_origin_cells(buffers.cell_summaries(cell_rows(spark, data_dir)))
 
 
 def max_buffer_per_cell(spark, data_dir):
-    return buffers.max_buffer_per_cell(cells(spark, data_dir))
+    return buffers.max_buffer_per_cell(cell_rows(spark, data_dir))
 
 
 def capped_cell_buffer(spark, data_dir, k: int = DEFAULT_CAP):
-    return buffers.capped_cell_buffer(cells(spark, data_dir), k)
+    return buffers.capped_cell_buffer(cell_rows(spark, data_dir), k)
 
 
 def last_summary_per_slide(spark, data_dir):
-    return buffers.last_summary_per_slide(buffers.cell_summaries(cells(spark, data_dir)))
+    return buffers.last_summary_per_slide(buffers.cell_summaries(cell_rows(spark, data_dir)))
 
 
 def cell_activity_runs(spark, data_dir):
-    return buffers.cell_activity_runs(cells(spark, data_dir))
+    return buffers.cell_activity_runs(cell_rows(spark, data_dir))
 
 
 # Text features and classifiers
@@ -188,34 +193,37 @@ def classify_sentiment(spark, data_dir):
 
 def classify_cells(spark, data_dir):
     m = models(spark, data_dir)
-    return classify.classify_cells(buffers.cell_summaries(cells(spark, data_dir)), m.topic, m.sentiment)
+    return classify.classify_cells(buffers.cell_summaries(cell_rows(spark, data_dir)), m.topic, m.sentiment)
 
 
 # The feed
 
-def _write_and_read_feed(spark, msgs: DataFrame, name: str) -> DataFrame:
+def _post_rows(spark, data_dir):
+    return st.read_post_rows(spark, _table(data_dir, "statuses"))
+
+
+def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0):
+    m = models(spark, data_dir)
     root = work_dir(spark, name)
-    folder.write_feed_batch(msgs, root, batch_id=0)
+    for _ in range(retries + 1):
+        feed.write_feed(_post_rows(spark, data_dir), m, root, batch_id=0, keywords=keywords, box=box,
+                        delivery=delivery)
     return folder.read_feed(spark, root)
 
 
 def cell_feed(spark, data_dir, keywords=None, box=None):
     """The whole job with each post delivered once; messages land in a channel-partitioned folder."""
-    m = models(spark, data_dir)
-    msgs = feed.feed_messages(posts(spark, data_dir), m, keywords, box, delivery="once")
-    return _write_and_read_feed(spark, msgs, "cell_feed")
+    return _feed_job(spark, data_dir, "cell_feed", keywords, box, "once")
 
 
 def cell_feed_windowed(spark, data_dir, keywords=None, box=None):
     """The whole job under repeated delivery of every windowed copy of a post."""
-    m = models(spark, data_dir)
-    msgs = feed.feed_messages(posts(spark, data_dir), m, keywords, box, delivery="windowed")
-    return _write_and_read_feed(spark, msgs, "cell_feed_windowed")
+    return _feed_job(spark, data_dir, "cell_feed_windowed", keywords, box, "windowed")
 
 
 def summary_messages(spark, data_dir):
     m = models(spark, data_dir)
-    classified = feed.classified_summaries(cells(spark, data_dir), m)
+    classified = feed.classified_summaries(cell_rows(spark, data_dir), m)
     return messages.summary_messages(buffers.drop_origin_cells(classified))
 
 
@@ -225,16 +233,11 @@ def point_messages(spark, data_dir):
 
 def publish_messages(spark, data_dir):
     """Write the feed as one batch, retry the same batch, and read the sink back."""
-    m = models(spark, data_dir)
-    msgs = feed.feed_messages(posts(spark, data_dir), m)
-    root = work_dir(spark, "publish_messages")
-    folder.write_feed_batch(msgs, root, batch_id=0)
-    folder.write_feed_batch(msgs, root, batch_id=0)
-    return folder.read_feed(spark, root)
+    return _feed_job(spark, data_dir, "publish_messages", None, None, "once", retries=1)
 
 
 def feed_volume_hourly(spark, data_dir):
-    return feed.feed_volume_hourly(posts(spark, data_dir), models(spark, data_dir))
+    return feed.feed_volume_hourly(_post_rows(spark, data_dir), models(spark, data_dir))
 
 
 # State table
@@ -242,13 +245,13 @@ def feed_volume_hourly(spark, data_dir):
 def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT):
     """Summaries up to ``at`` merged into the live-cell table one UTC day at a time."""
     from cellpulse.sinks import state
-    summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("ts") <= F.lit(at).cast("timestamp"))
+    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("ts") <= F.lit(at).cast("timestamp"))
     return state.merge_days(spark, summ.checkpoint(), work_dir(spark, "upsert_cell_state"))
 
 
 def approx_buffer_size_quantiles(spark, data_dir):
     from cellpulse.operators.arrival import buffer_size_quantiles
-    summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("kind") == "update")
+    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("kind") == "update")
     return buffer_size_quantiles(summ)
 
 
@@ -377,15 +380,17 @@ def coarse_cell_counts(spark, data_dir):
 def cell_topic_mix(spark, data_dir):
     from cellpulse.operators import activity
     m = models(spark, data_dir)
-    c = cells(spark, data_dir).select("post_id", "ts", "cell_lat", "cell_lng", "text")
-    return activity.cell_topic_mix(classify.score_texts(c, ["post_id"], "text", topic=m.topic))
+    c = cells(spark, data_dir)
+    return activity.cell_topic_mix(classify.score_keys(c, ["post_id"], "text", ["ts", "cell_lat", "cell_lng"],
+                                                       topic=m.topic))
 
 
 def cell_sentiment_hourly(spark, data_dir):
     from cellpulse.operators import activity
     m = models(spark, data_dir)
-    c = cells(spark, data_dir).select("post_id", "ts", "cell_lat", "cell_lng", "text")
-    return activity.cell_sentiment_hourly(classify.score_texts(c, ["post_id"], "text", sentiment=m.sentiment))
+    c = cells(spark, data_dir)
+    return activity.cell_sentiment_hourly(classify.score_keys(c, ["post_id"], "text", ["ts", "cell_lat", "cell_lng"],
+                                                              sentiment=m.sentiment))
 
 
 def hotspot_components(spark, data_dir):

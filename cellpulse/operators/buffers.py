@@ -69,7 +69,11 @@ def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
               .select(*keep, F.col("r.bucket").alias("bucket"), F.col("r.role").alias("role")))
     spread = spread.repartition("cell_lat", "cell_lng", "bucket")
     if dedupe:
-        spread = spread.dropDuplicates(["cell_lat", "cell_lng", "bucket", "role", "ins_ms", "ord"])
+        # Copies share cell, bucket and role, so they meet in the same partition and a hash
+        # aggregation there drops them without another shuffle; doubles ride along with first().
+        spread = (spread.groupBy("cell_lat", "cell_lng", "bucket", "role", "ins_ms", "ord", "ins_ts", "ts",
+                                 "post_id", "text")
+                  .agg(F.first("lat").alias("lat"), F.first("lng").alias("lng")))
     w = Window.partitionBy("cell_lat", "cell_lng", "bucket").orderBy("ins_ms")
     elem = F.struct("ins_ms", "ord", *ELEMENT_FIELDS)
     framed = spread.select(
@@ -121,7 +125,11 @@ def summaries_from_buffers(buffered: DataFrame, lifetime_ms: int = LIFETIME_MS)
 
 
 def cell_buffers(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Buffered rows of located posts, each delivered once at its own time."""
+    """Buffered rows of located posts, each delivered once at its own time.
+
+    ``cells`` may still hold exact replays; they are dropped inside the
+    buffer's own shuffle.
+    """
     return buffer_rows(once_rows(cells), lifetime_ms, bucket_ms)
 
 

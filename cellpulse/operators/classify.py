@@ -54,6 +54,42 @@ def _best_label(topic: TopicModel, sums: dict[int, Column]) -> Column:
     return best["label"]
 
 
+def _outputs(topic, sentiment, topic_sums, text_present):
+    out = []
+    if topic is not None:
+        sums_by_label = {lid: F.col(f"s_{lid}") for lid, _, _ in topic.label_rows}
+        out.append(_best_label(topic, sums_by_label).alias("topic"))
+        if topic_sums:
+            out.append(F.array(*[F.coalesce(sums_by_label[lid], F.lit(0.0))
+                                 for lid, _, _ in topic.label_rows]).alias("label_sums"))
+    if sentiment is not None:
+        score = F.when(text_present, F.coalesce(F.col("s_sent"), F.lit(0.0)))
+        out += [score.alias("sentiment_score"), (score > 0).alias("decision"),
+                F.when(score.isNull(), "unknown").when(score > 0, "positive").otherwise("negative").alias("sentiment")]
+    return out
+
+
+def _sum_aggs(topic, sentiment):
+    aggs = []
+    if topic is not None:
+        for lid, _, _ in topic.label_rows:
+            aggs.append(F.sum(F.when((F.col("_kind") == "u") & (F.col("_label_id") == lid),
+                                     F.col("_value"))).alias(f"s_{lid}"))
+    if sentiment is not None:
+        aggs.append(F.sum(F.when(F.col("_kind") == "b", F.col("_value"))).alias("s_sent"))
+    return aggs
+
+
+def _terms(text_col, topic, sentiment):
+    toks = tokens(F.coalesce(F.col(text_col), F.lit("")))
+    parts = []
+    if topic is not None:
+        parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
+    if sentiment is not None:
+        parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
 def score_texts(df: DataFrame, key_cols: list[str], text_col: str,
                 topic: TopicModel | None = None, sentiment: SentimentModel | None = None,
                 topic_sums: bool = False) -> DataFrame:
@@ -66,45 +102,54 @@ def score_texts(df: DataFrame, key_cols: list[str], text_col: str,
     decision and 'unknown' sentiment. With ``topic_sums`` the per-label sums
     come back as an array ``label_sums`` aligned with ``topic.label_rows``.
     """
-    toks = tokens(F.col(text_col))
-    parts = []
-    if topic is not None:
-        parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
-    if sentiment is not None:
-        parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
-    terms = parts[0] if len(parts) == 1 else F.concat(*parts)
     keys = [f"_k{i}" for i in range(len(key_cols))]
-    exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)], F.explode(terms).alias("_e"))
+    exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)],
+                          F.explode(_terms(text_col, topic, sentiment)).alias("_e"))
                 .select(*keys, "_e._kind", "_e._term"))
     model, n_rows = _model_table(topic, sentiment)
-    joined = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"])
-    aggs = []
-    if topic is not None:
-        for lid, _, _ in topic.label_rows:
-            aggs.append(F.sum(F.when((F.col("_kind") == "u") & (F.col("_label_id") == lid),
-                                     F.col("_value"))).alias(f"s_{lid}"))
-    if sentiment is not None:
-        aggs.append(F.sum(F.when(F.col("_kind") == "b", F.col("_value"))).alias("s_sent"))
-    sums = joined.groupBy(*keys).agg(*aggs)
+    sums = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"]).groupBy(*keys).agg(
+        *_sum_aggs(topic, sentiment))
     cond = [df[k].eqNullSafe(sums[a]) for k, a in zip(key_cols, keys)]
     both = df.join(sums, cond, "left")
-    out = [df[c] for c in df.columns]
-    if topic is not None:
-        sums_by_label = {lid: F.col(f"s_{lid}") for lid, _, _ in topic.label_rows}
-        out.append(_best_label(topic, sums_by_label).alias("topic"))
-        if topic_sums:
-            out.append(F.array(*[F.coalesce(sums_by_label[lid], F.lit(0.0))
-                                 for lid, _, _ in topic.label_rows]).alias("label_sums"))
-    if sentiment is not None:
-        score = F.when(df[text_col].isNotNull(), F.coalesce(F.col("s_sent"), F.lit(0.0)))
-        out += [score.alias("sentiment_score"), (score > 0).alias("decision"),
-                F.when(score.isNull(), "unknown").when(score > 0, "positive").otherwise("negative").alias("sentiment")]
-    return both.select(*out)
+    return both.select(*[df[c] for c in df.columns], *_outputs(topic, sentiment, topic_sums, df[text_col].isNotNull()))
+
+
+def score_keys(df: DataFrame, key_cols: list[str], text_col: str, carry: list[str] | None = None,
+               topic: TopicModel | None = None, sentiment: SentimentModel | None = None,
+               topic_sums: bool = False) -> DataFrame:
+    """Labels per row without a join back: output the keys, ``carry`` columns and the labels.
+
+    Each row explodes one presence element (holding the carried columns and
+    whether the text is present) and one element per term; a left broadcast
+    join and one hash aggregation keyed by the row key give every row its
+    sums. ``carry`` columns must be fixed-width (numbers, timestamps), so the
+    aggregation stays hash-based; rows must be unique per key.
+    """
+    carry = carry or []
+    keys = [f"_k{i}" for i in range(len(key_cols))]
+    head = F.array(F.struct(F.lit(None).cast("string").alias("_kind"), F.lit(None).cast("string").alias("_term"),
+                            F.col(text_col).isNotNull().alias("_present"),
+                            *[F.col(c).alias(f"_c_{c}") for c in carry]))
+    carry_types = {c: df.schema[c].dataType for c in carry}
+    tail = F.transform(_terms(text_col, topic, sentiment), lambda x: F.struct(
+        x["_kind"].alias("_kind"), x["_term"].alias("_term"), F.lit(None).cast("boolean").alias("_present"),
+        *[F.lit(None).cast(carry_types[c]).alias(f"_c_{c}") for c in carry]))
+    exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)],
+                          F.explode(F.concat(head, tail)).alias("_e"))
+                .select(*keys, "_e.*"))
+    model, n_rows = _model_table(topic, sentiment)
+    joined = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"], "left")
+    agg = joined.groupBy(*keys).agg(F.max("_present").alias("_present"),
+                                    *[F.max(f"_c_{c}").alias(f"_c_{c}") for c in carry],
+                                    *_sum_aggs(topic, sentiment))
+    return agg.select(*[F.col(a).alias(k) for k, a in zip(key_cols, keys)],
+                      *[F.col(f"_c_{c}").alias(c) for c in carry],
+                      *_outputs(topic, sentiment, topic_sums, F.col("_present")))
 
 
 def topic_scores(posts: DataFrame, topic: TopicModel) -> DataFrame:
     """One row per post and label: bias + sum of count x weight."""
-    scored = score_texts(posts.select("post_id", "text"), ["post_id"], "text", topic=topic, topic_sums=True)
+    scored = score_keys(posts, ["post_id"], "text", topic=topic, topic_sums=True)
     labels = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(lid).alias("label_id"), F.lit(label).alias("label"),
                                 F.lit(bias).alias("bias"))
                        for i, (lid, label, bias) in enumerate(topic.label_rows)])
@@ -114,16 +159,16 @@ def topic_scores(posts: DataFrame, topic: TopicModel) -> DataFrame:
 
 
 def classify_topic(posts: DataFrame, topic: TopicModel) -> DataFrame:
-    return score_texts(posts.select("post_id", "text"), ["post_id"], "text", topic=topic).select("post_id", "topic")
+    return score_keys(posts, ["post_id"], "text", topic=topic).select("post_id", "topic")
 
 
 def sentiment_decision(posts: DataFrame, sentiment: SentimentModel) -> DataFrame:
-    s = score_texts(posts.select("post_id", "text"), ["post_id"], "text", sentiment=sentiment)
+    s = score_keys(posts, ["post_id"], "text", sentiment=sentiment)
     return s.select("post_id", F.col("sentiment_score").alias("score"), "decision")
 
 
 def classify_sentiment(posts: DataFrame, sentiment: SentimentModel) -> DataFrame:
-    s = score_texts(posts.select("post_id", "text"), ["post_id"], "text", sentiment=sentiment)
+    s = score_keys(posts, ["post_id"], "text", sentiment=sentiment)
     return s.select("post_id", "sentiment")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,52 +45,84 @@ def select_posts(posts: DataFrame, keywords: list[list[str]] | None = None, box=
     return filters.filter_bbox(filters.filter_keywords(posts, keywords), box)
 
 
-def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once",
-                         bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
-    """classify_cells over the summaries of located posts under either delivery mode."""
+def buffered_rows(cells: DataFrame, delivery: str = "once", bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
+    """Buffered inserts under either delivery mode (replays dropped inside the buffer's shuffle)."""
     if delivery == "once":
-        summaries = buffers.cell_summaries(cells, bucket_ms=bucket_ms)
+        rows = buffers.once_rows(cells)
     elif delivery == "windowed":
-        summaries = buffers.windowed_summaries(windows.window_deliveries(cells), bucket_ms=bucket_ms)
+        rows = buffers.windowed_rows(windows.window_deliveries(cells))
     else:
         raise ValueError("delivery must be 'once' or 'windowed'")
+    return buffers.buffer_rows(rows, bucket_ms=bucket_ms)
+
+
+def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once",
+                         bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
+    """classify_cells over the summaries of located posts under either delivery mode."""
+    summaries = buffers.summaries_from_buffers(buffered_rows(cells, delivery, bucket_ms))
     return classify.classify_cells(summaries, models.topic, models.sentiment)
 
 
+def messages_from_buffers(buffered: DataFrame, models: Models) -> DataFrame:
+    """Both feeds from buffered inserts: classified summaries (origin guard applied) and points.
+
+    Every insert is one delivered located post, so its point comes from the
+    head of its own buffer.
+    """
+    summaries = buffers.drop_origin_cells(
+        classify.classify_cells(buffers.summaries_from_buffers(buffered), models.topic, models.sentiment))
+    head = F.col("buffer")[0]
+    points = buffered.select("post_id", F.col("ins_ts").alias("ts"), "cell_lat", "cell_lng",
+                             messages.point_payload(head["lat"], head["lng"]).alias("payload"))
+    return messages.feed_rows(summaries, points)
+
+
 def feed_messages(posts: DataFrame, models: Models, keywords=None, box=None, delivery: str = "once",
                   bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Both feeds for the kept posts: channel, kind, ts, post_id, cell_lat, cell_lng, payload.
 
-    Updates centred exactly on (0, 0) are not sent; their points and
-    tombstones are. Under ``delivery='windowed'`` every windowed copy of a post
-    is buffered, counted and published at its window end.
+    ``posts`` may still hold exact replays. Updates centred exactly on (0, 0)
+    are not sent; their points and tombstones are. Under
+    ``delivery='windowed'`` every windowed copy of a post is buffered, counted
+    and published at its window end.
     """
     cells = filters.located_cells(select_posts(posts, keywords, box))
-    summaries = buffers.drop_origin_cells(classified_summaries(cells, models, delivery, bucket_ms))
-    if delivery == "once":
-        points = messages.point_messages(cells)
-    else:
-        points = messages.point_messages(windows.window_deliveries(cells), ts_col="window_end")
-    return messages.feed_rows(summaries, points)
+    return messages_from_buffers(buffered_rows(cells, delivery, bucket_ms), models)
+
+
+def write_feed(posts: DataFrame, models: Models, root: str, batch_id: int = 0, keywords=None, box=None,
+               delivery: str = "once", bucket_ms: int = buffers.BUCKET_MS, client_factory=None) -> bool:
+    """Compute and write one batch of both feeds to the folder sink.
+
+    The buffered inserts feed three branches (scoring, the join back and the
+    points), so they are persisted for the duration of the write.
+    """
+    from cellpulse.sinks import folder
+    cells = filters.located_cells(select_posts(posts, keywords, box))
+    buffered = buffered_rows(cells, delivery, bucket_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return folder.write_feed_batch(messages_from_buffers(buffered, models), root, batch_id, client_factory)
+    finally:
+        buffered.unpersist()
 
 
 def feed_volume_hourly(posts: DataFrame, models: Models, bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Messages and 'tweets' payload bytes per UTC hour, plus the updates the origin guard removed.
 
-    The classified summaries are read once: the guard becomes a flag instead
-    of a filter, so sent and suppressed updates come from the same pass.
+    ``posts`` may still hold exact replays. The classified summaries are read
+    once: the guard becomes a flag instead of a filter, so sent and
+    suppressed updates come from the same pass; points are counted from the
+    updates, one per delivered located post.
     """
     cells = filters.located_cells(posts)
-    classified = classified_summaries(cells, models, "once", bucket_ms)
+    classified = classify.classify_cells(
+        buffers.summaries_from_buffers(buffered_rows(cells, "once", bucket_ms)), models.topic, models.sentiment)
     origin = (F.col("n") > 0) & (F.col("avg_lat") == 0.0) & (F.col("avg_lng") == 0.0)
-    tweets = classified.select("kind", "ts", origin.alias("suppressed"),
-                               F.when(~origin, F.octet_length(messages.summary_payload())).alias("bytes"))
-    points = cells.select(F.lit("point").alias("kind"), "ts", F.lit(False).alias("suppressed"),
-                          F.lit(None).cast("int").alias("bytes"))
-    sent = ~F.col("suppressed")
-    return (tweets.unionByName(points).groupBy(F.date_trunc("hour", "ts").alias("hour"))
-            .agg(F.count(F.when(sent & (F.col("kind") == "update"), 1)).alias("n_updates"),
+    upd = F.col("kind") == "update"
+    return (classified.groupBy(F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.count(F.when(upd & ~origin, 1)).alias("n_updates"),
                  F.count(F.when(F.col("kind") == "tombstone", 1)).alias("n_tombstones"),
-                 F.count(F.when(F.col("kind") == "point", 1)).alias("n_points"),
-                 F.count(F.when(F.col("suppressed"), 1)).alias("n_suppressed"),
-                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("tweets_bytes")))
+                 F.count(F.when(upd, 1)).alias("n_points"),
+                 F.count(F.when(upd & origin, 1)).alias("n_suppressed"),
+                 F.coalesce(F.sum(F.when(~origin, F.octet_length(messages.summary_payload()))), F.lit(0))
+                 .cast("bigint").alias("tweets_bytes")))

@@ -43,13 +43,25 @@ def read_statuses(spark: SparkSession, path: str, stream: bool = False,
 def dedupe_statuses(statuses: DataFrame, watermark: str | None = None) -> DataFrame:
     """One row per post_id. Replays are exact copies, so any copy will do.
 
-    On a stream, pass a watermark delay: created_at joins the key (copies share
-    it) so the deduplication state is dropped once the watermark passes.
+    Batch: a hash aggregation keyed by every column except the coordinates,
+    which are carried with first(), so values such as -0.0 stay as stored
+    (grouping on a double would normalise it). On a stream, created_at joins
+    the key (copies share it) so the state is dropped once the watermark passes.
     """
     if statuses.isStreaming:
         return (statuses.withWatermark("created_at", watermark or "7 days")
                 .dropDuplicates(["post_id", "created_at"]))
-    return statuses.dropDuplicates(["post_id"])
+    return dedupe_exact(statuses)
+
+
+def dedupe_exact(df: DataFrame, key: str = "post_id") -> DataFrame:
+    """Drop exact copies with a hash aggregation; double columns ride along with first()."""
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    keys = [c for c in df.columns if c not in doubles]
+    if not doubles:
+        return df.distinct()
+    out = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in doubles])
+    return out.select(*df.columns)
 
 
 def to_posts(statuses: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -65,14 +77,14 @@ def read_posts(spark: SparkSession, path: str, stream: bool = False,
 
     The same function serves batch reads and stream reads; text, coordinates
     and nulls are kept exactly as stored. Replays are exact copies, so a batch
-    read drops them with a hash-based distinct over the projected columns. A
+    read drops them with a hash aggregation over the projected columns. A
     stream read sets the event-time watermark on ts (default delay 7 days) and
     deduplicates within it.
     """
     raw = read_statuses(spark, path, stream)
     if stream:
         return stream_posts(raw, watermark, extra)
-    return to_posts(raw, extra).distinct()
+    return dedupe_exact(to_posts(raw, extra))
 
 
 def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[str] | None = None) -> DataFrame:
@@ -81,6 +93,11 @@ def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[
             .dropDuplicates(["post_id", "ts"]))
 
 
+def read_post_rows(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
+    """Posts with replays still in, for jobs that drop them inside their own shuffle."""
+    return to_posts(read_statuses(spark, path), extra)
+
+
 def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
     """Write the deduplicated statuses table as Parquet (replaces out_path)."""
     dedupe_statuses(statuses).write.mode("overwrite").parquet(out_path)

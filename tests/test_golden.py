@@ -118,3 +118,16 @@ def test_console_report_prints_headers_first(spark, posts):
     assert text[1] == "Tweets in last 60 seconds (1 total):"
     assert text[2] == "geoKey: 377749.0:-1224195.0 lat:37.774910 lng:-122.419410"
     assert "Tweets in last 60 seconds (3 total):" in text
+
+
+def test_dedupe_keeps_negative_zero(spark):
+    # Made-up replayed post at lat -0.0: the copy is dropped and the sign is kept.
+    from cellpulse.sinks.messages import point_payload
+    from cellpulse.sources.statuses import dedupe_exact
+    df = golden.posts_df(spark, [(1, 0, -0.0, 5.0, "a"), (1, 0, -0.0, 5.0, "a"), (2, 0, 0.0, -0.0, None)])
+    out = {r.post_id: r.p for r in dedupe_exact(df).select("post_id", point_payload().alias("p")).collect()}
+    assert out == {1: "-0.0:5.0", 2: "0.0:-0.0"}
+    cells = filters.located_cells(df)
+    pts = {r.post_id: r.payload for r in buffers.cell_buffers(cells).select(
+        "post_id", point_payload(F.col("buffer")[0]["lat"], F.col("buffer")[0]["lng"]).alias("payload")).collect()}
+    assert pts == {1: "-0.0:5.0", 2: "0.0:-0.0"}
