@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reference's sliding window: 5 s long, sliding by 2 s, ending on even epoch seconds.
+# The sliding window: 5 s long, sliding by 2 s, ending on even epoch seconds.
 WINDOW_SECONDS = 5
 SLIDE_SECONDS = 2
 # Entries leave a cell buffer once their whole seconds of age exceed 5, so they live 6000 ms.

@@ -52,7 +52,7 @@ def buffer_size_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 LATE_STATUSES_SQL = """WITH p AS (SELECT DISTINCT post_id, created_at, received_at FROM statuses),
 m AS (SELECT *, max(created_at) OVER (ORDER BY received_at, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front FROM p)
 SELECT post_id, make_timestamp(epoch_us(created_at)) AS created_at, make_timestamp(epoch_us(received_at)) AS received_at,

@@ -1,6 +1,6 @@
 """Per-cell six-second buffers, their summaries and the expiry notices.
 
-The reference keeps, per cell, a list of posts inserted in the last six
+A cell keeps a buffer of the posts inserted in the last six
 seconds (whole seconds of age greater than 5 evict, so an entry lives 6000 ms).
 Each insert publishes a summary of the buffer; a cell that empties publishes
 one zero summary (a tombstone) and is forgotten.
@@ -98,7 +98,7 @@ def buffer_text(buffer) -> F.Column:
 
 
 def with_stats(buffered: DataFrame) -> DataFrame:
-    """Add n, avg_lat, avg_lng (summed newest first, as the reference does) and text."""
+    """Add n, avg_lat, avg_lng (summed newest first, which fixes the last digits) and text."""
     b = F.col("buffer")
     n = F.size(b)
     return buffered.select("*", n.cast("bigint").alias("n"),
@@ -300,7 +300,7 @@ def window_groups(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: int
             .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "posts"))
 
 
-# Reference SQL (DuckDB): buffers as a self-join of located posts, tombstones
+# Oracle SQL (DuckDB): buffers as a self-join of located posts, tombstones
 # from lead(); independent of the bucketed plan above.
 
 BUFFER_SQL_CTE = LOCATED_SQL_CTE + """,

@@ -190,7 +190,7 @@ def label_posts(posts: DataFrame, topic: TopicModel, sentiment: SentimentModel)
     return s.select(*posts.columns, "topic", "sentiment")
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 TOPIC_MODEL_SQL_CTE = """tm AS (SELECT f.term, w.label_id, w.weight
        FROM (SELECT DISTINCT * FROM topic_weights) w JOIN topic_features f USING (feature_id))"""
 

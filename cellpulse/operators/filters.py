@@ -90,7 +90,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     return (posts.select("post_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 
 GEOTAGGED_POSTS_SQL = f"""WITH {POSTS_SQL_CTE}
 SELECT post_id, ts, lat, lng, text FROM p WHERE lat IS NOT NULL AND lng IS NOT NULL"""

@@ -50,7 +50,7 @@ def approx_popular_hashtags(posts: DataFrame, support: float = 0.0075) -> DataFr
             .select("hour", "hashtag", F.col("c").cast("bigint").alias("n_est")))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 POPULAR_HASHTAGS_SQL = f"""WITH {POSTS_SQL_CTE},
 h AS (SELECT epoch_us(ts) // 1000 AS ms, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_#@]+')) AS tag FROM p),
 u AS (SELECT * FROM h WHERE tag LIKE '#%' AND length(tag) > 1),

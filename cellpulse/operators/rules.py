@@ -60,7 +60,7 @@ def rule_window_counts(matches: DataFrame, length_s: int = 5, slide_s: int = 2)
         .select("rule_id", F.col("w.end").alias("window_end"), "n_posts", "n_cells")
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 RULE_MATCHES_SQL = LOCATED_SQL_CTE + r""",
 kw AS (SELECT rule_id, list_distinct(regexp_extract_all(lower(k), '[\p{L}\p{N}_#@]+')) AS words
        FROM (SELECT rule_id, unnest(string_split(keywords, ',')) AS k FROM track_rules WHERE active)),

@@ -31,7 +31,7 @@ def tfidf_features(posts: DataFrame, model: SentimentModel, key: str = "post_id"
     return tf.join(terms, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 TOKENS_SQL = r"regexp_extract_all(lower(text), '[\p{L}\p{N}_#@]+')"
 STOP_WORDS_SQL = "('the', 'a', 'an', 'of', 'in', 'for', 'by', 'on')"
 SENTIMENT_TERMS_SQL_CTE = """sm AS (SELECT unnest(e.terms) AS term, unnest(e.idf) AS idf, unnest(c.weights) AS weight

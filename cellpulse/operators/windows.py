@@ -40,7 +40,7 @@ def window_cell_sizes(cells: DataFrame, length_s: int = WINDOW_SECONDS, slide_s:
 
 
 def keyed_posts(posts: DataFrame) -> DataFrame:
-    """Posts keyed as the reference keys them: located posts by cell, unlocated ones
+    """Posts keyed for the window report: located posts by cell, unlocated ones
     under a null cell; posts with an out-of-range coordinate are dropped."""
     located = has_location()
     return (posts.filter(~out_of_range())
@@ -86,7 +86,7 @@ def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int
     return headers.unionByName(lines)
 
 
-# Reference SQL (DuckDB). A post at ms belongs to the windows ending on the
+# Oracle SQL (DuckDB). A post at ms belongs to the windows ending on the
 # even seconds E with ms < E <= ms + 5000.
 
 WINDOW_ENDS_SQL = "unnest(range((ms // 2000 + 1) * 2000, ms + 5001, 2000))"

@@ -53,7 +53,7 @@ def merge_days(spark: SparkSession, summaries: DataFrame, root: str) -> DataFram
     return state
 
 
-# Reference SQL (DuckDB): with rows applied in (ts, tombstone first, post_id)
+# Oracle SQL (DuckDB): with rows applied in (ts, tombstone first, post_id)
 # order across the day batches, each cell's final row is its last row.
 def upsert_cell_state_sql(summaries_sql_cte: str, at: str = "2026-03-15 20:00:00") -> str:
     return f"""WITH {summaries_sql_cte},

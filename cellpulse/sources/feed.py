@@ -135,7 +135,7 @@ def offset_audit(feed: DataFrame) -> DataFrame:
                          (F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_distinct")).alias("n_missing"))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 FEED_OFFSET_AUDIT_SQL = """SELECT feed_partition, count(*) AS n_records, count(DISTINCT feed_offset) AS n_distinct,
        min(feed_offset) AS min_offset, max(feed_offset) AS max_offset,
        count(*) - count(DISTINCT feed_offset) AS n_replayed,

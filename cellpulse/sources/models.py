@@ -181,7 +181,7 @@ def load_sentiment_model(spark: SparkSession, extractor_path: str, classifier_pa
     return SentimentModel(terms=df, n_docs=int(ext[0].n_docs or 0), n_terms=len(rows))
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB): the same results stated independently, used by the tests.
 LOAD_TOPIC_MODEL_SQL = """SELECT f.term, w.label_id, l.label, w.weight, l.bias
 FROM (SELECT DISTINCT * FROM topic_weights) w JOIN topic_features f USING (feature_id) JOIN topic_labels l USING (label_id)"""
 

@@ -103,7 +103,8 @@ def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
     dedupe_statuses(statuses).write.mode("overwrite").parquet(out_path)
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Oracle SQL (DuckDB, over tables registered as views under their names): the same results stated
+# independently, used by the tests.
 # Timestamps come out as naive UTC; cells use double products as the jobs do.
 POSTS_SQL_CTE = """p AS (SELECT DISTINCT post_id, make_timestamp(epoch_us(created_at)) AS ts, lat, lng, text
            FROM statuses)"""

@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL statement, checked against brute force, exact
+"""Jobs without an oracle SQL statement, checked against brute force, exact
 counts, round trips or held-out accuracy."""
 
 import datetime as dt

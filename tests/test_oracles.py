@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches it on the small and the dirty tables."""
+"""Every job with an oracle SQL statement matches it on the small and the dirty tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Text features and both classifiers match their reference SQL."""
+"""Text features and both classifiers match their oracle SQL."""
 
 import pytest
 
