@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellpulse.functions.exprs import bind
+
 # A token is a maximal run of Unicode letters, digits, '_', '#' and '@' in lower-cased text.
 TOKEN_PATTERN = r"[\p{L}\p{N}_#@]+"
 
@@ -29,10 +31,11 @@ def topic_words(toks) -> Column:
 
 def bigrams(toks) -> Column:
     """Adjacent token pairs joined by one space, in order; fewer than two tokens give []."""
-    t = _c(toks)
-    return F.when(F.size(t) < 2, F.array().cast("array<string>")).otherwise(
-        F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1),
-                   lambda a, b: F.concat(a, F.lit(" "), b)))
+    def pairs(t):
+        return F.when(F.size(t) < 2, F.array().cast("array<string>")).otherwise(
+            F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1),
+                       lambda a, b: F.concat(a, F.lit(" "), b)))
+    return bind(_c(toks), pairs)
 
 
 def hashtags(toks) -> Column:

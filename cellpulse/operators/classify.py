@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.functions.exprs import bind
 from cellpulse.functions.joins import sized_broadcast
 from cellpulse.functions.text import bigrams, tokens, topic_words
 from cellpulse.sources.models import SentimentModel, TopicModel
@@ -81,13 +82,15 @@ def _sum_aggs(topic, sentiment):
 
 
 def _terms(text_col, topic, sentiment):
-    toks = tokens(F.coalesce(F.col(text_col), F.lit("")))
-    parts = []
-    if topic is not None:
-        parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
-    if sentiment is not None:
-        parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    """(kind, term) of every word ('u') and bigram ('b') the models need; tokenised once."""
+    def terms(toks):
+        parts = []
+        if topic is not None:
+            parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
+        if sentiment is not None:
+            parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
+        return parts[0] if len(parts) == 1 else F.concat(*parts)
+    return bind(tokens(F.coalesce(F.col(text_col), F.lit(""))), terms)
 
 
 def score_texts(df: DataFrame, key_cols: list[str], text_col: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import (cell_index, cell_key, has_location, in_box, is_located,
                                      out_of_range)
+from cellpulse.functions.exprs import bind
 from cellpulse.functions.text import tokens
 from cellpulse.sources.statuses import POSTS_SQL_CTE
 
@@ -22,8 +23,8 @@ def keyword_match(toks: Column, keywords: list[list[str]]) -> Column:
     if not keywords:
         return F.lit(True)
     kw = F.array(*[F.array(*[F.lit(w) for w in words]) for words in keywords])
-    return F.coalesce(F.exists(kw, lambda words: F.forall(words, lambda w: F.array_contains(toks, w))),
-                      F.lit(False))
+    return F.coalesce(bind(toks, lambda t: F.exists(
+        kw, lambda words: F.forall(words, lambda w: F.array_contains(t, w)))), F.lit(False))
 
 
 def filter_keywords(posts: DataFrame, keywords: list[list[str]] | None) -> DataFrame:

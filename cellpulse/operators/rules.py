@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.functions.exprs import bind
 from cellpulse.functions.text import tokens
 from cellpulse.functions.time import sliding_window
 from cellpulse.sources.statuses import LOCATED_SQL_CTE
@@ -38,16 +39,17 @@ def rule_matches(located: DataFrame, rules: list[dict]) -> DataFrame:
         return located.select(F.lit(None).cast("bigint").alias("rule_id"), "post_id", "ts").limit(0)
     if len(rules) > MAX_INLINE_RULES:
         raise ValueError("too many subscriptions for row-wise matching")
-    toks = tokens("text")
     lat, lng = F.col("lat"), F.col("lng")
 
-    def ok(r):
-        box_ok = lat.between(r["s"], r["n"]) & lng.between(r["w"], r["e"])
-        kw_ok = (F.size(r["kws"]) == 0) | F.coalesce(
-            F.exists(r["kws"], lambda kw: F.forall(kw, lambda x: F.array_contains(toks, x))), F.lit(False))
-        return box_ok & kw_ok
+    def matching(toks):
+        def ok(r):
+            box_ok = lat.between(r["s"], r["n"]) & lng.between(r["w"], r["e"])
+            kw_ok = (F.size(r["kws"]) == 0) | F.coalesce(
+                F.exists(r["kws"], lambda kw: F.forall(kw, lambda x: F.array_contains(toks, x))), F.lit(False))
+            return box_ok & kw_ok
+        return F.transform(F.filter(rule_literal(rules), ok), lambda r: r["rule_id"])
 
-    hits = F.transform(F.filter(rule_literal(rules), ok), lambda r: r["rule_id"])
+    hits = bind(tokens("text"), matching)
     return located.select(F.explode(hits).alias("rule_id"), *located.columns)
 
 

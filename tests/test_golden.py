@@ -131,3 +131,37 @@ def test_dedupe_keeps_negative_zero(spark):
     pts = {r.post_id: r.payload for r in buffers.cell_buffers(cells).select(
         "post_id", point_payload(F.col("buffer")[0]["lat"], F.col("buffer")[0]["lng"]).alias("payload")).collect()}
     assert pts == {1: "-0.0:5.0", 2: "0.0:-0.0"}
+
+
+class FolderClient:
+    """A made-up message client that appends what it is sent to a file per partition."""
+
+    def __init__(self, folder):
+        import os
+        import uuid
+        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.tsv")
+        self.f = open(self.path, "w")
+        self.closed = False
+
+    def publish(self, channel, payload):
+        self.f.write(channel + "\x1f" + payload.replace("\n", "\\n") + "\x1e")
+
+    def close(self):
+        self.f.close()
+
+
+def test_publish_through_a_client_per_partition(spark, posts, models):
+    import glob
+    import os
+    from cellpulse.sinks import folder
+    sent = tempfile.mkdtemp(prefix="cellpulse-sent-")
+    root = tempfile.mkdtemp(prefix="cellpulse-sink-")
+    msgs = feed.feed_messages(posts, models).repartition(3)
+    assert folder.write_feed_batch(msgs, root, 7, client_factory=lambda: FolderClient(sent))
+    assert not folder.write_feed_batch(msgs, root, 7, client_factory=lambda: FolderClient(sent))
+    files = glob.glob(os.path.join(sent, "*.tsv"))
+    assert len(files) == 3
+    got = sorted(m for f in files for m in open(f).read().split("\x1e") if m)
+    want = sorted(r.channel + "\x1f" + r.payload for r in msgs.collect())
+    assert got == want
+    assert folder.read_feed(spark, root).count() == len(want)
