@@ -193,7 +193,7 @@ def classify_sentiment(spark, data_dir):
 
 def classify_cells(spark, data_dir):
     m = models(spark, data_dir)
-    return classify.classify_cells(buffers.cell_summaries(cell_rows(spark, data_dir)), m.topic, m.sentiment)
+    return feed.classified_summaries(cell_rows(spark, data_dir), m)
 
 
 # The feed

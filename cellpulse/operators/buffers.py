@@ -46,14 +46,14 @@ def windowed_rows(deliveries: DataFrame) -> DataFrame:
                              F.col("window_end").alias("ins_ts"))
 
 
-def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
+def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
                 dedupe: bool = True) -> DataFrame:
-    """Per inserted row: its cell buffer (newest first) and whether a tombstone follows it.
+    """Rows placed in their (cell, bucket) partitions, with context copies for the neighbours.
 
-    Output: cell_lat, cell_lng, ins_ms, ins_ts, ord, post fields, ``buffer``
-    (array of (ins_ms, ord, ts, post_id, lat, lng, text) newest first, the row
-    itself first) and ``tombstone`` (no later insert within ``lifetime_ms``).
-    With ``dedupe``, exact repeats of a row are dropped inside the same shuffle.
+    role 0 marks the row's own bucket, -1 a history copy in the next bucket and
+    1 a future copy in the previous one. The result is hash-partitioned on
+    (cell_lat, cell_lng, bucket); with ``dedupe``, exact repeats are dropped
+    there by a hash aggregation, without another shuffle.
     """
     if bucket_ms < lifetime_ms:
         raise ValueError("bucket_ms must be at least the lifetime")
@@ -74,10 +74,20 @@ def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
         spread = (spread.groupBy("cell_lat", "cell_lng", "bucket", "role", "ins_ms", "ord", "ins_ts", "ts",
                                  "post_id", "text")
                   .agg(F.first("lat").alias("lat"), F.first("lng").alias("lng")))
+    return spread
+
+
+def frame_buffers(spread: DataFrame, extra: list[str] | None = None, lifetime_ms: int = LIFETIME_MS) -> DataFrame:
+    """Buffers and tombstone flags of the own-bucket rows of spread rows.
+
+    ``extra`` names further per-row columns carried into every buffer element.
+    """
+    extra = extra or []
+    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + ELEMENT_FIELDS
     w = Window.partitionBy("cell_lat", "cell_lng", "bucket").orderBy("ins_ms")
-    elem = F.struct("ins_ms", "ord", *ELEMENT_FIELDS)
+    elem = F.struct("ins_ms", "ord", *ELEMENT_FIELDS, *extra)
     framed = spread.select(
-        "*",
+        *keep, "role",
         F.collect_list(elem).over(w.rangeBetween(-(lifetime_ms - 1), 0)).alias("back"),
         F.max(F.struct("ins_ms", "ord")).over(w.rangeBetween(0, lifetime_ms - 1)).alias("last_ahead"),
     ).filter(F.col("role") == 0)
@@ -88,6 +98,18 @@ def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
                          (F.col("last_ahead") == F.struct("ins_ms", "ord")).alias("tombstone"))
 
 
+def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
+                dedupe: bool = True) -> DataFrame:
+    """Per inserted row: its cell buffer (newest first) and whether a tombstone follows it.
+
+    Output: cell_lat, cell_lng, ins_ms, ins_ts, ord, post fields, ``buffer``
+    (array of (ins_ms, ord, ts, post_id, lat, lng, text) newest first, the row
+    itself first) and ``tombstone`` (no later insert within ``lifetime_ms``).
+    With ``dedupe``, exact repeats of a row are dropped inside the same shuffle.
+    """
+    return frame_buffers(spread_rows(rows, lifetime_ms, bucket_ms, dedupe), lifetime_ms=lifetime_ms)
+
+
 def _sum_field(buffer, field: str):
     return F.aggregate(buffer, F.lit(0.0), lambda acc, x: acc + x[field])
 

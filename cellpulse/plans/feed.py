@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators import buffers, classify, filters, windows
+from cellpulse.operators import buffers, cellscores, filters, windows
 from cellpulse.sinks import messages
 from cellpulse.sources.models import SentimentModel, TopicModel, load_sentiment_model, load_topic_model
 
@@ -45,36 +44,26 @@ def select_posts(posts: DataFrame, keywords: list[list[str]] | None = None, box=
     return filters.filter_bbox(filters.filter_keywords(posts, keywords), box)
 
 
-def buffered_rows(cells: DataFrame, delivery: str = "once", bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
-    """Buffered inserts under either delivery mode (replays dropped inside the buffer's shuffle)."""
+def inserted_rows(cells: DataFrame, delivery: str = "once") -> DataFrame:
+    """Rows to buffer under either delivery mode."""
     if delivery == "once":
-        rows = buffers.once_rows(cells)
-    elif delivery == "windowed":
-        rows = buffers.windowed_rows(windows.window_deliveries(cells))
-    else:
-        raise ValueError("delivery must be 'once' or 'windowed'")
-    return buffers.buffer_rows(rows, bucket_ms=bucket_ms)
+        return buffers.once_rows(cells)
+    if delivery == "windowed":
+        return buffers.windowed_rows(windows.window_deliveries(cells))
+    raise ValueError("delivery must be 'once' or 'windowed'")
 
 
-def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once",
-                         bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
-    """classify_cells over the summaries of located posts under either delivery mode."""
-    summaries = buffers.summaries_from_buffers(buffered_rows(cells, delivery, bucket_ms))
-    return classify.classify_cells(summaries, models.topic, models.sentiment)
-
+def scored_buffers(cells: DataFrame, models: Models, delivery: str = "once",
+                   bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
+    """Buffered inserts whose elements carry per-post scores (replays dropped in the buffer's shuffle)."""
+    return cellscores.scored_buffers(inserted_rows(cells, delivery), models.topic, models.sentiment,
+                                     bucket_ms=bucket_ms)
 
-def messages_from_buffers(buffered: DataFrame, models: Models) -> DataFrame:
-    """Both feeds from buffered inserts: classified summaries (origin guard applied) and points.
 
-    Every insert is one delivered located post, so its point comes from the
-    head of its own buffer.
-    """
-    summaries = buffers.drop_origin_cells(
-        classify.classify_cells(buffers.summaries_from_buffers(buffered), models.topic, models.sentiment))
-    head = F.col("buffer")[0]
-    points = buffered.select("post_id", F.col("ins_ts").alias("ts"), "cell_lat", "cell_lng",
-                             messages.point_payload(head["lat"], head["lng"]).alias("payload"))
-    return messages.feed_rows(summaries, points)
+def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once",
+                         bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
+    """Summaries labelled from their combined text, under either delivery mode."""
+    return cellscores.classified_from_buffers(scored_buffers(cells, models, delivery, bucket_ms), models.topic)
 
 
 def feed_messages(posts: DataFrame, models: Models, keywords=None, box=None, delivery: str = "once",
@@ -84,26 +73,19 @@ def feed_messages(posts: DataFrame, models: Models, keywords=None, box=None, del
     ``posts`` may still hold exact replays. Updates centred exactly on (0, 0)
     are not sent; their points and tombstones are. Under
     ``delivery='windowed'`` every windowed copy of a post is buffered, counted
-    and published at its window end.
+    and published at its window end. One shuffle places the posts; scoring,
+    summaries, tombstones and points then come from a single pass.
     """
     cells = filters.located_cells(select_posts(posts, keywords, box))
-    return messages_from_buffers(buffered_rows(cells, delivery, bucket_ms), models)
+    return cellscores.feed_from_buffers(scored_buffers(cells, models, delivery, bucket_ms), models.topic)
 
 
 def write_feed(posts: DataFrame, models: Models, root: str, batch_id: int = 0, keywords=None, box=None,
                delivery: str = "once", bucket_ms: int = buffers.BUCKET_MS, client_factory=None) -> bool:
-    """Compute and write one batch of both feeds to the folder sink.
-
-    The buffered inserts feed three branches (scoring, the join back and the
-    points), so they are persisted for the duration of the write.
-    """
+    """Compute and write one batch of both feeds to the folder sink (idempotent by batch id)."""
     from cellpulse.sinks import folder
-    cells = filters.located_cells(select_posts(posts, keywords, box))
-    buffered = buffered_rows(cells, delivery, bucket_ms).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return folder.write_feed_batch(messages_from_buffers(buffered, models), root, batch_id, client_factory)
-    finally:
-        buffered.unpersist()
+    msgs = feed_messages(posts, models, keywords, box, delivery, bucket_ms)
+    return folder.write_feed_batch(msgs, root, batch_id, client_factory)
 
 
 def feed_volume_hourly(posts: DataFrame, models: Models, bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
@@ -114,9 +96,7 @@ def feed_volume_hourly(posts: DataFrame, models: Models, bucket_ms: int = buffer
     suppressed updates come from the same pass; points are counted from the
     updates, one per delivered located post.
     """
-    cells = filters.located_cells(posts)
-    classified = classify.classify_cells(
-        buffers.summaries_from_buffers(buffered_rows(cells, "once", bucket_ms)), models.topic, models.sentiment)
+    classified = classified_summaries(filters.located_cells(posts), models, "once", bucket_ms)
     origin = (F.col("n") > 0) & (F.col("avg_lat") == 0.0) & (F.col("avg_lng") == 0.0)
     upd = F.col("kind") == "update"
     return (classified.groupBy(F.date_trunc("hour", "ts").alias("hour"))

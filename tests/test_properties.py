@@ -57,3 +57,20 @@ def test_capped_buffer_with_large_cap_equals_updates(located):
 def test_buffer_starts_with_its_post(located):
     b = buffers.cell_buffer(located)
     assert b.filter(F.col("buffer")[0]["post_id"] != F.col("post_id")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def model_pair(spark, sf_small):
+    return jobs.models(spark, sf_small)
+
+
+@pytest.mark.parametrize("delivery", ["once", "windowed"])
+def test_scores_from_posts_equal_scores_from_combined_text(located, model_pair, delivery):
+    from cellpulse.operators import classify
+    from cellpulse.plans import feed
+    m = model_pair
+    by_posts = feed.classified_summaries(located, m, delivery)
+    rows = located if delivery == "once" else windows.window_deliveries(located)
+    summaries = buffers.cell_summaries(rows) if delivery == "once" else buffers.windowed_summaries(rows)
+    by_text = classify.classify_cells(summaries, m.topic, m.sentiment)
+    assert spark_rows(by_posts) == spark_rows(by_text)
