@@ -81,16 +81,19 @@ def _sum_aggs(topic, sentiment):
     return aggs
 
 
+def _terms_of(toks, topic, sentiment):
+    """(kind, term) of every word ('u') and bigram ('b') of a token array that the models need."""
+    parts = []
+    if topic is not None:
+        parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
+    if sentiment is not None:
+        parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
 def _terms(text_col, topic, sentiment):
-    """(kind, term) of every word ('u') and bigram ('b') the models need; tokenised once."""
-    def terms(toks):
-        parts = []
-        if topic is not None:
-            parts.append(F.transform(topic_words(toks), lambda t: F.struct(F.lit("u").alias("_kind"), t.alias("_term"))))
-        if sentiment is not None:
-            parts.append(F.transform(bigrams(toks), lambda t: F.struct(F.lit("b").alias("_kind"), t.alias("_term"))))
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
-    return bind(tokens(F.coalesce(F.col(text_col), F.lit(""))), terms)
+    """_terms_of the text column, tokenised once."""
+    return bind(tokens(F.coalesce(F.col(text_col), F.lit(""))), lambda t: _terms_of(t, topic, sentiment))
 
 
 def score_texts(df: DataFrame, key_cols: list[str], text_col: str,

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Joins on keys that include a side's hash-partitioning keys reuse that partitioning.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
