@@ -37,8 +37,13 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Located posts with replays still in: the buffer jobs drop them in their own shuffle."""
-    return filters.located_cells(st.read_post_rows(spark, _table(data_dir, "statuses")))
+    """Located posts for the buffer jobs, replays dropped first.
+
+    The copies of one post are collapsed by a map-side partial aggregation
+    before any shuffle, so even a post replayed into a large share of the
+    table never sends all its copies to one task.
+    """
+    return cells(spark, data_dir)
 
 
 def models(spark: SparkSession, data_dir: str) -> feed.Models:
@@ -199,7 +204,7 @@ def classify_cells(spark, data_dir):
 # The feed
 
 def _post_rows(spark, data_dir):
-    return st.read_post_rows(spark, _table(data_dir, "statuses"))
+    return posts(spark, data_dir)
 
 
 def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0):

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.time import millis, utc_hour
 
-ARRIVAL_BUCKET_S = 60
-
-
-def late_statuses(statuses: DataFrame, delay_ms: int = 2000, bucket_s: int = ARRIVAL_BUCKET_S) -> DataFrame:
+def late_statuses(statuses: DataFrame, delay_ms: int = 2000, slices: int | None = None) -> DataFrame:
     """Posts whose created_at is more than ``delay_ms`` behind the event-time front.
 
     The front M of a post is the largest created_at of the posts strictly
-    before it in (received_at, post_id) order. It is a prefix maximum over
-    the whole stream, computed in two levels: a running maximum inside each
-    arrival bucket, and a running maximum over per-bucket maxima, whose number
-    grows with time, not with volume.
+    before it in (received_at, post_id) order: a prefix maximum over the whole
+    stream. The order is cut into contiguous slices by a range partition
+    (sampled, so a burst is split like any other stretch); the maximum runs
+    inside each slice, and a running maximum over the per-slice maxima, one
+    row per slice, carries the front across slice boundaries.
     """
-    rows = statuses.select("post_id", "created_at", "received_at",
-                           F.floor(millis("received_at") / F.lit(bucket_s * 1000)).alias("bucket"))
-    per_bucket = rows.groupBy("bucket").agg(F.max("created_at").alias("bmax"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("bucket", F.max("bmax").over(before).alias("carry"))
-    inside = Window.partitionBy("bucket").orderBy("received_at", "post_id").rowsBetween(Window.unboundedPreceding, -1)
-    fronts = rows.withColumn("inner", F.max("created_at").over(inside)).join(carry, "bucket")
+    spark = statuses.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = (statuses.select("post_id", "created_at", "received_at")
+            .repartitionByRange(n, "received_at", "post_id")
+            .withColumn("slice", F.spark_partition_id()))
+    per_slice = rows.groupBy("slice").agg(F.max("created_at").alias("smax"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select("slice", F.max("smax").over(before).alias("carry"))
+    inside = Window.partitionBy("slice").orderBy("received_at", "post_id").rowsBetween(Window.unboundedPreceding, -1)
+    fronts = rows.withColumn("inner", F.max("created_at").over(inside)).join(F.broadcast(carry), "slice")
     m = F.greatest(F.col("inner"), F.col("carry"))
     behind = millis(m) - millis("created_at")
     return (fronts.select("post_id", "created_at", "received_at", behind.alias("behind_ms"))

@@ -47,13 +47,15 @@ def windowed_rows(deliveries: DataFrame) -> DataFrame:
 
 
 def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = False) -> DataFrame:
     """Rows placed in their (cell, bucket) partitions, with context copies for the neighbours.
 
     role 0 marks the row's own bucket, -1 a history copy in the next bucket and
     1 a future copy in the previous one. The result is hash-partitioned on
-    (cell_lat, cell_lng, bucket); with ``dedupe``, exact repeats are dropped
-    there by a hash aggregation, without another shuffle.
+    (cell_lat, cell_lng, bucket). Rows should arrive deduplicated (the jobs
+    drop replays with a map-side partial aggregation first); ``dedupe`` also
+    drops exact repeats inside the partitions, which suits inputs with few
+    copies per row, since every copy of a row reaches the same task.
     """
     if bucket_ms < lifetime_ms:
         raise ValueError("bucket_ms must be at least the lifetime")
@@ -99,13 +101,13 @@ def frame_buffers(spread: DataFrame, extra: list[str] | None = None, lifetime_ms
 
 
 def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = False) -> DataFrame:
     """Per inserted row: its cell buffer (newest first) and whether a tombstone follows it.
 
     Output: cell_lat, cell_lng, ins_ms, ins_ts, ord, post fields, ``buffer``
     (array of (ins_ms, ord, ts, post_id, lat, lng, text) newest first, the row
     itself first) and ``tombstone`` (no later insert within ``lifetime_ms``).
-    With ``dedupe``, exact repeats of a row are dropped inside the same shuffle.
+    With ``dedupe``, exact repeats of a row are also dropped inside the shuffle.
     """
     return frame_buffers(spread_rows(rows, lifetime_ms, bucket_ms, dedupe), lifetime_ms=lifetime_ms)
 
@@ -147,11 +149,7 @@ def summaries_from_buffers(buffered: DataFrame, lifetime_ms: int = LIFETIME_MS)
 
 
 def cell_buffers(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Buffered rows of located posts, each delivered once at its own time.
-
-    ``cells`` may still hold exact replays; they are dropped inside the
-    buffer's own shuffle.
-    """
+    """Buffered rows of located posts (deduplicated), each delivered once at its own time."""
     return buffer_rows(once_rows(cells), lifetime_ms, bucket_ms)
 
 

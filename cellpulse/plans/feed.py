@@ -55,7 +55,7 @@ def inserted_rows(cells: DataFrame, delivery: str = "once") -> DataFrame:
 
 def scored_buffers(cells: DataFrame, models: Models, delivery: str = "once",
                    bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
-    """Buffered inserts whose elements carry per-post scores (replays dropped in the buffer's shuffle)."""
+    """Buffered inserts whose elements carry per-post scores."""
     return cellscores.scored_buffers(inserted_rows(cells, delivery), models.topic, models.sentiment,
                                      bucket_ms=bucket_ms)
 
@@ -70,7 +70,7 @@ def feed_messages(posts: DataFrame, models: Models, keywords=None, box=None, del
                   bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Both feeds for the kept posts: channel, kind, ts, post_id, cell_lat, cell_lng, payload.
 
-    ``posts`` may still hold exact replays. Updates centred exactly on (0, 0)
+    ``posts`` hold each post once. Updates centred exactly on (0, 0)
     are not sent; their points and tombstones are. Under
     ``delivery='windowed'`` every windowed copy of a post is buffered, counted
     and published at its window end. One shuffle places the posts; scoring,
@@ -91,7 +91,7 @@ def write_feed(posts: DataFrame, models: Models, root: str, batch_id: int = 0, k
 def feed_volume_hourly(posts: DataFrame, models: Models, bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Messages and 'tweets' payload bytes per UTC hour, plus the updates the origin guard removed.
 
-    ``posts`` may still hold exact replays. The classified summaries are read
+    ``posts`` hold each post once. The classified summaries are read
     once: the guard becomes a flag instead of a filter, so sent and
     suppressed updates come from the same pass; points are counted from the
     updates, one per delivered located post.
