@@ -462,3 +462,9 @@ def train_topic_model(spark, data_dir):
     model = spark.read.parquet(f"{out}/model")
     training.write_topic_layouts(model, labels, out)
     return model
+
+
+def cell_hourly_rollup(spark, data_dir):
+    """Hourly per-cell rollup of the classified summary feed, for dashboards."""
+    from cellpulse.operators import activity
+    return activity.cell_hourly_rollup(feed.classified_summaries(cell_rows(spark, data_dir), models(spark, data_dir)))

@@ -268,3 +268,21 @@ def test_keyword_rules(spark):
     kept = {r.post_id for r in jobs.filters.filter_keywords(df, [["#goal"], ["game", "big"]]).collect()}
     assert kept == {1, 2}
     assert jobs.filters.filter_keywords(df, []).count() == 4
+
+
+def test_cell_hourly_rollup_matches_pandas(spark, folder):
+    classified = jobs.classify_cells(spark, folder).toPandas()
+    classified["hour"] = classified["ts"].dt.floor("h")
+    want = {}
+    for (hour, la, lg), g in classified.groupby(["hour", "cell_lat", "cell_lng"]):
+        u = g[g.kind == "update"]
+        counts = u.topic.value_counts()
+        top = min(t for t, c in counts.items() if c == counts.max()) if len(u) else None
+        want[(hour.to_pydatetime(), la, lg)] = (len(u), int((g.kind == "tombstone").sum()),
+                                                 round(u.n.mean(), 9) if len(u) else None,
+                                                 int(u.n.max()) if len(u) else None, top)
+    got = {(r.hour, r.cell_lat, r.cell_lng): (r.n_updates, r.n_tombstones,
+                                              round(r.mean_n, 9) if r.mean_n is not None else None, r.max_n,
+                                              r.dominant_topic)
+           for r in jobs.cell_hourly_rollup(spark, folder).collect()}
+    assert got == want
