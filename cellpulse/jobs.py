@@ -46,8 +46,9 @@ def cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells(spark, data_dir)
 
 
-def models(spark: SparkSession, data_dir: str) -> feed.Models:
-    return feed.load_models(spark, feed.ModelPaths.in_folder(data_dir.rstrip("/")))
+def models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> feed.Models:
+    """Load and validate both models from ``models_dir`` (default: the data folder)."""
+    return feed.load_models(spark, feed.ModelPaths.in_folder((models_dir or data_dir).rstrip("/")))
 
 
 def active_keywords(spark: SparkSession, data_dir: str) -> list[list[str]]:
@@ -207,8 +208,9 @@ def _post_rows(spark, data_dir):
     return posts(spark, data_dir)
 
 
-def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0):
-    m = models(spark, data_dir)
+def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0,
+              models_dir: str | None = None):
+    m = models(spark, data_dir, models_dir)
     root = work_dir(spark, name)
     for _ in range(retries + 1):
         feed.write_feed(_post_rows(spark, data_dir), m, root, batch_id=0, keywords=keywords, box=box,
@@ -216,14 +218,18 @@ def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries:
     return folder.read_feed(spark, root)
 
 
-def cell_feed(spark, data_dir, keywords=None, box=None):
-    """The whole job with each post delivered once; messages land in a channel-partitioned folder."""
-    return _feed_job(spark, data_dir, "cell_feed", keywords, box, "once")
+def cell_feed(spark, data_dir, keywords=None, box=None, models_dir=None):
+    """The whole job with each post delivered once; messages land in a channel-partitioned folder.
+
+    ``keywords`` (word lists, see ``active_keywords``) and ``box`` ([west, south, east, north])
+    filter the posts; ``models_dir`` holds the five model tables (default: the data folder).
+    """
+    return _feed_job(spark, data_dir, "cell_feed", keywords, box, "once", models_dir=models_dir)
 
 
-def cell_feed_windowed(spark, data_dir, keywords=None, box=None):
+def cell_feed_windowed(spark, data_dir, keywords=None, box=None, models_dir=None):
     """The whole job under repeated delivery of every windowed copy of a post."""
-    return _feed_job(spark, data_dir, "cell_feed_windowed", keywords, box, "windowed")
+    return _feed_job(spark, data_dir, "cell_feed_windowed", keywords, box, "windowed", models_dir=models_dir)
 
 
 def summary_messages(spark, data_dir):

@@ -165,3 +165,15 @@ def test_publish_through_a_client_per_partition(spark, posts, models):
     want = sorted(r.channel + "\x1f" + r.payload for r in msgs.collect())
     assert got == want
     assert folder.read_feed(spark, root).count() == len(want)
+
+
+def test_feed_filters_and_model_location(spark, sf_small):
+    from cellpulse import jobs
+    full = jobs.cell_feed(spark, sf_small)
+    boxed = jobs.cell_feed(spark, sf_small, box=[0.0, 0.0, 180.0, 90.0], models_dir=sf_small)
+    points = boxed.filter("channel = 'ori_tweets'").select(F.split("payload", ":").alias("p")).collect()
+    assert points and all(float(r.p[0]) >= 0 and float(r.p[1]) >= 0 for r in points)
+    assert boxed.count() < full.count()
+    words = jobs.active_keywords(spark, sf_small)
+    keyed = jobs.cell_feed(spark, sf_small, keywords=words)
+    assert 0 < keyed.filter("kind = 'point'").count() <= full.filter("kind = 'point'").count()
