@@ -25,7 +25,7 @@ from cellpulse.operators.buffers import BUFFER_SQL_CTE
 from cellpulse.operators.textfeatures import BIGRAMS_SQL_CTE, SENTIMENT_TERMS_SQL_CTE, STOP_WORDS_SQL, TOKENS_SQL
 
 
-def _model_table(topic: TopicModel | None, sentiment: SentimentModel | None) -> tuple[DataFrame, int]:
+def model_table(topic: TopicModel | None, sentiment: SentimentModel | None) -> tuple[DataFrame, int]:
     """One table for both models: (_kind, _term, _label_id, _value); 'u' words, 'b' bigrams.
 
     Also returns its row count, or None when a model's size is unknown (no broadcast then).
@@ -46,7 +46,7 @@ def _model_table(topic: TopicModel | None, sentiment: SentimentModel | None) ->
     return table, n
 
 
-def _best_label(topic: TopicModel, sums: dict[int, Column]) -> Column:
+def best_label(topic: TopicModel, sums: dict[int, Column]) -> Column:
     """The highest bias + sum label; ties to the lowest label_id."""
     cands = [F.struct((F.lit(bias) + F.coalesce(sums[lid], F.lit(0.0))).alias("score"),
                       F.lit(-lid).alias("neg_id"), F.lit(label).alias("label"))
@@ -55,11 +55,11 @@ def _best_label(topic: TopicModel, sums: dict[int, Column]) -> Column:
     return best["label"]
 
 
-def _outputs(topic, sentiment, topic_sums, text_present):
+def label_outputs(topic, sentiment, topic_sums, text_present):
     out = []
     if topic is not None:
         sums_by_label = {lid: F.col(f"s_{lid}") for lid, _, _ in topic.label_rows}
-        out.append(_best_label(topic, sums_by_label).alias("topic"))
+        out.append(best_label(topic, sums_by_label).alias("topic"))
         if topic_sums:
             out.append(F.array(*[F.coalesce(sums_by_label[lid], F.lit(0.0))
                                  for lid, _, _ in topic.label_rows]).alias("label_sums"))
@@ -70,7 +70,7 @@ def _outputs(topic, sentiment, topic_sums, text_present):
     return out
 
 
-def _sum_aggs(topic, sentiment):
+def sum_aggs(topic, sentiment):
     aggs = []
     if topic is not None:
         for lid, _, _ in topic.label_rows:
@@ -81,7 +81,7 @@ def _sum_aggs(topic, sentiment):
     return aggs
 
 
-def _terms_of(toks, topic, sentiment):
+def terms_of(toks, topic, sentiment):
     """(kind, term) of every word ('u') and bigram ('b') of a token array that the models need."""
     parts = []
     if topic is not None:
@@ -91,9 +91,9 @@ def _terms_of(toks, topic, sentiment):
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
-def _terms(text_col, topic, sentiment):
-    """_terms_of the text column, tokenised once."""
-    return bind(tokens(F.coalesce(F.col(text_col), F.lit(""))), lambda t: _terms_of(t, topic, sentiment))
+def text_terms(text_col, topic, sentiment):
+    """terms_of the text column, tokenised once."""
+    return bind(tokens(F.coalesce(F.col(text_col), F.lit(""))), lambda t: terms_of(t, topic, sentiment))
 
 
 def score_texts(df: DataFrame, key_cols: list[str], text_col: str,
@@ -110,14 +110,14 @@ def score_texts(df: DataFrame, key_cols: list[str], text_col: str,
     """
     keys = [f"_k{i}" for i in range(len(key_cols))]
     exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)],
-                          F.explode(_terms(text_col, topic, sentiment)).alias("_e"))
+                          F.explode(text_terms(text_col, topic, sentiment)).alias("_e"))
                 .select(*keys, "_e._kind", "_e._term"))
-    model, n_rows = _model_table(topic, sentiment)
+    model, n_rows = model_table(topic, sentiment)
     sums = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"]).groupBy(*keys).agg(
-        *_sum_aggs(topic, sentiment))
+        *sum_aggs(topic, sentiment))
     cond = [df[k].eqNullSafe(sums[a]) for k, a in zip(key_cols, keys)]
     both = df.join(sums, cond, "left")
-    return both.select(*[df[c] for c in df.columns], *_outputs(topic, sentiment, topic_sums, df[text_col].isNotNull()))
+    return both.select(*[df[c] for c in df.columns], *label_outputs(topic, sentiment, topic_sums, df[text_col].isNotNull()))
 
 
 def score_keys(df: DataFrame, key_cols: list[str], text_col: str, carry: list[str] | None = None,
@@ -137,20 +137,20 @@ def score_keys(df: DataFrame, key_cols: list[str], text_col: str, carry: list[st
                             F.col(text_col).isNotNull().alias("_present"),
                             *[F.col(c).alias(f"_c_{c}") for c in carry]))
     carry_types = {c: df.schema[c].dataType for c in carry}
-    tail = F.transform(_terms(text_col, topic, sentiment), lambda x: F.struct(
+    tail = F.transform(text_terms(text_col, topic, sentiment), lambda x: F.struct(
         x["_kind"].alias("_kind"), x["_term"].alias("_term"), F.lit(None).cast("boolean").alias("_present"),
         *[F.lit(None).cast(carry_types[c]).alias(f"_c_{c}") for c in carry]))
     exploded = (df.select(*[F.col(k).alias(a) for k, a in zip(key_cols, keys)],
                           F.explode(F.concat(head, tail)).alias("_e"))
                 .select(*keys, "_e.*"))
-    model, n_rows = _model_table(topic, sentiment)
+    model, n_rows = model_table(topic, sentiment)
     joined = exploded.join(sized_broadcast(model, n_rows), ["_kind", "_term"], "left")
     agg = joined.groupBy(*keys).agg(F.max("_present").alias("_present"),
                                     *[F.max(f"_c_{c}").alias(f"_c_{c}") for c in carry],
-                                    *_sum_aggs(topic, sentiment))
+                                    *sum_aggs(topic, sentiment))
     return agg.select(*[F.col(a).alias(k) for k, a in zip(key_cols, keys)],
                       *[F.col(f"_c_{c}").alias(c) for c in carry],
-                      *_outputs(topic, sentiment, topic_sums, F.col("_present")))
+                      *label_outputs(topic, sentiment, topic_sums, F.col("_present")))
 
 
 def topic_scores(posts: DataFrame, topic: TopicModel) -> DataFrame:
