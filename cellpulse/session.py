@@ -7,7 +7,6 @@ session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of one job."""
+    """A new, unique folder path below the checkpoint root for one run of one job.
+
+    The folder is not created: writers create it, so a first write into it
+    never finds anything to replace.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/cellpulse/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/cellpulse/{name}/{uuid.uuid4().hex}"

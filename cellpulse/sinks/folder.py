@@ -1,12 +1,15 @@
 """A durable folder sink for the feeds, one sub-folder per channel.
 
-Every batch is written under its own batch id and published by an atomic
-commit marker. A retried or replayed batch finds its marker and writes
-nothing, so each message lands once even under at-least-once delivery.
+Every attempt at a batch appends its rows under its own attempt id
+(``channel=<name>/batch_id=<id>/attempt=<uuid>``) and the batch is published by
+a commit marker naming the attempt. Readers take only committed attempts, so a
+retried or replayed batch adds no message twice, and nothing already written
+is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +27,71 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _hadoop_fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch_id, attempt) of every committed batch under root."""
+    fs, p = _hadoop_fs(spark, f"{root}/_commits")
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        stream = fs.open(status.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            out.append((int(name), reader.readLine()))
+        finally:
+            stream.close()
+    return out
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
+                 after_write: Callable[[], None] | None = None) -> bool:
+    """Append one batch under a fresh attempt id and commit it; False if already committed."""
+    spark = df.sparkSession
+    marker = f"{root}/_commits/{batch_id}"
+    if _exists(spark, marker):
+        return False
+    attempt = uuid.uuid4().hex
+    (df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy(*(partition_by or []), "batch_id", "attempt").parquet(root))
+    if after_write is not None:
+        after_write()
+    _write_text(spark, marker, attempt)
+    return True
+
+
+def read_committed(spark: SparkSession, root: str, glob: str = "") -> DataFrame:
+    """Rows of the committed attempts under root (``glob`` narrows the folders read)."""
+    committed = _committed(spark, root)
+    path = f"{root}/{glob}" if glob else root
+    df = spark.read.option("basePath", root).parquet(path)
+    if not committed:
+        return df.limit(0).drop("attempt")
+    keys = spark.createDataFrame(committed, "batch_id int, attempt string")
+    return df.join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def write_feed_batch(messages: DataFrame, root: str, batch_id: int,
                      client_factory: Callable[[], object] | None = None) -> bool:
-    """Write one batch of messages to ``root/channel=<name>/batch_id=<id>``.
+    """Write one batch of messages to ``root/channel=<name>/...``; False if already committed.
 
-    Returns False, writing nothing, when the batch was already committed. An
-    optional ``client_factory`` builds one message client per partition
+    An optional ``client_factory`` builds one message client per partition
     (an object with ``publish(channel, payload)`` and ``close()``), used after
-    the folder write; it may repeat messages when a task is retried.
+    the folder write and before the commit; it may repeat messages when a
+    task is retried.
     """
-    spark = messages.sparkSession
-    marker = f"{root}/_commits/{batch_id}"
-    if _exists(spark, marker):
-        return False
-    (messages.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("channel", "batch_id").parquet(root))
-    if client_factory is not None:
-        publish_partitions(messages, client_factory)
-    _touch(spark, marker)
-    return True
+    after = (lambda: publish_partitions(messages, client_factory)) if client_factory is not None else None
+    return append_batch(messages, root, batch_id, ["channel"], after)
 
 
 def publish_partitions(messages: DataFrame, client_factory: Callable[[], object]) -> None:
@@ -65,5 +108,5 @@ def publish_partitions(messages: DataFrame, client_factory: Callable[[], object]
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Committed messages of the sink: channel, kind, ts, post_id, cell_lat, cell_lng, payload."""
-    df = spark.read.option("basePath", root).parquet(f"{root}/channel=*")
+    df = read_committed(spark, root, "channel=*")
     return df.select("channel", "kind", "ts", "post_id", "cell_lat", "cell_lng", "payload")

@@ -46,7 +46,7 @@ def merge_days(spark: SparkSession, summaries: DataFrame, root: str) -> DataFram
         batch = summaries.filter(F.to_date("ts") == F.lit(day))
         new = merge_batch(state, batch)
         path = f"{root}/v={i}"
-        new.write.mode("overwrite").parquet(path)
+        new.write.mode("errorifexists").parquet(path)
         state = spark.read.parquet(path)
     if state is None:
         return summaries.select(*STATE_COLUMNS).limit(0)

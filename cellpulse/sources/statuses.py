@@ -99,8 +99,8 @@ def read_post_rows(spark: SparkSession, path: str, extra: list[str] | None = Non
 
 
 def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
-    """Write the deduplicated statuses table as Parquet (replaces out_path)."""
-    dedupe_statuses(statuses).write.mode("overwrite").parquet(out_path)
+    """Write the deduplicated statuses table as Parquet to a new folder (fails if it exists)."""
+    dedupe_statuses(statuses).write.mode("errorifexists").parquet(out_path)
 
 
 # Oracle SQL (DuckDB, over tables registered as views under their names): the same results stated
