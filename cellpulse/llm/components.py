@@ -1,0 +1,39 @@
+"""Connected components of a graph stored as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellpulse.llm.common import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each node of ``edges`` (u, v: long) the smallest node it is connected to.
+
+    Alternates large-star and small-star steps until the edges no longer change; every node then
+    points at its component's smallest node. The number of steps grows with the logarithm of the
+    number of nodes, and hubs are only ever reduced to their minimum. Returns (node, component)
+    for every node that has an edge to another; loops and null ends are ignored.
+    """
+    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges, before = stored(edges, "components"), None
+    while True:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        before = now
+        edges = stored(_small_star(_large_star(edges)), "components")
