@@ -3,17 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellpulse.llm import packing, simhash, token_records
+from cellpulse.llm import mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
+from cellpulse.llm.common import is_remainder, stored
 from cellpulse.session import work_dir
 
 END_ID = 2
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = spark.createDataFrame(URL_RULES, url_filter.RULE_SCHEMA)
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether fixed limits and learned rules keep it."""
+    stats = stored(quality_rules.text_statistics(_table(spark, data_dir, "documents")), "text-statistics")
+    rules = quality_rules.train_rules(stats, _table(spark, data_dir, "labels"))
+    failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from labels of two thirds of them."""
+    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), is_remainder("doc_id", 3, 1)
+    model = toxicity.train_toxicity(docs.where(~held_out), _table(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(docs, model, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id records, read the files back, and digest what they hold."""
     folder = work_dir(spark, "token-records")
