@@ -214,12 +214,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_
     At most ``max_docs`` documents of each label are used, taken in the order of a hash of doc_id, so
     that reruns agree. Null labels and empty texts are left out.
     """
-    marked = docs.select("doc_id", "text").join(
-        labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id").where("text <> ''")
+    marked = docs.select("doc_id").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
 
     def sample(toxic: int) -> list[list[str]]:
-        rows = marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(max_docs)
-        return [words_of(row.text) for row in rows.select("text").toLocalIterator()]
+        chosen = marked.where(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_docs)
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text <> ''")
+        return [words_of(row.text) for row in sorted(texts.collect())]
 
     return fit(sample(1), sample(0))
 
