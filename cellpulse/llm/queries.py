@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
+from cellpulse.llm import line_dedup, mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
 from cellpulse.llm.common import is_remainder, stored
 from cellpulse.session import work_dir
 
@@ -39,6 +39,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of lines and those that repeat an earlier line of the corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    gone = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
+    return lines.join(gone, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from labels of two thirds of them."""
     docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), is_remainder("doc_id", 3, 1)
