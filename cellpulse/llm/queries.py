@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import line_dedup, mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
+from cellpulse.llm import class_lm, hnsw, line_dedup, mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
 from cellpulse.llm.common import is_remainder, stored
 from cellpulse.session import work_dir
 
@@ -33,6 +33,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                         failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability by a class model of nine tenths of them."""
+    held_out = is_remainder("doc_id", 10, 0)
+    scored = class_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return hnsw.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
