@@ -44,9 +44,13 @@ SPELLED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-case words of a text. Letters spelled out with spaces between also count as one word."""
+    """The lower-case words of a text, those with other characters inside also without them.
+
+    Letters spelled out with spaces between count as one word, too.
+    """
     text = (text or "").lower()
     words = [word.strip(PUNCTUATION) for word in text.split()]
+    words += ["".join(filter(str.isalpha, word)) for word in words if not word.isalpha()]
     words += [spelled.replace(" ", "") for spelled in SPELLED.findall(text)]
     return [word for word in words if word]
 
