@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line of the corpus, word for word or nearly so.
 
-A line is a set of words; two lines match from a Jaccard similarity of 0.8. Equal lines collapse first.
-The words of each remaining line are ordered from rare to frequent. Lines that match must share one of
-their few rarest words, so only those are joined, and word positions and line lengths rule out most
-pairs before the words themselves are compared. A line only needs one earlier match to go: all lines
-first meet the earliest line with the same rare word, and only those left over meet the others.
+A line is a set of tokens, the hashes of its runs of five words; a shorter line is one run. Two lines
+match from a Jaccard similarity of 0.8. Equal lines collapse first. The tokens of each remaining line
+are ordered from rare to frequent. Lines that match must share one of their few rarest tokens, so only
+those are joined, and positions and lengths rule out most pairs before all tokens are compared. A line
+only needs one earlier match to go: all lines first meet the earliest line with the same rare token,
+and only those left over meet the others.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from cellpulse.llm.common import stored
 
 SIMILARITY = "0.8BD"
 SPACES = r"[\\x20\\x09-\\x0D]+"
-BUCKETS = 1 << 16  # of word hashes, whose frequencies give the order of words
-PREFIX = f"size(words) - CAST(ceil({SIMILARITY} * size(words)) AS INT) + 1"
+BUCKETS = 1 << 16  # of tokens, whose frequencies give the order of tokens
+PREFIX = f"size(t) - CAST(ceil({SIMILARITY} * size(t)) AS INT) + 1"
 FITS = f"""least(n, e_n) >= {SIMILARITY} * greatest(n, e_n)
     AND (1 + least(n - place, e_n - e_place) - 1) * (1 + {SIMILARITY}) >= {SIMILARITY} * (n + e_n)"""
 
@@ -28,28 +29,37 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _word_order(lines: DataFrame) -> str:
-    """SQL for an array that gives each bucket of word hashes the binary logarithm of its frequency."""
-    words = lines.selectExpr(f"explode(split(text, '{SPACES}')) AS word")
-    counts = dict(words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count().collect())
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Replace each line's text by its tokens."""
+    hashes = f"transform(filter(split(text, '{SPACES}'), w -> w <> ''), w -> xxhash64(w))"
+    run = "xxhash64(w, get(h, i + 1), get(h, i + 2), get(h, i + 3), get(h, i + 4))"
+    # The outer lambda names the hashes, so that they are computed once a line and not once a word.
+    runs = f"transform(array({hashes}), h -> slice(transform(h, (w, i) -> {run}), 1, greatest(size(h) - 4, 1)))[0]"
+    return lines.withColumn("tokens", F.expr(runs)).drop("text")
+
+
+def _order(lines: DataFrame) -> str:
+    """SQL for an array that gives each bucket of tokens the binary logarithm of its frequency."""
+    tokens = _with_tokens(lines).select(F.explode("tokens").alias("token"))
+    counts = dict(tokens.groupBy(F.pmod("token", F.lit(BUCKETS)).alias("bucket")).count().collect())
     return f"from_json('{[counts.get(b, 0).bit_length() for b in range(BUCKETS)]}', 'array<int>')"
 
 
 def _rare_first(order: str) -> Column:
-    """A line's distinct words as numbers that sort from rare to frequent."""
-    hashes = f"transform(filter(split(text, '{SPACES}'), w -> w <> ''), w -> xxhash64(w))"
-    number = f"shiftleft(CAST({order}[CAST(pmod(h, {BUCKETS}) AS INT)] AS BIGINT), 56) | shiftrightunsigned(h, 8)"
-    return F.expr(f"sort_array(array_distinct(transform({hashes}, h -> {number})))")
+    """A line's rarest distinct tokens, one of which any match must share, as (n tokens, place, token)."""
+    number = f"shiftleft(CAST({order}[CAST(pmod(t, {BUCKETS}) AS INT)] AS BIGINT), 56) | shiftrightunsigned(t, 8)"
+    sorted_tokens = f"sort_array(array_distinct(transform(tokens, t -> {number})))"
+    rarest = f"transform(slice(t, 1, {PREFIX}), (token, place) -> struct(size(t) AS n, place, token))"
+    return F.expr(f"inline(transform(array({sorted_tokens}), t -> {rarest})[0])")
 
 
 def _matching(pairs: DataFrame, unique: DataFrame) -> DataFrame:
-    """The later lines of ``pairs`` (id, e_id) whose words do match."""
+    """The later lines of ``pairs`` (id, e_id) whose tokens do match."""
     pairs = stored(pairs.distinct(), "line-pairs")
     needed = pairs.select("id").union(pairs.select("e_id")).distinct()
-    texts = unique.join(needed, "id", "left_semi").selectExpr(
-        "id", f"array_distinct(filter(split(text, '{SPACES}'), w -> w <> '')) AS words")
-    both = pairs.join(texts, "id").join(texts.selectExpr("id AS e_id", "words AS e_words"), "e_id")
-    common = both.selectExpr("id", "size(words) + size(e_words) AS sizes", "size(array_intersect(words, e_words)) AS common")
+    lines = _with_tokens(unique.join(needed, "id", "left_semi")).selectExpr("id", "array_distinct(tokens) AS tokens")
+    both = pairs.join(lines, "id").join(lines.selectExpr("id AS e_id", "tokens AS e_tokens"), "e_id")
+    common = both.selectExpr("id", "size(tokens) + size(e_tokens) AS sizes", "size(array_intersect(tokens, e_tokens)) AS common")
     return common.where(f"common >= {SIMILARITY} * (sizes - common)").select("id").distinct()
 
 
@@ -64,16 +74,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = _lines(docs).withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64(F.lit(1), "text")})
     unique = stored(keyed.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line", "text")).alias("first")).select(
         "k1", "k2", F.struct("first.doc_id", "first.line").alias("id"), "first.text"), "unique-lines")
-    rare = unique.select("id", _rare_first(_word_order(unique)).alias("words")).selectExpr(
-        "id", "size(words) AS n", f"posexplode(slice(words, 1, {PREFIX})) AS (place, word)")
-    by_word = Window.partitionBy("word")
-    shared = stored(rare.withColumns({"first": F.min(F.struct("id", "n", "place")).over(by_word), "lines": F.count("*").over(by_word)})
-                    .where("lines > 1").drop("lines"), "rare-words")
+    rare = _with_tokens(unique).select("id", _rare_first(_order(unique)).alias("n", "place", "token"))
+    by_token = Window.partitionBy("token")
+    shared = stored(rare.withColumns({"first": F.min(F.struct("id", "n", "place")).over(by_token), "lines": F.count("*").over(by_token)})
+                    .where("lines > 1").drop("lines"), "rare-tokens")
     with_first = shared.selectExpr("id", "n", "place", "first.id AS e_id", "first.n AS e_n", "first.place AS e_place")
     matched = stored(_matching(with_first.where(f"e_id < id AND {FITS}").select("id", "e_id"), unique), "matched-lines")
-    earlier = shared.selectExpr("word", "id AS e_id", "n AS e_n", "place AS e_place", "first.id AS first_id").where("e_id <> first_id")
-    left = shared.join(matched, "id", "left_anti").select("id", "n", "place", "word")
-    others = left.join(earlier, "word").where(f"e_id < id AND {FITS}").select("id", "e_id")
+    earlier = shared.selectExpr("token", "id AS e_id", "n AS e_n", "place AS e_place", "first.id AS first_id").where("e_id <> first_id")
+    left = shared.join(matched, "id", "left_anti").select("id", "n", "place", "token")
+    others = left.join(earlier, "token").where(f"e_id < id AND {FITS}").select("id", "e_id")
     matched = matched.union(_matching(others, unique)).select("id", F.lit(True).alias("near"))
     firsts = unique.select("k1", "k2", "id").join(matched, "id", "left")
     return keyed.select("doc_id", "line", "k1", "k2").join(firsts, ["k1", "k2"]).where(
