@@ -54,3 +54,23 @@ def in_box(west: float, south: float, east: float, north: float,
 def jvm_double(col) -> Column:
     """A double printed the way the JVM prints it: 37.77491, 0.0, 5.0E-4."""
     return _c(col).cast("double").cast("string")
+
+
+def six_decimals(x) -> Column:
+    """A double with six decimals, rounded half up from its exact binary value.
+
+    The fraction is split into a leading part and a rest that are both short enough for exact products
+    with a million, so that no rounding happens before the last digit is decided.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    whole = F.floor(F.abs(x))
+    fraction = F.abs(x) - whole
+    scale = F.when(fraction >= 2.0 ** -12, F.lit(2.0 ** 26)).otherwise(F.lit(2.0 ** 38))
+    leading = F.floor(fraction * scale) / scale
+    rest = (fraction - leading) * 1e6
+    millionths = F.floor(leading * 1e6)
+    up = rest >= 0.5 - (leading * 1e6 - millionths)
+    total = whole * 1_000_000 + millionths + F.when(up, 1).otherwise(0)
+    sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.floor(total / 1_000_000).cast("string"), F.lit("."),
+                    F.lpad((total % 1_000_000).cast("string"), 6, "0"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +42,17 @@ def slide_end(ts, slide_s: int = SLIDE_SECONDS) -> Column:
 
 
 def utc_hour(ts) -> Column:
-    return F.date_trunc("hour", _c(ts))
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return from_millis(F.floor(millis(ts) / F.lit(3_600_000)) * F.lit(3_600_000))
 
 
 def utc_day(ts) -> Column:
-    return F.to_date(_c(ts))
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(millis(ts) / F.lit(86_400_000)).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """The timestamp that an ISO date and time names; without an offset it is in UTC."""
+    at = datetime.fromisoformat(text)
+    at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((at - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.time import utc_instant
 from cellpulse.operators import buffers, classify, filters, textfeatures, windows
 from cellpulse.plans import feed
-from cellpulse.session import work_dir
+from cellpulse.session import checkpoint_root, work_dir
 from cellpulse.sinks import folder, messages
+from cellpulse.sinks.console import print_report
 from cellpulse.sources import models as model_src
 from cellpulse.sources import rules as rule_src
 from cellpulse.sources import statuses as st
@@ -51,11 +53,23 @@ def models(spark: SparkSession, data_dir: str, models_dir: str | None = None) ->
     return feed.load_models(spark, feed.ModelPaths.in_folder((models_dir or data_dir).rstrip("/")))
 
 
+def topic_model(spark: SparkSession, data_dir: str):
+    """The topic model alone, from its three tables."""
+    paths = feed.ModelPaths.in_folder(data_dir.rstrip("/"))
+    return feed.load_topic_model(spark, paths.topic_labels, paths.topic_features, paths.topic_weights)
+
+
+def sentiment_model(spark: SparkSession, data_dir: str):
+    """The sentiment model alone, from its two tables."""
+    paths = feed.ModelPaths.in_folder(data_dir.rstrip("/"))
+    return feed.load_sentiment_model(spark, paths.sentiment_extractor, paths.sentiment_classifier)
+
+
 def active_keywords(spark: SparkSession, data_dir: str) -> list[list[str]]:
     """Words of every keyword of the active track rules (a small, bounded list)."""
     rules = rule_src.read_track_rules(spark, _table(data_dir, "track_rules"))
     kws = rule_src.rule_keywords(rules).select("words").distinct()
-    rows = kws.limit(filters.MAX_INLINE_KEYWORDS * 100 + 1).collect()
+    rows = kws.collect()
     return sorted(list(r.words) for r in rows)
 
 
@@ -110,7 +124,11 @@ def live_cell_count(spark, data_dir):
 
 
 def console_report(spark, data_dir):
-    return windows.console_lines(posts(spark, data_dir))
+    """Print the report, each window's header before its lines, and return its rows."""
+    checkpoint_root(spark)
+    lines = windows.console_lines(posts(spark, data_dir)).checkpoint()
+    print_report(lines)
+    return lines
 
 
 # Cell buffers
@@ -162,11 +180,11 @@ def cell_activity_runs(spark, data_dir):
 # Text features and classifiers
 
 def load_topic_model(spark, data_dir):
-    return models(spark, data_dir).topic.terms
+    return topic_model(spark, data_dir).terms
 
 
 def load_sentiment_model(spark, data_dir):
-    return models(spark, data_dir).sentiment.terms
+    return sentiment_model(spark, data_dir).terms
 
 
 def bag_of_words(spark, data_dir):
@@ -178,23 +196,23 @@ def bigram_terms(spark, data_dir):
 
 
 def tfidf_features(spark, data_dir):
-    return textfeatures.tfidf_features(posts(spark, data_dir), models(spark, data_dir).sentiment)
+    return textfeatures.tfidf_features(posts(spark, data_dir), sentiment_model(spark, data_dir))
 
 
 def topic_scores(spark, data_dir):
-    return classify.topic_scores(posts(spark, data_dir), models(spark, data_dir).topic)
+    return classify.topic_scores(posts(spark, data_dir), topic_model(spark, data_dir))
 
 
 def classify_topic(spark, data_dir):
-    return classify.classify_topic(posts(spark, data_dir), models(spark, data_dir).topic)
+    return classify.classify_topic(posts(spark, data_dir), topic_model(spark, data_dir))
 
 
 def sentiment_decision(spark, data_dir):
-    return classify.sentiment_decision(posts(spark, data_dir), models(spark, data_dir).sentiment)
+    return classify.sentiment_decision(posts(spark, data_dir), sentiment_model(spark, data_dir))
 
 
 def classify_sentiment(spark, data_dir):
-    return classify.classify_sentiment(posts(spark, data_dir), models(spark, data_dir).sentiment)
+    return classify.classify_sentiment(posts(spark, data_dir), sentiment_model(spark, data_dir))
 
 
 def classify_cells(spark, data_dir):
@@ -256,7 +274,7 @@ def feed_volume_hourly(spark, data_dir):
 def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT):
     """Summaries up to ``at`` merged into the live-cell table one UTC day at a time."""
     from cellpulse.sinks import state
-    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("ts") <= F.lit(at).cast("timestamp"))
+    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("ts") <= utc_instant(at))
     return state.merge_days(spark, summ.checkpoint(), work_dir(spark, "upsert_cell_state"))
 
 
@@ -320,13 +338,13 @@ def validate_statuses(spark, data_dir):
 
 def late_statuses(spark, data_dir):
     from cellpulse.operators import arrival
-    s = st.dedupe_statuses(st.read_statuses(spark, _table(data_dir, "statuses")))
+    s = st.read_statuses(spark, _table(data_dir, "statuses")).select("post_id", "created_at", "received_at").distinct()
     return arrival.late_statuses(s)
 
 
 def arrival_delay_quantiles(spark, data_dir):
     from cellpulse.operators import arrival
-    s = st.dedupe_statuses(st.read_statuses(spark, _table(data_dir, "statuses")))
+    s = st.read_statuses(spark, _table(data_dir, "statuses")).select("post_id", "created_at", "received_at").distinct()
     return arrival.arrival_delay_quantiles(s)
 
 
@@ -390,18 +408,18 @@ def coarse_cell_counts(spark, data_dir):
 
 def cell_topic_mix(spark, data_dir):
     from cellpulse.operators import activity
-    m = models(spark, data_dir)
+    m = topic_model(spark, data_dir)
     c = cells(spark, data_dir)
     return activity.cell_topic_mix(classify.score_keys(c, ["post_id"], "text", ["ts", "cell_lat", "cell_lng"],
-                                                       topic=m.topic))
+                                                       topic=m))
 
 
 def cell_sentiment_hourly(spark, data_dir):
     from cellpulse.operators import activity
-    m = models(spark, data_dir)
+    m = sentiment_model(spark, data_dir)
     c = cells(spark, data_dir)
     return activity.cell_sentiment_hourly(classify.score_keys(c, ["post_id"], "text", ["ts", "cell_lat", "cell_lng"],
-                                                              sentiment=m.sentiment))
+                                                              sentiment=m))
 
 
 def hotspot_components(spark, data_dir):
@@ -426,13 +444,13 @@ def _post_labels(spark, data_dir):
 def evaluate_sentiment_model(spark, data_dir):
     from cellpulse.plans import training
     return training.evaluate_sentiment(posts(spark, data_dir), _post_labels(spark, data_dir),
-                                       models(spark, data_dir).sentiment)
+                                       sentiment_model(spark, data_dir))
 
 
 def topic_confusion_matrix(spark, data_dir):
     from cellpulse.plans import training
     return training.topic_confusion(posts(spark, data_dir), _post_labels(spark, data_dir),
-                                    models(spark, data_dir).topic)
+                                    topic_model(spark, data_dir))
 
 
 def fit_tfidf_idf(spark, data_dir):
@@ -449,8 +467,8 @@ def fit_tfidf_idf(spark, data_dir):
 def train_sentiment_model(spark, data_dir):
     """New sentiment weights over the extractor's terms, written in the classifier layout."""
     from cellpulse.plans import training
-    m = models(spark, data_dir)
-    w = training.train_sentiment(posts(spark, data_dir), _post_labels(spark, data_dir), m.sentiment)
+    m = sentiment_model(spark, data_dir)
+    w = training.train_sentiment(posts(spark, data_dir), _post_labels(spark, data_dir), m)
     out = work_dir(spark, "train_sentiment_model")
     w.write.mode("overwrite").parquet(f"{out}/weights")
     w = spark.read.parquet(f"{out}/weights")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.time import millis, utc_hour
+from cellpulse.session import checkpoint_root
+
 
 def late_statuses(statuses: DataFrame, delay_ms: int = 2000, slices: int | None = None) -> DataFrame:
     """Posts whose created_at is more than ``delay_ms`` behind the event-time front.
@@ -15,13 +17,15 @@ def late_statuses(statuses: DataFrame, delay_ms: int = 2000, slices: int | None
     stream. The order is cut into contiguous slices by a range partition
     (sampled, so a burst is split like any other stretch); the maximum runs
     inside each slice, and a running maximum over the per-slice maxima, one
-    row per slice, carries the front across slice boundaries.
+    row per slice, carries the front across slice boundaries. The cut is
+    sampled, so the sliced rows are checkpointed before both steps read them.
     """
     spark = statuses.sparkSession
+    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = (statuses.select("post_id", "created_at", "received_at")
             .repartitionByRange(n, "received_at", "post_id")
-            .withColumn("slice", F.spark_partition_id()))
+            .withColumn("slice", F.spark_partition_id()).checkpoint())
     per_slice = rows.groupBy("slice").agg(F.max("created_at").alias("smax"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("slice", F.max("smax").over(before).alias("carry"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.functions.time import LIFETIME_MS, millis
+from cellpulse.functions.time import LIFETIME_MS, millis, utc_instant
 from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
 # Default bucket: one minute. Context rows add 2 x 6 s / 60 s = 20% to the shuffle.
@@ -190,7 +190,7 @@ def cell_text(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int =
 
 def expire_posts(cells: DataFrame, at, lifetime_ms: int = LIFETIME_MS) -> DataFrame:
     """Located posts still live at instant ``at``: 0 <= at - ts <= lifetime - 1 ms."""
-    at_ms = millis(F.lit(at).cast("timestamp"))
+    at_ms = millis(utc_instant(at))
     age = at_ms - millis("ts")
     return (cells.select("post_id", "ts", "cell_lat", "cell_lng", age.alias("age_ms"))
             .filter((F.col("age_ms") >= 0) & (F.col("age_ms") <= lifetime_ms - 1)))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import (cell_index, cell_key, has_location, in_box, is_located,
                                      out_of_range)
 from cellpulse.functions.exprs import bind
-from cellpulse.functions.text import tokens
+from cellpulse.functions.text import TOKEN_PATTERN, tokens
 from cellpulse.sources.statuses import POSTS_SQL_CTE
 
 WORLD_BOX = (-180.0, -90.0, 180.0, 90.0)  # west, south, east, north: longitude first
@@ -18,6 +19,13 @@ WORLD_BOX = (-180.0, -90.0, 180.0, 90.0)  # west, south, east, north: longitude
 MAX_INLINE_KEYWORDS = 10_000
 
 
+def keyword_words(keywords: list[str | list[str]]) -> list[list[str]]:
+    """Each keyword as its lower-case tokens; a keyword is a string or a list of words. Those without a token go."""
+    texts = (k if isinstance(k, str) else " ".join(k) for k in keywords)
+    words = (regex.findall(TOKEN_PATTERN, text.lower()) for text in texts)
+    return [found for found in words if found]
+
+
 def keyword_match(toks: Column, keywords: list[list[str]]) -> Column:
     """True when every word of some keyword is among the tokens (keywords given as word lists)."""
     if not keywords:
@@ -27,12 +35,12 @@ def keyword_match(toks: Column, keywords: list[list[str]]) -> Column:
         kw, lambda words: F.forall(words, lambda w: F.array_contains(t, w)))), F.lit(False))
 
 
-def filter_keywords(posts: DataFrame, keywords: list[list[str]] | None) -> DataFrame:
+def filter_keywords(posts: DataFrame, keywords: list[str | list[str]] | None) -> DataFrame:
     """Keep posts whose tokens contain all words of any keyword; no keywords keeps all.
 
-    ``keywords`` holds each keyword as its tokens (see ``sources.rules.rule_keywords``).
-    Null text matches no keyword.
+    A keyword is a string or a list of words; case does not matter. Null text matches no keyword.
     """
+    keywords = keyword_words(keywords or [])
     if not keywords:
         return posts
     if len(keywords) <= MAX_INLINE_KEYWORDS:

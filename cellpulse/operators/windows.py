@@ -74,7 +74,7 @@ def live_cell_count(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: i
 
 def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """The console report as rows: one header per window, one line per delivered located post."""
-    from cellpulse.functions.geo import cell_key, is_located
+    from cellpulse.functions.geo import cell_key, is_located, six_decimals
     headers = window_cell_count(posts, length_s, slide_s).select(
         "window_end", F.lit("header").alias("kind"), F.lit(None).cast("bigint").alias("post_id"),
         F.concat(F.lit("Tweets in last 60 seconds ("), F.col("n_keys").cast("string"),
@@ -82,7 +82,7 @@ def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int
     cells = posts.filter(is_located()).withColumn("cell_lat", cell_index("lat")).withColumn("cell_lng", cell_index("lng"))
     lines = window_deliveries(cells, length_s, slide_s).select(
         "window_end", F.lit("delivery").alias("kind"), "post_id",
-        F.format_string("geoKey: %s lat:%f lng:%f", cell_key(), F.col("lat"), F.col("lng")).alias("line"))
+        F.format_string("geoKey: %s lat:%s lng:%s", cell_key(), six_decimals("lat"), six_decimals("lng")).alias("line"))
     return headers.unionByName(lines)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators.classify import score_texts
 from cellpulse.plans.training import majority_labels
-from cellpulse.sources.models import MAX_LABELS, SentimentModel, TopicModel
+from cellpulse.sources.models import SentimentModel, TopicModel
 
 
 def topic_model_from_rows(model: DataFrame, topic_labels: DataFrame) -> TopicModel:
     """A scoring model from (label, term, weight) rows whose null-term rows hold the biases."""
-    ids = {r.label: r.label_id for r in topic_labels.select("label_id", "label").limit(MAX_LABELS + 1).collect()}
-    bias = {r.label: float(r.weight) for r in model.filter(F.col("term").isNull()).limit(MAX_LABELS + 1).collect()}
+    ids = {r.label: r.label_id for r in topic_labels.select("label_id", "label").collect()}
+    bias = {r.label: float(r.weight) for r in model.filter(F.col("term").isNull()).collect()}
     label_rows = sorted((ids[n], n, bias.get(n, 0.0)) for n in ids)
     spark = model.sparkSession
     lab = spark.createDataFrame(label_rows, "label_id int, label string, bias double")

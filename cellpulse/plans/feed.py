@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.time import utc_hour
 from cellpulse.operators import buffers, cellscores, filters, windows
 from cellpulse.sinks import messages
 from cellpulse.sources.models import SentimentModel, TopicModel, load_sentiment_model, load_topic_model
@@ -99,7 +100,7 @@ def feed_volume_hourly(posts: DataFrame, models: Models, bucket_ms: int = buffer
     classified = classified_summaries(filters.located_cells(posts), models, "once", bucket_ms)
     origin = (F.col("n") > 0) & (F.col("avg_lat") == 0.0) & (F.col("avg_lng") == 0.0)
     upd = F.col("kind") == "update"
-    return (classified.groupBy(F.date_trunc("hour", "ts").alias("hour"))
+    return (classified.groupBy(utc_hour("ts").alias("hour"))
             .agg(F.count(F.when(upd & ~origin, 1)).alias("n_updates"),
                  F.count(F.when(F.col("kind") == "tombstone", 1)).alias("n_tombstones"),
                  F.count(F.when(upd, 1)).alias("n_points"),

@@ -70,11 +70,14 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
     return True
 
 
-def read_committed(spark: SparkSession, root: str, glob: str = "") -> DataFrame:
-    """Rows of the committed attempts under root (``glob`` narrows the folders read)."""
+FEED_SCHEMA = ("kind string, ts timestamp, post_id long, cell_lat long, cell_lng long, payload string, "
+               "channel string, batch_id int, attempt string")
+
+
+def read_committed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Rows of the committed attempts under root. With a ``schema``, a folder without rows can be read, too."""
     committed = _committed(spark, root)
-    path = f"{root}/{glob}" if glob else root
-    df = spark.read.option("basePath", root).parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(root)
     if not committed:
         return df.limit(0).drop("attempt")
     keys = spark.createDataFrame(committed, "batch_id int, attempt string")
@@ -108,5 +111,5 @@ def publish_partitions(messages: DataFrame, client_factory: Callable[[], object]
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Committed messages of the sink: channel, kind, ts, post_id, cell_lat, cell_lng, payload."""
-    df = read_committed(spark, root, "channel=*")
+    df = read_committed(spark, root, FEED_SCHEMA)
     return df.select("channel", "kind", "ts", "post_id", "cell_lat", "cell_lng", "payload")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.time import utc_day
+
 STATE_COLUMNS = ["cell_lat", "cell_lng", "ts", "post_id", "n", "avg_lat", "avg_lng", "text"]
 
 
@@ -40,10 +42,10 @@ def merge_days(spark: SparkSession, summaries: DataFrame, root: str) -> DataFram
     ``summaries`` should be materialised (checkpointed) by the caller, since
     every batch filters it. Returns the table after the last batch.
     """
-    days = [r.day for r in summaries.select(F.to_date("ts").alias("day")).distinct().orderBy("day").collect()]
+    days = [r.day for r in summaries.select(utc_day("ts").alias("day")).distinct().orderBy("day").collect()]
     state = None
     for i, day in enumerate(days):
-        batch = summaries.filter(F.to_date("ts") == F.lit(day))
+        batch = summaries.filter(utc_day("ts") == F.lit(day))
         new = merge_batch(state, batch)
         path = f"{root}/v={i}"
         new.write.mode("errorifexists").parquet(path)
