@@ -7,9 +7,10 @@ session's checkpoint folder (see ``cellpulse.session.work_dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.geo import has_location, in_box, is_located
 from cellpulse.functions.time import utc_instant
 from cellpulse.operators import buffers, classify, filters, textfeatures, windows
 from cellpulse.plans import feed
@@ -24,28 +25,26 @@ from cellpulse.sources import statuses as st
 DEFAULT_AT = "2026-03-15 20:00:00"
 # Buffer cap of the hot-cell guard.
 DEFAULT_CAP = 20
+# What jobs read that need no text.
+PLACES = ["post_id", "ts", "lat", "lng"]
 
 
 def _table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def posts(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return st.read_posts(spark, _table(data_dir, "statuses"), extra=extra)
+def posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Each stored post once; only ``columns`` are read, and only posts that meet ``where``."""
+    columns = columns or st.POST_COLUMNS
+    extra = [c for c in columns if c not in st.POST_COLUMNS]
+    return st.read_posts(spark, _table(data_dir, "statuses"), extra=extra, columns=columns, where=where)
 
 
-def cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.located_cells(posts(spark, data_dir))
-
-
-def cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Located posts for the buffer jobs, replays dropped first.
-
-    The copies of one post are collapsed by a map-side partial aggregation
-    before any shuffle, so even a post replayed into a large share of the
-    table never sends all its copies to one task.
-    """
-    return cells(spark, data_dir)
+def cells(spark: SparkSession, data_dir: str, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Located posts with their cell. Replays collapse in a map-side partial aggregation before any
+    shuffle by cell, so even a post replayed into a large share of the table never fills one task."""
+    located = is_located() if where is None else is_located() & where
+    return filters.with_cell(posts(spark, data_dir, columns, located))
 
 
 def models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> feed.Models:
@@ -90,15 +89,15 @@ def filter_keywords(spark, data_dir):
 
 
 def filter_bbox(spark, data_dir):
-    return filters.filter_bbox(posts(spark, data_dir))
+    return posts(spark, data_dir, where=in_box(*filters.WORLD_BOX))
 
 
 def geotagged_posts(spark, data_dir):
-    return filters.geotagged_posts(posts(spark, data_dir))
+    return posts(spark, data_dir, where=has_location())
 
 
 def assign_cell(spark, data_dir):
-    return filters.assign_cell(posts(spark, data_dir))
+    return filters.assign_cell(posts(spark, data_dir, PLACES, has_location()))
 
 
 # Windows
@@ -108,7 +107,7 @@ def window_posts(spark, data_dir):
 
 
 def window_cell_count(spark, data_dir):
-    return windows.window_cell_count(posts(spark, data_dir))
+    return windows.window_cell_count(posts(spark, data_dir, PLACES))
 
 
 def window_deliveries(spark, data_dir):
@@ -116,11 +115,11 @@ def window_deliveries(spark, data_dir):
 
 
 def window_cell_sizes(spark, data_dir):
-    return windows.window_cell_sizes(cells(spark, data_dir))
+    return windows.window_cell_sizes(cells(spark, data_dir, PLACES))
 
 
 def live_cell_count(spark, data_dir):
-    return windows.live_cell_count(cells(spark, data_dir))
+    return windows.live_cell_count(cells(spark, data_dir, PLACES))
 
 
 def console_report(spark, data_dir):
@@ -134,47 +133,47 @@ def console_report(spark, data_dir):
 # Cell buffers
 
 def cell_buffer(spark, data_dir):
-    return buffers.cell_buffer(cell_rows(spark, data_dir))
+    return buffers.cell_buffer(cells(spark, data_dir))
 
 
 def expire_posts(spark, data_dir, at: str = DEFAULT_AT):
-    return buffers.expire_posts(cells(spark, data_dir), at)
+    return buffers.expire_posts(cells(spark, data_dir, PLACES, buffers.may_be_live(at)), at)
 
 
 def cell_tombstones(spark, data_dir):
-    return buffers.cell_tombstones(cell_rows(spark, data_dir))
+    return buffers.cell_tombstones(cells(spark, data_dir, PLACES))
 
 
 def cell_centroid(spark, data_dir):
-    return buffers.cell_centroid(cell_rows(spark, data_dir))
+    return buffers.cell_centroid(cells(spark, data_dir, PLACES))
 
 
 def cell_text(spark, data_dir):
-    return buffers.cell_text(cell_rows(spark, data_dir))
+    return buffers.cell_text(cells(spark, data_dir))
 
 
 def cell_summaries(spark, data_dir):
-    return buffers.cell_summaries(cell_rows(spark, data_dir))
+    return buffers.cell_summaries(cells(spark, data_dir))
 
 
 def drop_origin_cells(spark, data_dir):
-    return buffers.drop_origin_cells(buffers.cell_summaries(cell_rows(spark, data_dir)))
+    return buffers.drop_origin_cells(buffers.cell_summaries(cells(spark, data_dir)))
 
 
 def max_buffer_per_cell(spark, data_dir):
-    return buffers.max_buffer_per_cell(cell_rows(spark, data_dir))
+    return buffers.max_buffer_per_cell(cells(spark, data_dir))
 
 
 def capped_cell_buffer(spark, data_dir, k: int = DEFAULT_CAP):
-    return buffers.capped_cell_buffer(cell_rows(spark, data_dir), k)
+    return buffers.capped_cell_buffer(cells(spark, data_dir), k)
 
 
 def last_summary_per_slide(spark, data_dir):
-    return buffers.last_summary_per_slide(buffers.cell_summaries(cell_rows(spark, data_dir)))
+    return buffers.last_summary_per_slide(buffers.cell_summaries(cells(spark, data_dir)))
 
 
 def cell_activity_runs(spark, data_dir):
-    return buffers.cell_activity_runs(cell_rows(spark, data_dir))
+    return buffers.cell_activity_runs(cells(spark, data_dir, PLACES))
 
 
 # Text features and classifiers
@@ -217,21 +216,17 @@ def classify_sentiment(spark, data_dir):
 
 def classify_cells(spark, data_dir):
     m = models(spark, data_dir)
-    return feed.classified_summaries(cell_rows(spark, data_dir), m)
+    return feed.classified_summaries(cells(spark, data_dir), m)
 
 
 # The feed
 
-def _post_rows(spark, data_dir):
-    return posts(spark, data_dir)
-
-
 def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0,
               models_dir: str | None = None):
     m = models(spark, data_dir, models_dir)
     root = work_dir(spark, name)
     for _ in range(retries + 1):
-        feed.write_feed(_post_rows(spark, data_dir), m, root, batch_id=0, keywords=keywords, box=box,
+        feed.write_feed(posts(spark, data_dir), m, root, batch_id=0, keywords=keywords, box=box,
                         delivery=delivery)
     return folder.read_feed(spark, root)
 
@@ -252,12 +247,12 @@ def cell_feed_windowed(spark, data_dir, keywords=None, box=None, models_dir=None
 
 def summary_messages(spark, data_dir):
     m = models(spark, data_dir)
-    classified = feed.classified_summaries(cell_rows(spark, data_dir), m)
+    classified = feed.classified_summaries(cells(spark, data_dir), m)
     return messages.summary_messages(buffers.drop_origin_cells(classified))
 
 
 def point_messages(spark, data_dir):
-    return messages.point_messages(cells(spark, data_dir)).select("post_id", "ts", "payload")
+    return messages.point_messages(cells(spark, data_dir, PLACES)).select("post_id", "ts", "payload")
 
 
 def publish_messages(spark, data_dir):
@@ -266,7 +261,7 @@ def publish_messages(spark, data_dir):
 
 
 def feed_volume_hourly(spark, data_dir):
-    return feed.feed_volume_hourly(_post_rows(spark, data_dir), models(spark, data_dir))
+    return feed.feed_volume_hourly(posts(spark, data_dir), models(spark, data_dir))
 
 
 # State table
@@ -274,14 +269,13 @@ def feed_volume_hourly(spark, data_dir):
 def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT):
     """Summaries up to ``at`` merged into the live-cell table one UTC day at a time."""
     from cellpulse.sinks import state
-    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("ts") <= utc_instant(at))
+    summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("ts") <= utc_instant(at))
     return state.merge_days(spark, summ.checkpoint(), work_dir(spark, "upsert_cell_state"))
 
 
 def approx_buffer_size_quantiles(spark, data_dir):
     from cellpulse.operators.arrival import buffer_size_quantiles
-    summ = buffers.cell_summaries(cell_rows(spark, data_dir)).filter(F.col("kind") == "update")
-    return buffer_size_quantiles(summ)
+    return buffer_size_quantiles(buffers.buffer_sizes(cells(spark, data_dir, PLACES)))
 
 
 # Raw feed ingest
@@ -370,20 +364,24 @@ def rule_window_counts(spark, data_dir):
     return rules.rule_window_counts(rules.rule_matches(cells(spark, data_dir), active_rules(spark, data_dir)))
 
 
+def _tagged_posts(spark, data_dir):
+    return posts(spark, data_dir, ["post_id", "ts", "text"], F.col("text").contains("#"))
+
+
 def popular_hashtags(spark, data_dir):
     from cellpulse.operators import hashtags
-    return hashtags.popular_hashtags(posts(spark, data_dir))
+    return hashtags.popular_hashtags(_tagged_posts(spark, data_dir))
 
 
 def approx_popular_hashtags(spark, data_dir):
     from cellpulse.operators import hashtags
-    return hashtags.approx_popular_hashtags(posts(spark, data_dir))
+    return hashtags.approx_popular_hashtags(_tagged_posts(spark, data_dir))
 
 
 # Cell activity
 
 def _cells_with_user(spark, data_dir):
-    return filters.located_cells(posts(spark, data_dir, extra=["user_id"]))
+    return cells(spark, data_dir, [*PLACES, "user_id"])
 
 
 def cell_daily_activity(spark, data_dir):
@@ -398,12 +396,12 @@ def approx_distinct_users_per_cell(spark, data_dir):
 
 def top_cells_per_day(spark, data_dir):
     from cellpulse.operators import activity
-    return activity.top_cells_per_day(cells(spark, data_dir))
+    return activity.top_cells_per_day(cells(spark, data_dir, PLACES))
 
 
 def coarse_cell_counts(spark, data_dir):
     from cellpulse.operators import activity
-    return activity.coarse_cell_counts(filters.located_posts(posts(spark, data_dir)))
+    return activity.coarse_cell_counts(posts(spark, data_dir, PLACES, is_located()))
 
 
 def cell_topic_mix(spark, data_dir):
@@ -424,7 +422,7 @@ def cell_sentiment_hourly(spark, data_dir):
 
 def hotspot_components(spark, data_dir):
     from cellpulse.operators import hotspots
-    return hotspots.hotspot_components(cells(spark, data_dir))
+    return hotspots.hotspot_components(cells(spark, data_dir, PLACES))
 
 
 # Labelled posts, evaluation and training
@@ -491,4 +489,4 @@ def train_topic_model(spark, data_dir):
 def cell_hourly_rollup(spark, data_dir):
     """Hourly per-cell rollup of the classified summary feed, for dashboards."""
     from cellpulse.operators import activity
-    return activity.cell_hourly_rollup(feed.classified_summaries(cell_rows(spark, data_dir), models(spark, data_dir)))
+    return activity.cell_hourly_rollup(feed.classified_summaries(cells(spark, data_dir), models(spark, data_dir)))

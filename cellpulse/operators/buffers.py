@@ -33,6 +33,11 @@ ELEMENT_FIELDS = ["ts", "post_id", "lat", "lng", "text"]
 SUMMARY_COLUMNS = ["kind", "ts", "post_id", "cell_lat", "cell_lng", "n", "avg_lat", "avg_lng", "text"]
 
 
+def element_fields(rows: DataFrame) -> list[str]:
+    """The post fields that ``rows`` carry into buffers; jobs that need no text read none."""
+    return [f for f in ELEMENT_FIELDS if f in rows.columns]
+
+
 def once_rows(cells: DataFrame) -> DataFrame:
     """Each located post inserted once, at its own time, ordered by (ts, post_id)."""
     return cells.select("*", millis("ts").alias("ins_ms"),
@@ -66,15 +71,16 @@ def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
         F.when(offset >= F.lit(bucket_ms - lifetime_ms), F.struct((bucket + 1).alias("bucket"), F.lit(-1).alias("role"))),
         F.when(offset < F.lit(lifetime_ms), F.struct((bucket - 1).alias("bucket"), F.lit(1).alias("role"))),
     )
-    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + ELEMENT_FIELDS
+    fields = element_fields(rows)
+    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + fields
     spread = (rows.select(*keep, F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
               .select(*keep, F.col("r.bucket").alias("bucket"), F.col("r.role").alias("role")))
     spread = spread.repartition("cell_lat", "cell_lng", "bucket")
     if dedupe:
         # Copies share cell, bucket and role, so they meet in the same partition and a hash
         # aggregation there drops them without another shuffle; doubles ride along with first().
-        spread = (spread.groupBy("cell_lat", "cell_lng", "bucket", "role", "ins_ms", "ord", "ins_ts", "ts",
-                                 "post_id", "text")
+        spread = (spread.groupBy("cell_lat", "cell_lng", "bucket", "role", "ins_ms", "ord", "ins_ts",
+                                 *[f for f in fields if f not in ("lat", "lng")])
                   .agg(F.first("lat").alias("lat"), F.first("lng").alias("lng")))
     return spread
 
@@ -84,10 +90,10 @@ def frame_buffers(spread: DataFrame, extra: list[str] | None = None, lifetime_ms
 
     ``extra`` names further per-row columns carried into every buffer element.
     """
-    extra = extra or []
-    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + ELEMENT_FIELDS
+    extra, fields = extra or [], element_fields(spread)
+    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + fields
     w = Window.partitionBy("cell_lat", "cell_lng", "bucket").orderBy("ins_ms")
-    elem = F.struct("ins_ms", "ord", *ELEMENT_FIELDS, *extra)
+    elem = F.struct("ins_ms", "ord", *fields, *extra)
     framed = spread.select(
         *keep, "role",
         F.collect_list(elem).over(w.rangeBetween(-(lifetime_ms - 1), 0)).alias("back"),
@@ -112,6 +118,26 @@ def buffer_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
     return frame_buffers(spread_rows(rows, lifetime_ms, bucket_ms, dedupe), lifetime_ms=lifetime_ms)
 
 
+def buffer_sizes(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Per located post: the size of its cell buffer, without building the buffer.
+
+    Output: the post's columns, ``ins_ms``, ``ord``, ``n`` (posts in the buffer), ``tombstone``, and
+    ``chars`` (characters of the combined text) where ``cells`` has texts. All are running totals less
+    what has expired, so a task's memory does not grow with a cell's post rate.
+    """
+    spread = spread_rows(once_rows(cells), lifetime_ms, bucket_ms)
+    bucket = Window.partitionBy("cell_lat", "cell_lng", "bucket")
+    so_far = bucket.orderBy("ins_ms", "ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = bucket.orderBy("ins_ms").rangeBetween(Window.unboundedPreceding, -lifetime_ms)
+    ahead = F.lead("ins_ms").over(bucket.orderBy("ins_ms", "ord"))
+    totals = {"n": F.lit(1)}
+    if "text" in cells.columns:
+        totals["chars"] = 1 + F.coalesce(F.length("text"), F.lit(0))
+    sizes = [(F.sum(x).over(so_far) - F.coalesce(F.sum(x).over(expired), F.lit(0))).alias(name) for name, x in totals.items()]
+    return spread.select("*", *sizes, F.coalesce(ahead - F.col("ins_ms") >= lifetime_ms, F.lit(True)).alias("tombstone")).filter(
+        F.col("role") == 0)
+
+
 def _sum_field(buffer, field: str):
     return F.aggregate(buffer, F.lit(0.0), lambda acc, x: acc + x[field])
 
@@ -121,14 +147,17 @@ def buffer_text(buffer) -> F.Column:
     return F.array_join(F.transform(buffer, lambda x: F.concat(F.lit(" "), F.coalesce(x["text"], F.lit("")))), "")
 
 
-def with_stats(buffered: DataFrame) -> DataFrame:
-    """Add n, avg_lat, avg_lng (summed newest first, which fixes the last digits) and text."""
+def with_centre(buffered: DataFrame) -> DataFrame:
+    """Add n, avg_lat and avg_lng, summed newest first, which fixes the last digits."""
     b = F.col("buffer")
     n = F.size(b)
-    return buffered.select("*", n.cast("bigint").alias("n"),
-                           (_sum_field(b, "lat") / n).alias("avg_lat"),
-                           (_sum_field(b, "lng") / n).alias("avg_lng"),
-                           buffer_text(b).alias("summary_text"))
+    return buffered.select("*", n.cast("bigint").alias("n"), (_sum_field(b, "lat") / n).alias("avg_lat"),
+                           (_sum_field(b, "lng") / n).alias("avg_lng"))
+
+
+def with_stats(buffered: DataFrame) -> DataFrame:
+    """Add n, avg_lat, avg_lng and text."""
+    return with_centre(buffered).withColumn("summary_text", buffer_text(F.col("buffer")))
 
 
 def summaries_from_buffers(buffered: DataFrame, lifetime_ms: int = LIFETIME_MS) -> DataFrame:
@@ -173,13 +202,13 @@ def windowed_summaries(deliveries: DataFrame, lifetime_ms: int = LIFETIME_MS,
 
 def cell_tombstones(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """One row per emptied buffer: cell, tombstone time and the last post before it."""
-    b = cell_buffers(cells, lifetime_ms, bucket_ms).filter("tombstone")
+    b = buffer_sizes(cells, lifetime_ms, bucket_ms).filter("tombstone")
     return b.select("cell_lat", "cell_lng", F.timestamp_millis(F.col("ins_ms") + F.lit(lifetime_ms)).alias("ts"),
                     F.col("post_id").alias("last_post_id"))
 
 
 def cell_centroid(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    s = with_stats(cell_buffers(cells, lifetime_ms, bucket_ms))
+    s = with_centre(cell_buffers(cells, lifetime_ms, bucket_ms))
     return s.select("post_id", "cell_lat", "cell_lng", "n", "avg_lat", "avg_lng")
 
 
@@ -188,6 +217,12 @@ def cell_text(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int =
     return b.select("post_id", buffer_text(F.col("buffer")).alias("text"))
 
 
+def may_be_live(at, lifetime_ms: int = LIFETIME_MS) -> F.Column:
+    """A range on ts that holds every post live at instant ``at``, and that a table scan can use."""
+    instant = utc_instant(at)
+    return F.col("ts").between(instant - F.expr(f"INTERVAL '{lifetime_ms / 1000}' SECOND"), instant + F.expr("INTERVAL '0.001' SECOND"))
+
+
 def expire_posts(cells: DataFrame, at, lifetime_ms: int = LIFETIME_MS) -> DataFrame:
     """Located posts still live at instant ``at``: 0 <= at - ts <= lifetime - 1 ms."""
     at_ms = millis(utc_instant(at))
@@ -202,11 +237,6 @@ def drop_origin_cells(summaries: DataFrame) -> DataFrame:
     return summaries.filter(~origin)
 
 
-def origin_suppressed(summaries: DataFrame) -> DataFrame:
-    """The summaries that drop_origin_cells removes."""
-    return summaries.filter((F.col("n") > 0) & (F.col("avg_lat") == 0.0) & (F.col("avg_lng") == 0.0))
-
-
 def capped_cell_buffer(cells: DataFrame, k: int, lifetime_ms: int = LIFETIME_MS,
                        bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Summaries over the newest ``k`` entries of each buffer, the guard for hot cells."""
@@ -222,10 +252,7 @@ def capped_cell_buffer(cells: DataFrame, k: int, lifetime_ms: int = LIFETIME_MS,
 
 def max_buffer_per_cell(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Per cell: largest buffer, updates, tombstones and longest combined text in characters."""
-    b = cell_buffers(cells, lifetime_ms, bucket_ms)
-    chars = F.aggregate("buffer", F.lit(0).cast("bigint"),
-                        lambda acc, x: acc + 1 + F.coalesce(F.length(x["text"]), F.lit(0)))
-    return (b.select("cell_lat", "cell_lng", F.size("buffer").alias("n"), "tombstone", chars.alias("chars"))
+    return (buffer_sizes(cells, lifetime_ms, bucket_ms)
             .groupBy("cell_lat", "cell_lng")
             .agg(F.max("n").cast("bigint").alias("max_n"), F.count("*").alias("n_updates"),
                  F.count(F.when(F.col("tombstone"), 1)).alias("n_tombstones"),
@@ -250,9 +277,7 @@ def cell_activity_runs(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_
     reduced to segments per (cell, bucket); only segments, whose number grows
     with time and not with the post rate, are then ordered per cell.
     """
-    b = cell_buffers(cells, lifetime_ms, bucket_ms).select(
-        "cell_lat", "cell_lng", "ins_ms", "ord", F.size("buffer").alias("n"), "tombstone",
-        F.floor(F.col("ins_ms") / F.lit(bucket_ms)).alias("bucket"))
+    b = buffer_sizes(cells, lifetime_ms, bucket_ms)
     in_bucket = Window.partitionBy("cell_lat", "cell_lng", "bucket").orderBy("ins_ms", "ord") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segs = (b.withColumn("seg", F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).over(in_bucket))

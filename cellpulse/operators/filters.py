@@ -93,8 +93,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
         F.when(~has_location(), F.lit("no_location")),
         F.when(out_of_range(), F.lit("out_of_range")),
         F.when((F.col("lat") == 0.0) & (F.col("lng") == 0.0), F.lit("origin")),
-        F.when(F.col("text").isNull() | (F.trim(F.regexp_replace("text", r"\s", " ")) == ""),
-               F.lit("no_text")),
+        F.when(F.col("text").isNull() | ~F.col("text").rlike(r"(?U)\S"), F.lit("no_text")),
     )
     return (posts.select("post_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,7 +72,8 @@ def to_posts(statuses: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, path: str, stream: bool = False,
-               extra: list[str] | None = None, watermark: str | None = None) -> DataFrame:
+               extra: list[str] | None = None, watermark: str | None = None,
+               columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
     """Posts from the stored stream, each post_id once, ts = created_at.
 
     The same function serves batch reads and stream reads; text, coordinates
@@ -80,11 +81,18 @@ def read_posts(spark: SparkSession, path: str, stream: bool = False,
     read drops them with a hash aggregation over the projected columns. A
     stream read sets the event-time watermark on ts (default delay 7 days) and
     deduplicates within it.
+
+    A batch read can be limited to some ``columns`` and to the rows that meet
+    ``where``. Both apply before replays are dropped, so that the scan skips
+    the rest and the shuffle does not carry it.
     """
     raw = read_statuses(spark, path, stream)
     if stream:
         return stream_posts(raw, watermark, extra)
-    return dedupe_exact(to_posts(raw, extra))
+    posts = to_posts(raw, extra)
+    if where is not None:
+        posts = posts.filter(where)
+    return dedupe_exact(posts.select(*(columns or posts.columns)))
 
 
 def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[str] | None = None) -> DataFrame:
@@ -93,11 +101,6 @@ def stream_posts(statuses: DataFrame, watermark: str | None = None, extra: list[
             .dropDuplicates(["post_id", "ts"]))
 
 
-def read_post_rows(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
-    """Posts with replays still in, for jobs that drop them inside their own shuffle."""
-    return to_posts(read_statuses(spark, path), extra)
-
-
 def write_deduplicated(statuses: DataFrame, out_path: str) -> None:
     """Write the deduplicated statuses table as Parquet to a new folder (fails if it exists)."""
     dedupe_statuses(statuses).write.mode("errorifexists").parquet(out_path)
