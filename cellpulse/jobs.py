@@ -344,24 +344,18 @@ def arrival_delay_quantiles(spark, data_dir):
 
 # Subscriptions and hashtags
 
-def active_rules(spark, data_dir) -> list[dict]:
-    """Active track rules with their keyword word lists (a small, bounded table)."""
-    from cellpulse.operators.rules import MAX_INLINE_RULES
-    rules = rule_src.read_track_rules(spark, _table(data_dir, "track_rules")).filter(F.col("active"))
-    kw = rule_src.rule_keywords(rules).groupBy("rule_id").agg(F.sort_array(F.collect_list(F.struct("kw_id", "words"))).alias("k"))
-    rows = rules.join(kw, "rule_id", "left").orderBy("rule_id").limit(MAX_INLINE_RULES + 1).collect()
-    return [{"rule_id": r.rule_id, "box": list(r.box) if r.box is not None else None,
-             "keywords": [list(x.words) for x in (r.k or [])]} for r in rows]
+def _track_rules(spark, data_dir):
+    return rule_src.read_track_rules(spark, _table(data_dir, "track_rules"))
 
 
 def rule_matches(spark, data_dir):
     from cellpulse.operators import rules
-    return rules.rule_matches(cells(spark, data_dir), active_rules(spark, data_dir)).select("rule_id", "post_id", "ts")
+    return rules.rule_matches(cells(spark, data_dir), _track_rules(spark, data_dir)).select("rule_id", "post_id", "ts")
 
 
 def rule_window_counts(spark, data_dir):
     from cellpulse.operators import rules
-    return rules.rule_window_counts(rules.rule_matches(cells(spark, data_dir), active_rules(spark, data_dir)))
+    return rules.rule_window_counts(rules.rule_matches(cells(spark, data_dir), _track_rules(spark, data_dir)))
 
 
 def _tagged_posts(spark, data_dir):

@@ -1,56 +1,68 @@
-"""Fan posts out to the keyword-and-area subscriptions they satisfy."""
+"""Fan posts out to the keyword-and-area subscriptions they satisfy.
+
+Posts meet rules through equi-joins only, so any number of rules will do. A rule with keywords is found
+by the longest word of each keyword, as long words are rarely frequent ones. A rule without keywords is
+found by its area: on a grid whose squares are at least as large as its box, the box touches a few squares.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.functions.exprs import bind
 from cellpulse.functions.text import tokens
 from cellpulse.functions.time import sliding_window
+from cellpulse.sources.rules import rule_keywords
 from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
-# Subscriptions up to this many are evaluated row by row without a shuffle.
-MAX_INLINE_RULES = 10_000
+GRID_DEGREES = (360.0, 60.0, 10.0, 1.0, 0.1, 0.01)
+POST_FIELDS = ["post_id", "ts", "lat", "lng", "cell_lat", "cell_lng"]
+IN_BOX = "lat BETWEEN south AND north AND lng BETWEEN west AND east"
+
+
+def rule_boxes(rules: DataFrame) -> DataFrame:
+    """(rule_id, west, south, east, north) of every active rule; without a box, the whole world."""
+    bounds = [F.greatest(F.lit(-180.0), F.get("box", F.lit(0))), F.greatest(F.lit(-90.0), F.get("box", F.lit(1))),
+              F.least(F.lit(180.0), F.get("box", F.lit(2))), F.least(F.lit(90.0), F.get("box", F.lit(3)))]
+    return (rules.filter("active")
+            .select("rule_id", *[x.alias(name) for x, name in zip(bounds, ["west", "south", "east", "north"])])
+            .filter("west <= east AND south <= north").distinct())
+
+
+def _square(coord: str, origin: float, degrees: Column) -> Column:
+    return F.floor((F.col(coord) + F.lit(origin)) / degrees)
+
+
+def _by_keyword(located: DataFrame, boxes: DataFrame, keywords: DataFrame) -> DataFrame:
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
+    wanted = keywords.join(boxes, "rule_id").withColumn("word", longest)
+    posts = located.select(*POST_FIELDS, F.array_distinct(tokens("text")).alias("found"))
+    hits = posts.withColumn("word", F.explode("found")).join(wanted, "word")
+    every_word = F.size(F.array_except("words", "found")) == 0
+    return hits.filter(F.expr(IN_BOX) & every_word).select("rule_id", *POST_FIELDS).dropDuplicates(["rule_id", "post_id"])
 
 
-def rule_literal(rules: list[dict]):
-    """Rules as one literal array: rule_id, box bounds and keyword word lists."""
-    items = []
-    for r in rules:
-        box = r["box"]
-        has_box = box is not None
-        w, s, e, n = box if has_box else (-180.0, -90.0, 180.0, 90.0)
-        kws = F.array(*[F.array(*[F.lit(x) for x in words]) for words in r["keywords"]]) if r["keywords"] \
-            else F.array().cast("array<array<string>>")
-        items.append(F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), F.lit(float(w)).alias("w"),
-                              F.lit(float(s)).alias("s"), F.lit(float(e)).alias("e"), F.lit(float(n)).alias("n"),
-                              kws.alias("kws")))
-    return F.array(*items)
+def _by_area(located: DataFrame, boxes: DataFrame) -> DataFrame:
+    sizes = F.array(*map(F.lit, GRID_DEGREES))
+    extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
+    on_grid = boxes.withColumn("degrees", F.array_min(F.filter(sizes, lambda d: d >= extent)))
+    d = F.col("degrees")
+    squares = (on_grid.withColumn("x", F.explode(F.sequence(_square("west", 180.0, d), _square("east", 180.0, d))))
+               .withColumn("y", F.explode(F.sequence(_square("south", 90.0, d), _square("north", 90.0, d)))))
+    posts = located.select(*POST_FIELDS, F.explode(sizes).alias("degrees")).withColumns(
+        {"x": _square("lng", 180.0, d), "y": _square("lat", 90.0, d)})
+    return posts.join(squares, ["degrees", "x", "y"]).filter(IN_BOX).select("rule_id", *POST_FIELDS)
 
 
-def rule_matches(located: DataFrame, rules: list[dict]) -> DataFrame:
-    """One row per active rule and located post matching its keywords and box.
+def rule_matches(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per active rule and located post that matches its keywords and box: rule_id and the post.
 
-    ``rules`` lists each active rule as {rule_id, box, keywords (word lists)};
-    a rule without keywords matches any text.
+    ``located`` has posts with their cell, ``rules`` is the table of track rules. A rule without
+    usable keywords matches any text.
     """
-    if not rules:
-        return located.select(F.lit(None).cast("bigint").alias("rule_id"), "post_id", "ts").limit(0)
-    if len(rules) > MAX_INLINE_RULES:
-        raise ValueError("too many subscriptions for row-wise matching")
-    lat, lng = F.col("lat"), F.col("lng")
-
-    def matching(toks):
-        def ok(r):
-            box_ok = lat.between(r["s"], r["n"]) & lng.between(r["w"], r["e"])
-            kw_ok = (F.size(r["kws"]) == 0) | F.coalesce(
-                F.exists(r["kws"], lambda kw: F.forall(kw, lambda x: F.array_contains(toks, x))), F.lit(False))
-            return box_ok & kw_ok
-        return F.transform(F.filter(rule_literal(rules), ok), lambda r: r["rule_id"])
-
-    hits = bind(tokens("text"), matching)
-    return located.select(F.explode(hits).alias("rule_id"), *located.columns)
+    boxes, keywords = rule_boxes(rules), rule_keywords(rules)
+    return _by_keyword(located, boxes, keywords).unionByName(
+        _by_area(located, boxes.join(keywords, "rule_id", "left_anti")))
 
 
 def rule_window_counts(matches: DataFrame, length_s: int = 5, slide_s: int = 2) -> DataFrame:
