@@ -4,9 +4,10 @@ Exchange clustering assigns words to classes: each word moves to the class that
 likeliest, given the classes of its neighbours. The model multiplies the chance of a word's class after
 the previous class with the chance of the word within its class.
 
-Frequent words are clustered one by one. All others are clustered by groups of about equal frequency, so
-that every word of the corpus has a class while the clustering works on a table of bounded size. Texts
-are cut into blocks; each block receives the counts of its own words only, never the whole vocabulary.
+Every word has a class of its own. The most frequent words are clustered first, one after the other, with
+all others in groups of about equal frequency. From there, all words choose their classes by their own
+neighbours, in rounds over the whole training text. Texts are cut into blocks; each block receives the
+counts and classes of its own words only, never the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.common import stored, utf8
 
-FREQUENT = 2000  # words clustered on their own
+FREQUENT = 2000  # words that the first clustering takes one by one
 CLASSES = 64
+UNSEEN = CLASSES - 1  # the class of words that training has not seen
 EXCHANGE_ROUNDS = 8
 BLOCK_BYTES = 8_000_000
 SMOOTHING = 0.1
@@ -54,63 +57,168 @@ def _counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _encode(docs: DataFrame, counts: DataFrame, frequent: dict[str, tuple[int, int]], blocks: int) -> DataFrame:
-    """(doc_id, learns, n_tokens, n_known, mass, units) of every document.
-
-    ``mass`` sums log10(c + SMOOTHING) over the tokens; ``units`` has each token's word or group of words
-    as an unsigned 16-bit number.
-    """
-    texts = docs.select("doc_id", "text", "learns", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vocabularies(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(block, id, word, c, unit): for each block of texts, those of its words that training has seen."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[int, set[str]] = {}
+            held: dict[int, set[str]] = {}
             for text, block in zip(batch.column("text").to_pylist(), batch.column("block").to_pylist()):
-                words.setdefault(block, set()).update(tokens(text))
-            for block, found in words.items():
-                found = list(found.difference(frequent))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([block] * len(found), pa.int64())], names=["word", "block"])
+                held.setdefault(block, set()).update(tokens(text))
+            for block, some in held.items():
+                yield pa.RecordBatch.from_arrays([pa.array(list(some), pa.string()), pa.array([block] * len(some), pa.int64())], names=["word", "block"])
+
+    return texts.mapInArrow(found, "word string, block long").distinct().join(words, "word").select("block", "id", "word", "c", "unit")
+
 
-    needed = texts.mapInArrow(rare_words, "word string, block long").distinct()
-    known = needed.join(counts, "word").select("block", "word", "c")
+def _encode(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """(block, doc_id, learns, n_tokens, n_known, mass, places) of every document.
 
+    ``mass`` sums log10(c + SMOOTHING) over the tokens; ``places`` has each token's place among the ids of
+    its block's vocabulary, from 1, as an unsigned 32-bit number. 0 stands for words unseen in training.
+    """
     def encode(key: tuple[pa.Scalar, ...], texts: pa.Table, known: pa.Table) -> pa.Table:
-        unseen = (FREQUENT + 1, 0)
-        ids = dict(zip(known.column("word").to_pylist(), ((FREQUENT + 1 + c.bit_length(), c) for c in known.column("c").to_pylist())))
-        ids.update(frequent)
+        known = known.sort_by("id")
+        places = dict(zip(known.column("word").to_pylist(), range(1, known.num_rows + 1)))
+        counts = np.r_[0, known.column("c").to_numpy()]
+        masses = np.log10(counts + SMOOTHING)
         rows = []
         for text in texts.column("text").to_pylist():
-            pairs = np.array([ids.get(word, unseen) for word in tokens(text)], np.int64)
-            rows.append((len(pairs), int((pairs[:, 1] > 0).sum()), float(np.log10(pairs[:, 1] + SMOOTHING).sum()),
-                         pairs[:, 0].astype("<u2").tobytes()))
+            at = np.array([places.get(word, 0) for word in tokens(text)], "<u4")
+            rows.append((len(at), int((at > 0).sum()), float(masses[at].sum()), at.tobytes()))
         columns = list(zip(*rows)) or [[], [], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary())
-        return pa.Table.from_arrays([texts.column("doc_id"), texts.column("learns"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                    names=["doc_id", "learns", "n_tokens", "n_known", "mass", "units"])
+        return pa.Table.from_arrays([*map(texts.column, ("block", "doc_id", "learns")), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                                    names=["block", "doc_id", "learns", "n_tokens", "n_known", "mass", "places"])
+
+    return texts.groupBy("block").cogroup(vocabularies.select("block", "id", "word", "c").groupBy("block")).applyInArrow(
+        encode, "block long, doc_id long, learns boolean, n_tokens long, n_known long, mass double, places binary")
 
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        encode, "doc_id long, learns boolean, n_tokens long, n_known long, mass double, units binary")
 
+def _running(encoded: pa.Table) -> np.ndarray:
+    """The places of all tokens of some texts, one text after the other."""
+    return np.frombuffer(b"".join(encoded.column("places").to_pylist()), "<u4").astype(np.int64)
 
-def _bigrams(encoded: DataFrame, size: int) -> np.ndarray:
+
+def _bigrams(encoded: DataFrame, vocabularies: DataFrame, size: int) -> np.ndarray:
     """How often each unit follows each other one in the training documents; a text follows an end."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(size * size, np.int64)
-        end = 0
-        for batch in batches:
-            for units in batch.column(0).to_pylist():
-                u = np.frombuffer(units, "<u2").astype(np.int64)
-                np.add.at(held, np.r_[end, u[:-1]] * size + u, 1)
-        pairs = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(held[pairs])], names=["pair", "n"])
+    def count(key: tuple[pa.Scalar, ...], encoded: pa.Table, known: pa.Table) -> pa.Table:
+        u = np.r_[0, known.sort_by("id").column("unit").to_numpy()][_running(encoded)]
+        pairs, n = np.unique(np.r_[0, u[:-1]][:len(u)] * size + u, return_counts=True)
+        return pa.table({"pair": pa.array(pairs, pa.int64()), "n": pa.array(n, pa.int64())})
+
+    pairs = encoded.where("learns").select("block", "places").groupBy("block").cogroup(
+        vocabularies.select("block", "id", "unit").groupBy("block")).applyInArrow(count, "pair long, n long")
+    return _table_of(pairs, size)
+
 
-    table = encoded.where("learns").select("units").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = table.toArrow()
+def _table_of(pairs: DataFrame, size: int) -> np.ndarray:
+    """The sums of (pair, n) as a square table."""
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size * size)
     counts[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return counts.reshape(size, size)
 
 
+def _contexts(encoded: DataFrame, classes: DataFrame) -> DataFrame:
+    """(block, id, class, near): how often each class stands beside each word of a block in training.
+
+    ``near`` packs a count and a class into one number: n * 2 * CLASSES + class for the class before,
+    CLASSES more for the class after.
+    """
+    def count(key: tuple[pa.Scalar, ...], encoded: pa.Table, known: pa.Table) -> pa.Table:
+        known, at = known.sort_by("id"), _running(encoded)
+        c = np.r_[0, known.column("class").to_numpy()].astype(np.int64)[at]
+        before, after = at * 2 * CLASSES + np.r_[0, c[:-1]][:len(c)], at[:-1] * 2 * CLASSES + CLASSES + c[1:]
+        keys, n = np.unique(np.r_[before, after], return_counts=True)
+        starts = np.searchsorted(keys, np.arange(1, known.num_rows + 2) * 2 * CLASSES)
+        near = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(n * 2 * CLASSES + keys % (2 * CLASSES), pa.int64()))
+        return pa.table({"block": known.column("block"), "id": known.column("id"), "class": known.column("class"), "near": near})
+
+    return encoded.where("learns").select("block", "places").groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(
+        count, "block long, id long, class int, near array<long>")
+
+
+def _near(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, class beside, and count of everything in ``near``."""
+    near = rows.column("near")
+    packed = np.asarray(pa.compute.list_flatten(near))
+    row = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(near)))
+    return row, packed % (2 * CLASSES), packed // (2 * CLASSES)
+
+
+def _class_bigrams(contexts: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in training."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(CLASSES * CLASSES)
+        for batch in batches:
+            row, beside, n = _near(batch)
+            before = beside < CLASSES
+            own = batch.column("class").to_numpy().astype(np.int64)[row]
+            held += np.bincount((beside * CLASSES + own)[before], n[before], len(held))
+        pairs = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(held[pairs].astype(np.int64))], names=["pair", "n"])
+
+    return _table_of(contexts.select("class", "near").mapInArrow(count, "pair long, n long"), CLASSES)
+
+
+def _reassign(contexts: DataFrame, joint: np.ndarray) -> DataFrame:
+    """(block, id, class): each word in the class that makes all its neighbours in training likeliest."""
+    follows = np.log(joint + SMOOTHING)
+    worth = np.concatenate([follows, follows.T]) - np.log(joint.sum(axis=0) + SMOOTHING * CLASSES)
+
+    def choose(rows: pa.Table) -> pa.RecordBatch:
+        ids, old = rows.column("id").to_numpy(), rows.column("class").to_numpy()
+        first = np.r_[True, ids[1:] != ids[:-1]]
+        word = np.cumsum(first) - 1
+        row, beside, n = _near(rows)
+        counts = np.bincount(word[row] * 2 * CLASSES + beside, n, first.sum() * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        gain, at = counts @ worth, old[first]
+        gain[:, 0] = -np.inf
+        best = gain.argmax(axis=1)
+        each = np.arange(len(at))
+        stays = (at == 0) | (gain[each, best] <= gain[each, at] + 1e-9)
+        return pa.RecordBatch.from_arrays([rows.column("block").combine_chunks(), rows.column("id").combine_chunks(),
+                                           pa.array(np.where(stays, at, best)[word], pa.int32())], names=["block", "id", "class"])
+
+    def reassign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            ids = held.column("id").to_numpy()
+            whole = int(np.searchsorted(ids, ids[-1])) if len(ids) else 0  # the last word may go on in the next batch
+            if whole:
+                yield choose(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield choose(held)
+
+    return contexts.repartition("id").sortWithinPartitions("id").mapInArrow(reassign, "block long, id long, class int")
+
+
+def cluster(encoded: DataFrame, classes: DataFrame, rounds: int = EXCHANGE_ROUNDS) -> tuple[DataFrame, np.ndarray]:
+    """Improve the classes (block, id, class) of all words; also returns how often class follows class.
+
+    In each round all words choose anew at once. The rounds end early once the training text gets no
+    likelier, and the likeliest classes are returned.
+    """
+    best, kept = -np.inf, None
+    for left in range(rounds, -1, -1):
+        contexts = _contexts(encoded, classes).persist(StorageLevel.DISK_ONLY)
+        joint = _class_bigrams(contexts)
+        likelihood = _xlogx(joint).sum() - 2 * _xlogx(joint.sum(axis=0)).sum()
+        if kept is None or likelihood > best:
+            best, kept = likelihood, (classes, joint)
+            if left:
+                classes = stored(_reassign(contexts, joint), "word-classes")
+        else:
+            left = 0
+        contexts.unpersist()
+        if not left:
+            break
+    return kept
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-12))
 
@@ -175,40 +283,41 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     words that training has not seen. Without training rows all words are unseen.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    counts = stored(_counts(docs.where("learns")), "word-counts")
+    counts = stored(_counts(docs.where("learns")).withColumn("id", F.monotonically_increasing_id()), "word-counts")
     top = counts.where(F.col("word") != END).orderBy(F.desc("c"), "word").limit(FREQUENT).collect()
-    size = FREQUENT + 2 + 64
+    size = FREQUENT + 1 + 64
     n_train, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    n_bytes, n_docs = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.coalesce(F.sum(F.col("learns").cast("int")), F.lit(0))).first()
-    frequent = {row.word: (i + 1, row.c) for i, row in enumerate(top)} | {END: (0, n_docs)}
-    encoded = stored(_encode(docs, counts, frequent, max(1, n_bytes // BLOCK_BYTES)), "encoded-texts")
-
-    bigrams = _bigrams(encoded, size)
-    at = exchange(bigrams)
-    member = np.zeros((size, CLASSES))
-    member[np.arange(size), at] = 1
-    joint = member.T @ bigrams @ member
+    n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    units = counts.sparkSession.createDataFrame([(END, 0), *((row.word, i + 1) for i, row in enumerate(top))], "word string, own int")
+    words = counts.join(F.broadcast(units), "word", "left").withColumn("unit", F.coalesce("own", FREQUENT + F.length(F.bin("c"))).cast("long"))
+    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(max(1, n_bytes // BLOCK_BYTES))))
+    vocabularies = stored(_vocabularies(texts, words), "vocabularies")
+    encoded = stored(_encode(texts, vocabularies), "encoded-texts")
+
+    start = exchange(_bigrams(encoded, vocabularies, size))
+    starts = counts.sparkSession.createDataFrame(list(enumerate(start.tolist())), "unit long, class int")
+    classes, joint = cluster(encoded, vocabularies.join(F.broadcast(starts), "unit").select("block", "id", "class"))
     unigrams = joint.sum(axis=0)
     follow = (unigrams + SMOOTHING) / (unigrams + SMOOTHING).sum()
     step = np.log10((joint + 10 * follow) / (joint.sum(axis=1, keepdims=True) + 10))
-    # Words of each class: the frequent ones one by one, the others as many as their group has.
-    bands = {row.band: row.n for row in counts.join(F.broadcast(counts.sparkSession.createDataFrame(
-        [(w,) for w in frequent], "word string")), "word", "left_anti").groupBy(
-        F.length(F.bin("c")).alias("band")).agg(F.count("*").alias("n")).collect()}
-    words = np.array([float(u <= len(top)) for u in range(FREQUENT + 1)] + [1.0] + [float(bands.get(b, 0)) for b in range(1, size - FREQUENT - 1)])
-    within = np.log10(unigrams + SMOOTHING * (words @ member + 1))
+    members = np.zeros(CLASSES)
+    members[UNSEEN] = 1
+    for row in classes.select("id", "class").distinct().groupBy("class").count().collect():
+        members[row["class"]] += row["count"]
+    within = np.log10(unigrams + SMOOTHING * (members + 1))
     base = float(np.log10(n_train + SMOOTHING * (n_words + 1)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = []
-            for units in batch.column("units").to_pylist():
-                c = at[np.frombuffer(units, "<u2")]
-                sums.append(float(step[np.r_[0, c[:-1]], c].sum() - within[c].sum()))
-            n, mass = batch.column("n_tokens").to_numpy(), batch.column("mass").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_tokens"), batch.column("n_known"), pa.array(np.full(len(n), n_train, np.int64)),
-                 pa.array(mass - n * base), pa.array(mass + np.array(sums, float))],
-                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return encoded.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def score(key: tuple[pa.Scalar, ...], encoded: pa.Table, known: pa.Table) -> pa.Table:
+        at = np.r_[UNSEEN, known.sort_by("id").column("class").to_numpy()].astype(np.int64)
+        sums = []
+        for places in encoded.column("places").to_pylist():
+            c = at[np.frombuffer(places, "<u4")]
+            sums.append(float(step[np.r_[0, c[:-1]], c].sum() - within[c].sum()))
+        n, mass = encoded.column("n_tokens").to_numpy(), encoded.column("mass").to_numpy()
+        return pa.Table.from_arrays(
+            [encoded.column("doc_id"), encoded.column("n_tokens"), encoded.column("n_known"), pa.array(np.full(len(n), n_train, np.int64)),
+             pa.array(mass - n * base), pa.array(mass + np.array(sums, float))],
+            names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return encoded.groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
