@@ -148,10 +148,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id.
+    """Keep one row of each group of near copies: the one with the smallest doc_id.
 
-    Columns stay as they are. Rows that repeat a doc_id count as one document.
+    Columns stay as they are. Each row is a document of its own, whatever its doc_id: rows with different
+    texts stay even if their doc_id is null or repeats. Within a group, a null doc_id comes last.
     """
-    keep = near_duplicates(docs, shingle_words).where("doc_id <=> component_id").select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keep, docs["doc_id"].cast("long").eqNullSafe(keep["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words)
+    ids = rows.select("_row", F.col("doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"]
+    keep = groups.join(ids, groups["doc_id"] == ids["_row"]).groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(keep, "_row", "left_semi").drop("_row")
