@@ -5,7 +5,8 @@ flat arrays of neighbours by layer, and answers all queries; the shards' answers
 vectors are one node, which remembers as many of their ids as a query can ask for.
 
 A graph needs a distance, which the inner product is not. With one more component that gives all
-vectors of a shard the same length, and is zero in queries, both agree.
+vectors of a shard the same length, and is zero in queries, both agree. That component is held as what it
+lacks to the largest length, so that one long vector does not drown the differences between the others.
 """
 
 from __future__ import annotations
@@ -29,10 +30,19 @@ LAYER_SHARE = 16  # one node in so many also belongs to the next layer
 
 
 class Graph:
-    """A small-world graph over the rows of ``x``, which all have the same length."""
+    """A small-world graph over the rows of ``x``, as if one more component gave them all the same length.
+
+    With M for that length and M - s for a row's component, the closeness of rows i and j is their inner
+    product less M * M: x_i @ x_j - M * s_i - M * s_j + s_i * s_j. It is the product of ``asks[i]`` and ``x[j]``.
+    """
 
     def __init__(self, x: np.ndarray, seed: int = 1):
-        self.x = x
+        squares = (x * x).sum(axis=1)
+        most = squares.max(initial=0)
+        lacks = squares / (np.sqrt(most) + np.sqrt(most - squares))
+        scaled, ones = np.sqrt(most) * lacks, np.ones(len(x))
+        self.x = np.c_[x, scaled, ones, lacks].astype(np.float32)
+        self.asks = np.c_[x, -ones, -scaled, lacks].astype(np.float32)
         random = np.random.default_rng(seed)
         level = np.floor(-np.log(1 - random.random(len(x))) / np.log(LAYER_SHARE)).astype(int)
         self.order = np.argsort(-level, kind="stable")  # the highest nodes go in first
@@ -48,7 +58,7 @@ class Graph:
         self._connect(nodes[:done], np.broadcast_to(nodes[:done], (done, done)), links, width)
         while done < len(nodes):
             some = nodes[done:done + min(INSERTS_AT_ONCE, done)]
-            found, _ = self.search(self.x[some], BUILD_WIDTH, int(nodes[0]))
+            found, _ = self.search(self.asks[some], BUILD_WIDTH, int(nodes[0]))
             near = np.concatenate([found, np.broadcast_to(some, (len(some), len(some)))], axis=1)
             self._connect(some, near, links, width)
             done += len(some)
@@ -71,10 +81,10 @@ class Graph:
 
     def _choose(self, nodes: np.ndarray, near: np.ndarray, width: int) -> np.ndarray:
         """Up to ``width`` candidates of each node: near ones first, but not those closer to one already chosen."""
-        closeness = np.einsum("nd,nkd->nk", self.x[nodes], self.x[near])
+        closeness = np.einsum("nd,nkd->nk", self.asks[nodes], self.x[near])
         near = np.where((near == nodes[:, None]) | (near < 0), -1, near)
         near, closeness = _ranked(near, np.where(near < 0, -np.inf, closeness), 3 * width)
-        among = np.einsum("nkd,njd->nkj", self.x[near], self.x[near])
+        among = np.einsum("nkd,njd->nkj", self.asks[near], self.x[near])
         taken = np.zeros(near.shape, bool)
         for k in range(near.shape[1]):
             rival = ((among[:, k] > closeness[:, k, None]) & taken).any(axis=1)
@@ -175,13 +185,12 @@ def _answer(nodes: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     if not nodes.num_rows or not asked.num_rows:
         return _hits([], [], [])
     x, queries = _matrix(nodes), _matrix(asked)
-    squares = (x * x).sum(axis=1)
-    graph = Graph(np.c_[x, np.sqrt(squares.max() - squares)].astype(np.float32))
+    graph = Graph(x)
     ids, query_ids = nodes.column("ids").to_pylist(), asked.column("vec_id").to_pylist()
     hits: list[tuple[int, int, float]] = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries[start:start + QUERIES_AT_ONCE]
-        found, _ = graph.search(np.c_[some, np.zeros(len(some))].astype(np.float32), max(SEARCH_WIDTH, 2 * k))
+        found, _ = graph.search(np.c_[some, np.zeros((len(some), 3))].astype(np.float32), max(SEARCH_WIDTH, 2 * k))
         found = found[:, :2 * k]
         exact = np.where(found < 0, -np.inf, np.einsum("nd,nkd->nk", some, x[found]))
         found, exact = _ranked(found, exact, k + 1)

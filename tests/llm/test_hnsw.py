@@ -26,6 +26,18 @@ def test_recall_ties_copies_and_unusable_vectors(spark):
     assert set(found) == set(range(0, 1500, 20))
 
 
+def test_one_long_vector_does_not_hide_the_others(spark):
+    x = np.random.default_rng(1).normal(size=(3000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[0] *= 100_000
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in hnsw.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 1"), k=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len(found[q] & set([i for i in np.argsort(-(x @ x[q])) if i != q][:20])) for q in range(1, 3000, 20))
+    assert hits >= 0.95 * 150 * 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert hnsw.nearest_neighbours(none, none).count() == 0
