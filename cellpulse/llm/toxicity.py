@@ -60,12 +60,17 @@ def worst_two(words: list[str], values: dict[str, float]) -> tuple[float, float]
     return tuple(sorted([*map(values.__getitem__, words), NO_WORD, NO_WORD])[-2:])
 
 
+def _parts(word: str) -> list[str]:
+    """A word of up to WORD_PART characters as it is, a longer one in overlapping parts."""
+    return [word[start:start + WORD_PART] for start in range(0, max(1, len(word) - WORD_PART // 2), WORD_PART // 2)]
+
+
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of every part of every word, and the word that each part belongs to."""
     parts, owners = [], []
     for i, word in enumerate(words):
-        for start in range(0, max(1, len(word) - WORD_PART // 2), WORD_PART // 2):
-            parts.append(word[start:start + WORD_PART])
+        for part in _parts(word):
+            parts.append(part)
             owners.append(i)
     points = np.array(parts, dtype=f"U{WORD_PART}").view(np.uint32).reshape(len(parts), WORD_PART).astype(np.int64)
     latin = (points >= 97) & (points <= 122)
@@ -112,9 +117,8 @@ def _columns(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(words: list[str], places: np.ndarray) -> np.ndarray:
-    """Each word's first part as a normalised row over the subsequences that have a place."""
-    codes, owners = _codes(words)
-    codes = codes[np.r_[True, owners[1:] != owners[:-1]]]
+    """Each word, of one part, as a normalised row over the subsequences that have a place."""
+    codes, _ = _codes(words)
     width = places.max() + 1
     rows = np.zeros(len(words) * width)
     for found, weight in _subsequences(codes):
@@ -161,7 +165,11 @@ def _calibrate(values: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def _word_weights(toxic: list[list[str]], clean: list[list[str]]) -> np.ndarray:
-    """The machine's weight for each subsequence."""
+    """The machine's weight for each subsequence.
+
+    Long words are learned from by their parts, so that the most toxic part of a document is its example.
+    """
+    toxic, clean = ([[part for word in words for part in _parts(word)] for words in docs] for docs in (toxic, clean))
     seen = Counter(word for words in clean for word in set(words))
     suspects = Counter(word for words in toxic for word in set(words) if word not in seen)
     names = sorted(suspects, key=lambda w: (-suspects[w], w))
