@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import class_lm, hnsw, line_dedup, mixing, packing, quality_rules, simhash, token_records, toxicity, url_filter
+from cellpulse.llm import class_lm, hnsw, line_dedup, mixing, ngram_join, packing, quality_rules, simhash, token_records, toxicity, url_filter
 from cellpulse.llm.common import is_remainder, stored
 from cellpulse.session import work_dir
 
@@ -84,3 +84,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the first document of its group of near copies."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the first document of its group of similar ones."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
