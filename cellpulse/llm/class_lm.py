@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,8 +142,8 @@ def _contexts(encoded: DataFrame, classes: DataFrame) -> DataFrame:
 def _near(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, class beside, and count of everything in ``near``."""
     near = rows.column("near")
-    packed = np.asarray(pa.compute.list_flatten(near))
-    row = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(near)))
+    packed = np.asarray(pc.list_flatten(near))
+    row = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(near)))
     return row, packed % (2 * CLASSES), packed // (2 * CLASSES)
 
 

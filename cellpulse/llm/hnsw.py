@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,9 +163,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("x"), F.lit(shards)).cast("int"))
 
     def answer(key: tuple[pa.Scalar, ...], nodes: pa.Table, asked: pa.Table) -> Iterator[pa.Table] | pa.Table:
-        found = [_answer(nodes.filter(pa.compute.equal(pa.compute.list_value_length(nodes.column("x")), size)),
-                         asked.filter(pa.compute.equal(pa.compute.list_value_length(asked.column("x")), size)), k)
-                 for size in pa.compute.unique(pa.compute.list_value_length(asked.column("x"))).to_pylist()]
+        found = [_answer(nodes.filter(pc.equal(pc.list_value_length(nodes.column("x")), size)),
+                         asked.filter(pc.equal(pc.list_value_length(asked.column("x")), size)), k)
+                 for size in pc.unique(pc.list_value_length(asked.column("x"))).to_pylist()]
         return pa.concat_tables([_hits([], [], []), *found])
 
     hits = nodes.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "query_id long, vec_id long, score double")
@@ -177,7 +178,7 @@ def _hits(query_ids: list, vec_ids: list, scores: list) -> pa.Table:
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return pa.compute.list_flatten(table.column("x")).to_numpy().reshape(table.num_rows, -1)
+    return pc.list_flatten(table.column("x")).to_numpy().reshape(table.num_rows, -1)
 
 
 def _answer(nodes: pa.Table, asked: pa.Table, k: int) -> pa.Table:
