@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.session import work_dir
-
 # Words are runs of anything but the space and the control characters tab to carriage return.
 # ``bytes.split()`` and ``bytes.lower()`` follow the same ASCII rules.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder that the whole cluster shares, and read it back.
-
-    This cuts the lineage in a way that survives the loss of an executor.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def utf8(text: str | None) -> bytes:
     """The UTF-8 bytes of a text; a null counts as empty."""
     return (text or "").encode("utf-8", "surrogatepass")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.llm.common import WORD_PATTERN, stored
+from cellpulse.llm.common import WORD_PATTERN
+from cellpulse.session import stored
 
 DOCS_PER_SLICE = 5_000
 SEED = 7

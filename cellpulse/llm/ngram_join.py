@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.common import stored, utf8
-from cellpulse.llm.components import connected_components
+from cellpulse.llm.common import utf8
+from cellpulse.operators.components import connected_components
+from cellpulse.session import stored
 
 SHINGLE_WORDS = 4
 SIMILARITY = 85  # per cent

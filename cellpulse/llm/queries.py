@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.llm import class_lm, hnsw, line_dedup, mixing, ngram_join, packing, quality_rules, simhash, token_records, toxicity, url_filter
-from cellpulse.llm.common import is_remainder, stored
-from cellpulse.session import work_dir
+from cellpulse.llm.common import is_remainder
+from cellpulse.session import stored, work_dir
 
 END_ID = 2
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
