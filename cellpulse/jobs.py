@@ -419,6 +419,26 @@ def hotspot_components(spark, data_dir):
     return hotspots.hotspot_components(cells(spark, data_dir, PLACES))
 
 
+def crowd_cells(spark, data_dir, columns: list[str]) -> DataFrame:
+    """Located posts of the stored stream and of the crowd app, with their cell."""
+    parts = [st.read_posts(spark, _table(data_dir, name), extra=["user_id"], columns=columns, where=is_located())
+             for name in ("statuses", "crowd_posts")]
+    return filters.with_cell(parts[0].unionByName(parts[1]))
+
+
+def crowd_events(spark, data_dir):
+    """One row per crowd: where and when it began and ended, its size, and what it was about."""
+    from cellpulse.operators import events
+    m = models(spark, data_dir)
+    return events.crowd_events(crowd_cells(spark, data_dir, ["post_id", "ts", "lat", "lng", "text", "user_id"]), m.topic, m.sentiment)
+
+
+def hotspot_tracks(spark, data_dir):
+    """Hotspots followed from slide to slide, to see crowds move between neighbouring cells."""
+    from cellpulse.operators import hotspots
+    return hotspots.hotspot_tracks(crowd_cells(spark, data_dir, PLACES))
+
+
 # Labelled posts, evaluation and training
 
 def enrich_posts(spark, data_dir):
