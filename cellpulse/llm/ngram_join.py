@@ -35,27 +35,38 @@ WORDS_REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+class WordHashes(dict):
+    """The hash of each word, found when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
 class Shingler:
     """Turns texts into sorted arrays of their distinct shingles, each a 64-bit hash."""
 
     def __init__(self, words: int):
-        self.words, self.known = words, {}
+        self.words, self.known = words, WordHashes()
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = utf8(text).lower().split()
         if not words:
             return np.zeros(0, np.uint64)
         if len(self.known) > WORDS_REMEMBERED:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(word)
+            self.known = WordHashes()
         hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         length = min(self.words, len(words))
         total = np.full(len(words) - length + 1, length, np.uint64)
         for i in range(length):
             total = (total ^ hashes[i:len(words) - length + 1 + i]) * MIX
             total ^= total >> np.uint64(29)
-        return np.unique(total)
+        total.sort()
+        return total[np.r_[True, total[1:] != total[:-1]]]
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
 def _bucket_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
@@ -64,7 +75,7 @@ def _bucket_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
         shingles, counts = Shingler(shingle_words), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts += np.bincount((shingles(text) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
+                np.add.at(counts, _bucket(shingles(text)), 1)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["bucket", "n"])
 
@@ -86,7 +97,7 @@ def _sets(docs: DataFrame, counts: np.ndarray, shingle_words: int, similarity: i
                 found = shingles(text)
                 sizes.append(len(found))
                 keys.append(xxhash.xxh128_digest(found.tobytes()))
-                order = np.argsort(counts[(found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)], kind="stable")
+                order = np.argsort(counts[_bucket(found)], kind="stable")
                 rare.append(found[order[:len(found) + similarity * len(found) // -100 + 1]].view(np.int64) if len(found) else [])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
