@@ -14,7 +14,7 @@ from cellpulse.functions.geo import has_location, in_box, is_located
 from cellpulse.functions.time import utc_instant
 from cellpulse.operators import buffers, classify, filters, textfeatures, windows
 from cellpulse.plans import feed
-from cellpulse.session import checkpoint_root, work_dir
+from cellpulse.session import checkpoint_root, stored, work_dir
 from cellpulse.sinks import folder, messages
 from cellpulse.sinks.console import print_report
 from cellpulse.sources import models as model_src
@@ -221,28 +221,29 @@ def classify_cells(spark, data_dir):
 
 # The feed
 
-def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, retries: int = 0,
-              models_dir: str | None = None):
+def _feed_job(spark, data_dir, name: str, keywords, box, delivery: str, models_dir, output, batch_id, client_factory):
     m = models(spark, data_dir, models_dir)
-    root = work_dir(spark, name)
-    for _ in range(retries + 1):
-        feed.write_feed(posts(spark, data_dir), m, root, batch_id=0, keywords=keywords, box=box,
-                        delivery=delivery)
-    return folder.read_feed(spark, root)
+    output = output or work_dir(spark, name)
+    feed.write_feed(posts(spark, data_dir), m, output, batch_id, keywords, box, delivery, client_factory=client_factory)
+    return folder.read_feed(spark, output)
 
 
-def cell_feed(spark, data_dir, keywords=None, box=None, models_dir=None):
+def cell_feed(spark, data_dir, keywords=None, box=None, models_dir=None, output=None, batch_id: int = 0, client_factory=None):
     """The whole job with each post delivered once; messages land in a channel-partitioned folder.
 
     ``keywords`` (word lists, see ``active_keywords``) and ``box`` ([west, south, east, north])
-    filter the posts; ``models_dir`` holds the five model tables (default: the data folder).
+    filter the posts; ``models_dir`` holds the five model tables (default: the data folder). ``output`` is a folder
+    to go on with, where the posts become batch ``batch_id``: a run that stopped is repeated under its number, and a
+    batch that is there already is not written or sent again. ``client_factory`` also sends the messages,
+    see ``sinks.folder.write_feed_batch``.
     """
-    return _feed_job(spark, data_dir, "cell_feed", keywords, box, "once", models_dir=models_dir)
+    return _feed_job(spark, data_dir, "cell_feed", keywords, box, "once", models_dir, output, batch_id, client_factory)
 
 
-def cell_feed_windowed(spark, data_dir, keywords=None, box=None, models_dir=None):
-    """The whole job under repeated delivery of every windowed copy of a post."""
-    return _feed_job(spark, data_dir, "cell_feed_windowed", keywords, box, "windowed", models_dir=models_dir)
+def cell_feed_windowed(spark, data_dir, keywords=None, box=None, models_dir=None, output=None, batch_id: int = 0,
+                       client_factory=None):
+    """The whole job under repeated delivery of every windowed copy of a post; parameters as in ``cell_feed``."""
+    return _feed_job(spark, data_dir, "cell_feed_windowed", keywords, box, "windowed", models_dir, output, batch_id, client_factory)
 
 
 def summary_messages(spark, data_dir):
@@ -257,7 +258,9 @@ def point_messages(spark, data_dir):
 
 def publish_messages(spark, data_dir):
     """Write the feed as one batch, retry the same batch, and read the sink back."""
-    return _feed_job(spark, data_dir, "publish_messages", None, None, "once", retries=1)
+    output = work_dir(spark, "publish_messages")
+    cell_feed(spark, data_dir, output=output)
+    return cell_feed(spark, data_dir, output=output)
 
 
 def feed_volume_hourly(spark, data_dir):
@@ -266,11 +269,14 @@ def feed_volume_hourly(spark, data_dir):
 
 # State table
 
-def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT):
-    """Summaries up to ``at`` merged into the live-cell table one UTC day at a time."""
+def upsert_cell_state(spark, data_dir, at: str = DEFAULT_AT, table: str | None = None):
+    """Summaries up to ``at`` merged into the live-cell table one UTC day at a time.
+
+    ``table`` names a stored table to go on with; without it, a new one is made. Days that it has are skipped.
+    """
     from cellpulse.sinks import state
     summ = buffers.cell_summaries(cells(spark, data_dir)).filter(F.col("ts") <= utc_instant(at))
-    return state.merge_days(spark, summ.checkpoint(), work_dir(spark, "upsert_cell_state"))
+    return state.merge_days(stored(summ, "cell-summaries"), table or work_dir(spark, "upsert_cell_state"))
 
 
 def approx_buffer_size_quantiles(spark, data_dir):
@@ -285,14 +291,15 @@ def _feed(spark, data_dir):
     return feed_src.read_status_feed(spark, _table(data_dir, "status_feed"))
 
 
-def ingest_status_feed(spark, data_dir):
-    """Parse and validate the raw records; posts and the quarantine are written as tables."""
-    from cellpulse.sources import feed as feed_src
-    out = work_dir(spark, "ingest_status_feed")
-    raw = _feed(spark, data_dir)
-    feed_src.quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    feed_src.ingest_posts(raw).write.mode("overwrite").parquet(f"{out}/posts")
-    return spark.read.parquet(f"{out}/posts")
+def ingest_status_feed(spark, data_dir, table: str | None = None):
+    """Add the raw records' posts to a stored table, with its quarantine and offsets, and return the table's posts.
+
+    ``table`` names the folder of a table to go on with; without it, a new one is made.
+    """
+    from cellpulse.sources import ingest
+    table = table or work_dir(spark, "ingest_status_feed")
+    ingest.ingest_new(_feed(spark, data_dir), table)
+    return ingest.stored_posts(spark, table)
 
 
 def feed_quarantine(spark, data_dir):
@@ -316,6 +323,34 @@ def apply_delete_notices(spark, data_dir):
     return current
 
 
+def post_table_versions(spark, data_dir, table: str | None = None):
+    """Keep the ingested posts in a table with a version per arrival day, and tell what each version changed.
+
+    ``table`` names a stored table to go on with; days that it has are skipped.
+    """
+    from cellpulse.plans import versions
+    table = table or work_dir(spark, "post_table_versions")
+    versions.commit_days(_feed(spark, data_dir), table)
+    return versions.post_changes(spark, table)
+
+
+def retract_deleted_posts(spark, data_dir, table: str | None = None):
+    """Correct the stored summaries of the ingested posts after delete notices, and return the corrections.
+
+    ``table`` names the stored summaries to correct; without it, they are made first.
+    """
+    from cellpulse.plans import corrections
+    from cellpulse.sources import feed as feed_src
+    m = models(spark, data_dir)
+    table = table or work_dir(spark, "retract_deleted_posts")
+    raw = _feed(spark, data_dir)
+    located = stored(filters.located_cells(feed_src.ingest_posts(raw)), "ingested-cells")
+    corrections.store_summaries(feed.classified_summaries(located, m), table)
+    found = stored(corrections.summary_corrections(located, feed_src.delete_ids(raw), m), "corrections")
+    corrections.merge_corrections(found, table, 1)
+    return found
+
+
 def feed_offset_audit(spark, data_dir):
     from cellpulse.sources import feed as feed_src
     return feed_src.offset_audit(_feed(spark, data_dir))

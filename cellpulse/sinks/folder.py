@@ -27,35 +27,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _hadoop_fs(spark, path)
-    out = fs.create(p, False)
+def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in place as a whole: a run that stops while writing leaves no marker."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _hadoop_fs(spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, _hadoop_fs(spark, path)[1]):
+        raise RuntimeError(f"{path} was written by another run")
 
 
-def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def committed_batches(spark: SparkSession, root: str) -> DataFrame:
     """(batch_id, attempt) of every committed batch under root."""
-    fs, p = _hadoop_fs(spark, f"{root}/_commits")
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        stream = fs.open(status.getPath())
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            out.append((int(name), reader.readLine()))
-        finally:
-            stream.close()
-    return out
+    if not _exists(spark, f"{root}/_commits"):
+        return spark.createDataFrame([], "batch_id int, attempt string")
+    number = F.regexp_extract(F.input_file_name(), r"(\d+)$", 1).cast("int")
+    return spark.read.text(f"{root}/_commits").select(number.alias("batch_id"), F.col("value").alias("attempt"))
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest id of the committed batches under root, if there is one."""
+    return committed_batches(spark, root).agg(F.max("batch_id")).first()[0]
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
-                 after_write: Callable[[], None] | None = None) -> bool:
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
     """Append one batch under a fresh attempt id and commit it; False if already committed."""
     spark = df.sparkSession
     marker = f"{root}/_commits/{batch_id}"
@@ -64,9 +62,7 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
     attempt = uuid.uuid4().hex
     (df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
      .write.mode("append").partitionBy(*(partition_by or []), "batch_id", "attempt").parquet(root))
-    if after_write is not None:
-        after_write()
-    _write_text(spark, marker, attempt)
+    _write_marker(spark, marker, attempt)
     return True
 
 
@@ -76,25 +72,27 @@ FEED_SCHEMA = ("kind string, ts timestamp, post_id long, cell_lat long, cell_lng
 
 def read_committed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Rows of the committed attempts under root. With a ``schema``, a folder without rows can be read, too."""
-    committed = _committed(spark, root)
+    if schema and not _exists(spark, root):
+        return spark.createDataFrame([], schema).drop("attempt")
     df = (spark.read.schema(schema) if schema else spark.read).parquet(root)
-    if not committed:
-        return df.limit(0).drop("attempt")
-    keys = spark.createDataFrame(committed, "batch_id int, attempt string")
-    return df.join(F.broadcast(keys), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return df.join(committed_batches(spark, root), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def write_feed_batch(messages: DataFrame, root: str, batch_id: int,
                      client_factory: Callable[[], object] | None = None) -> bool:
     """Write one batch of messages to ``root/channel=<name>/...``; False if already committed.
 
-    An optional ``client_factory`` builds one message client per partition
-    (an object with ``publish(channel, payload)`` and ``close()``), used after
-    the folder write and before the commit; it may repeat messages when a
-    task is retried.
+    An optional ``client_factory`` builds one message client per partition (an object with
+    ``publish(channel, payload)`` and ``close()``). Messages are sent from the committed batch, and a second marker
+    tells that all were. So a run that stopped before sending is made good by its retry, and a batch that was sent is
+    not sent again. Only a run that stopped while sending repeats messages.
     """
-    after = (lambda: publish_partitions(messages, client_factory)) if client_factory is not None else None
-    return append_batch(messages, root, batch_id, ["channel"], after)
+    written = append_batch(messages, root, batch_id, ["channel"])
+    spark, sent = messages.sparkSession, f"{root}/_sent/{batch_id}"
+    if client_factory is not None and not _exists(spark, sent):
+        publish_partitions(read_committed(spark, root, FEED_SCHEMA).where(F.col("batch_id") == batch_id), client_factory)
+        _write_marker(spark, sent, "")
+    return written
 
 
 def publish_partitions(messages: DataFrame, client_factory: Callable[[], object]) -> None:

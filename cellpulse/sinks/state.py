@@ -1,21 +1,21 @@
 """A table of each live cell's latest summary, merged batch by batch.
 
-The table is a sequence of snapshot folders ``v=<n>`` under one root; a
-merge reads the latest snapshot, applies one batch and writes the next one,
-so each batch's result is written before the next batch starts. Merging is
-by cell: an update inserts or replaces the cell, a tombstone deletes it. A
-batch's rows apply in (ts, tombstone before update, post_id) order, so
-applying the same batch again leaves the table unchanged.
+The table is a change log by cell. An update inserts or replaces its cell, a tombstone deletes it. A batch's rows
+apply in (ts, tombstone before update, post_id) order, so only the last one of each cell is logged. A batch that is
+stored already is skipped, so a later run goes on where an earlier one stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.time import utc_day
+from cellpulse.sinks import changelog
 
-STATE_COLUMNS = ["cell_lat", "cell_lng", "ts", "post_id", "n", "avg_lat", "avg_lng", "text"]
+CELL = ["cell_lat", "cell_lng"]
+STATE_SCHEMA = ("cell_lat long, cell_lng long, ts timestamp, post_id long, n long, avg_lat double, avg_lng double, "
+                "text string")
 
 
 def last_row_per_cell(batch: DataFrame) -> DataFrame:
@@ -26,33 +26,21 @@ def last_row_per_cell(batch: DataFrame) -> DataFrame:
     return last.select("cell_lat", "cell_lng", "o.kind", "o.ts", "o.post_id", "o.n", "o.avg_lat", "o.avg_lng", "o.text")
 
 
-def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The state after applying one batch of summaries."""
-    last = last_row_per_cell(batch)
-    upserts = last.filter(F.col("kind") == "update").select(*STATE_COLUMNS)
-    if state is None:
-        return upserts
-    kept = state.join(last.select("cell_lat", "cell_lng"), ["cell_lat", "cell_lng"], "left_anti")
-    return kept.unionByName(upserts)
+def merge_batch(batch: DataFrame, root: str, batch_id: int) -> bool:
+    """Apply one batch of summaries to the table; False if it is stored already."""
+    change = F.when(F.col("kind") == "update", "upsert").otherwise(changelog.DELETE)
+    return changelog.append_changes(last_row_per_cell(batch).withColumn("change", change).drop("kind"), root, batch_id)
 
 
-def merge_days(spark: SparkSession, summaries: DataFrame, root: str) -> DataFrame:
-    """Merge summaries into the state table one UTC day at a time, in day order.
+def merge_days(summaries: DataFrame, root: str) -> DataFrame:
+    """Merge summaries into the table one UTC day at a time, in day order, and return the table.
 
-    ``summaries`` should be materialised (checkpointed) by the caller, since
-    every batch filters it. Returns the table after the last batch.
+    ``summaries`` should be stored by the caller, since every batch filters them.
     """
-    days = [r.day for r in summaries.select(utc_day("ts").alias("day")).distinct().orderBy("day").collect()]
-    state = None
-    for i, day in enumerate(days):
-        batch = summaries.filter(utc_day("ts") == F.lit(day))
-        new = merge_batch(state, batch)
-        path = f"{root}/v={i}"
-        new.write.mode("errorifexists").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return summaries.select(*STATE_COLUMNS).limit(0)
-    return state
+    day = F.unix_date(utc_day("ts"))
+    for (number,) in summaries.select(day.alias("day")).distinct().orderBy("day").collect():
+        merge_batch(summaries.where(day == number), root, number)
+    return changelog.read_table(summaries.sparkSession, root, STATE_SCHEMA, CELL)
 
 
 # Oracle SQL (DuckDB): with rows applied in (ts, tombstone first, post_id)

@@ -160,10 +160,10 @@ def test_publish_through_a_client_per_partition(spark, posts, models):
     assert folder.write_feed_batch(msgs, root, 7, client_factory=lambda: FolderClient(sent))
     assert not folder.write_feed_batch(msgs, root, 7, client_factory=lambda: FolderClient(sent))
     files = glob.glob(os.path.join(sent, "*.tsv"))
-    assert len(files) == 3
     got = sorted(m for f in files for m in open(f).read().split("\x1e") if m)
     want = sorted(r.channel + "\x1f" + r.payload for r in msgs.collect())
     assert got == want
+    assert len(files) < len(want)  # one client per partition, not per message
     assert folder.read_feed(spark, root).count() == len(want)
 
 
