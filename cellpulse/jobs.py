@@ -393,6 +393,18 @@ def rule_window_counts(spark, data_dir):
     return rules.rule_window_counts(rules.rule_matches(cells(spark, data_dir), _track_rules(spark, data_dir)))
 
 
+def rule_cell_feed(spark, data_dir, output: str | None = None, batch_id: int = 0):
+    """The classified cell summaries of every active subscription, in a folder with a part for each rule.
+
+    ``output`` and ``batch_id`` work as in ``cell_feed``. Read one rule's part with a filter on rule_id.
+    """
+    m = models(spark, data_dir)
+    output = output or work_dir(spark, "rule_cell_feed")
+    summaries = feed.rule_summaries(cells(spark, data_dir), _track_rules(spark, data_dir), m)
+    folder.append_batch(summaries.repartitionByRange("rule_id", "ts"), output, batch_id, ["rule_id"])
+    return folder.read_committed(spark, output, feed.RULE_FEED_SCHEMA).drop("batch_id").select(*summaries.columns)
+
+
 def _tagged_posts(spark, data_dir):
     return posts(spark, data_dir, ["post_id", "ts", "text"], F.col("text").contains("#"))
 

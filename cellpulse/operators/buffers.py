@@ -28,6 +28,7 @@ from cellpulse.sources.statuses import LOCATED_SQL_CTE
 # Default bucket: one minute. Context rows add 2 x 6 s / 60 s = 20% to the shuffle.
 BUCKET_MS = 60_000
 
+CELL = ["cell_lat", "cell_lng"]
 ELEMENT_FIELDS = ["ts", "post_id", "lat", "lng", "text"]
 
 SUMMARY_COLUMNS = ["kind", "ts", "post_id", "cell_lat", "cell_lng", "n", "avg_lat", "avg_lng", "text"]
@@ -52,7 +53,7 @@ def windowed_rows(deliveries: DataFrame) -> DataFrame:
 
 
 def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int = BUCKET_MS,
-                dedupe: bool = False) -> DataFrame:
+                dedupe: bool = False, by: list[str] = CELL, carry: list[str] | None = None) -> DataFrame:
     """Rows placed in their (cell, bucket) partitions, with context copies for the neighbours.
 
     role 0 marks the row's own bucket, -1 a history copy in the next bucket and
@@ -60,7 +61,8 @@ def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
     (cell_lat, cell_lng, bucket). Rows should arrive deduplicated (the jobs
     drop replays with a map-side partial aggregation first); ``dedupe`` also
     drops exact repeats inside the partitions, which suits inputs with few
-    copies per row, since every copy of a row reaches the same task.
+    copies per row, since every copy of a row reaches the same task. Buffers can be kept ``by`` more
+    than the cell, and rows can ``carry`` further columns.
     """
     if bucket_ms < lifetime_ms:
         raise ValueError("bucket_ms must be at least the lifetime")
@@ -72,10 +74,10 @@ def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
         F.when(offset < F.lit(lifetime_ms), F.struct((bucket - 1).alias("bucket"), F.lit(1).alias("role"))),
     )
     fields = element_fields(rows)
-    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + fields
+    keep = [*by, "ins_ms", "ins_ts", "ord", *fields, *(carry or [])]
     spread = (rows.select(*keep, F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
               .select(*keep, F.col("r.bucket").alias("bucket"), F.col("r.role").alias("role")))
-    spread = spread.repartition("cell_lat", "cell_lng", "bucket")
+    spread = spread.repartition(*by, "bucket")
     if dedupe:
         # Copies share cell, bucket and role, so they meet in the same partition and a hash
         # aggregation there drops them without another shuffle; doubles ride along with first().
@@ -85,14 +87,15 @@ def spread_rows(rows: DataFrame, lifetime_ms: int = LIFETIME_MS, bucket_ms: int
     return spread
 
 
-def frame_buffers(spread: DataFrame, extra: list[str] | None = None, lifetime_ms: int = LIFETIME_MS) -> DataFrame:
+def frame_buffers(spread: DataFrame, extra: list[str] | None = None, lifetime_ms: int = LIFETIME_MS,
+                  by: list[str] = CELL) -> DataFrame:
     """Buffers and tombstone flags of the own-bucket rows of spread rows.
 
     ``extra`` names further per-row columns carried into every buffer element.
     """
     extra, fields = extra or [], element_fields(spread)
-    keep = ["cell_lat", "cell_lng", "ins_ms", "ins_ts", "ord"] + fields
-    w = Window.partitionBy("cell_lat", "cell_lng", "bucket").orderBy("ins_ms")
+    keep = [*by, "ins_ms", "ins_ts", "ord", *fields]
+    w = Window.partitionBy(*by, "bucket").orderBy("ins_ms")
     elem = F.struct("ins_ms", "ord", *fields, *extra)
     framed = spread.select(
         *keep, "role",

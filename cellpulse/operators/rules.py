@@ -16,6 +16,7 @@ from cellpulse.sources.rules import rule_keywords
 from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
 GRID_DEGREES = (360.0, 60.0, 10.0, 1.0, 0.1, 0.01)
+WORLD_PARTS = 64
 POST_FIELDS = ["post_id", "ts", "lat", "lng", "cell_lat", "cell_lng"]
 IN_BOX = "lat BETWEEN south AND north AND lng BETWEEN west AND east"
 
@@ -43,14 +44,18 @@ def _by_keyword(located: DataFrame, boxes: DataFrame, keywords: DataFrame) -> Da
 
 
 def _by_area(located: DataFrame, boxes: DataFrame) -> DataFrame:
-    sizes = F.array(*map(F.lit, GRID_DEGREES))
     extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
-    on_grid = boxes.withColumn("degrees", F.array_min(F.filter(sizes, lambda d: d >= extent)))
-    d = F.col("degrees")
-    squares = (on_grid.withColumn("x", F.explode(F.sequence(_square("west", 180.0, d), _square("east", 180.0, d))))
-               .withColumn("y", F.explode(F.sequence(_square("south", 90.0, d), _square("north", 90.0, d)))))
-    posts = located.select(*POST_FIELDS, F.explode(sizes).alias("degrees")).withColumns(
-        {"x": _square("lng", 180.0, d), "y": _square("lat", 90.0, d)})
+    on_grid = boxes.withColumn("degrees", F.array_min(F.filter(F.array(*map(F.lit, GRID_DEGREES)), lambda d: d >= extent)))
+    used = [row.degrees for row in on_grid.select("degrees").distinct().collect()]
+    d, world = F.col("degrees"), F.col("degrees") == GRID_DEGREES[0]
+    # The largest square is the whole world. Its posts are dealt over several keys instead, and its rules go to all.
+    across = F.when(world, F.sequence(F.lit(0), F.lit(WORLD_PARTS - 1))).otherwise(
+        F.sequence(_square("west", 180.0, d), _square("east", 180.0, d)))
+    up = F.when(world, F.array(F.lit(0))).otherwise(F.sequence(_square("south", 90.0, d), _square("north", 90.0, d)))
+    squares = on_grid.withColumn("x", F.explode(across)).withColumn("y", F.explode(up))
+    posts = located.select(*POST_FIELDS, F.explode(F.array(*map(F.lit, used)).cast("array<double>")).alias("degrees")).withColumns({
+        "x": F.when(world, F.pmod(F.xxhash64("post_id"), F.lit(WORLD_PARTS))).otherwise(_square("lng", 180.0, d)),
+        "y": F.when(world, 0).otherwise(_square("lat", 90.0, d))})
     return posts.join(squares, ["degrees", "x", "y"]).filter(IN_BOX).select("rule_id", *POST_FIELDS)
 
 

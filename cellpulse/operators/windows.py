@@ -25,11 +25,14 @@ def window_posts(cells: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int
                     "cell_lat", "cell_lng", "posts"))
 
 
+def deliver(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Each row once for every window that holds it, with the window's end as ``window_end``."""
+    return posts.select("*", sliding_window("ts", length_s, slide_s).alias("w")).withColumn("window_end", F.col("w.end")).drop("w")
+
+
 def window_deliveries(cells: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """One row per window and located post in it: each post is delivered 2 or 3 times."""
-    return (cells.select(sliding_window("ts", length_s, slide_s).alias("w"), "*")
-            .select(F.col("w.end").alias("window_end"), "post_id", "ts", "cell_lat", "cell_lng",
-                    "lat", "lng", "text"))
+    return deliver(cells, length_s, slide_s).select("window_end", "post_id", "ts", "cell_lat", "cell_lng", "lat", "lng", "text")
 
 
 def window_cell_sizes(cells: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.time import utc_hour
 from cellpulse.operators import buffers, cellscores, filters, windows
+from cellpulse.operators.rules import rule_matches
+from cellpulse.session import stored
 from cellpulse.sinks import messages
 from cellpulse.sources.models import SentimentModel, TopicModel, load_sentiment_model, load_topic_model
 
 
+RULE_FEED_SCHEMA = ("rule_id long, kind string, ts timestamp, post_id long, cell_lat long, cell_lng long, n long, avg_lat double, "
+                    "avg_lng double, text string, topic string, sentiment string, batch_id int, attempt string")
+
+
 @dataclass
 class ModelPaths:
     topic_labels: str
@@ -50,15 +56,15 @@ def inserted_rows(cells: DataFrame, delivery: str = "once") -> DataFrame:
     if delivery == "once":
         return buffers.once_rows(cells)
     if delivery == "windowed":
-        return buffers.windowed_rows(windows.window_deliveries(cells))
+        return buffers.windowed_rows(windows.deliver(cells))
     raise ValueError("delivery must be 'once' or 'windowed'")
 
 
 def scored_buffers(cells: DataFrame, models: Models, delivery: str = "once",
                    bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Buffered inserts whose elements carry per-post scores."""
-    return cellscores.scored_buffers(inserted_rows(cells, delivery), models.topic, models.sentiment,
-                                     bucket_ms=bucket_ms)
+    scored = cellscores.score_posts(cells, models.topic, models.sentiment)
+    return cellscores.scored_buffers(inserted_rows(scored, delivery), models.sentiment, bucket_ms=bucket_ms)
 
 
 def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once",
@@ -67,6 +73,20 @@ def classified_summaries(cells: DataFrame, models: Models, delivery: str = "once
     return cellscores.classified_from_buffers(scored_buffers(cells, models, delivery, bucket_ms), models.topic)
 
 
+def rule_summaries(cells: DataFrame, rules: DataFrame, models: Models, bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
+    """The classified summaries of every active subscription, each made from the posts that its rule matches.
+
+    ``cells`` are located posts, ``rules`` the table of track rules. Posts are scored once for all rules. Returns
+    rule_id and the summary's columns, without updates centred exactly on (0, 0).
+    """
+    scored = stored(cellscores.score_posts(cells, models.topic, models.sentiment), "scored-posts")
+    matched = rule_matches(scored, rules).select("rule_id", "post_id").join(scored, "post_id")
+    by = ["rule_id", *buffers.CELL]
+    buffered = cellscores.scored_buffers(buffers.once_rows(matched), models.sentiment, bucket_ms=bucket_ms, by=by)
+    return buffers.drop_origin_cells(cellscores.classified_from_buffers(buffered, models.topic, keep=["rule_id"])).select(
+        "rule_id", "kind", "ts", "post_id", *buffers.CELL, "n", "avg_lat", "avg_lng", "text", "topic", "sentiment")
+
+
 def feed_messages(posts: DataFrame, models: Models, keywords=None, box=None, delivery: str = "once",
                   bucket_ms: int = buffers.BUCKET_MS) -> DataFrame:
     """Both feeds for the kept posts: channel, kind, ts, post_id, cell_lat, cell_lng, payload.

@@ -2,8 +2,13 @@
 
 import random
 
-from cellpulse.operators import filters, rules
+from pyspark.sql import functions as F
+
+from cellpulse import jobs
+from cellpulse.operators import buffers, filters, rules
+from cellpulse.plans import feed
 from cellpulse.sources.rules import TRACK_RULES_SCHEMA
+from tests.oracle import spark_rows
 
 WORDS = ["rain", "sun", "#fog", "big game", "Big", "game"]
 
@@ -29,3 +34,16 @@ def test_matches_equal_a_check_of_every_pair(spark):
     df = spark.createDataFrame(posts, "post_id long, lat double, lng double, text string").selectExpr("*", "timestamp_seconds(post_id) AS ts")
     got = rules.rule_matches(filters.located_cells(df), spark.createDataFrame(table, TRACK_RULES_SCHEMA))
     assert sorted((r.rule_id, r.post_id) for r in got.collect()) == sorted((r[0], p[0]) for r in table for p in posts if fits(p, r))
+
+
+def test_each_subscriber_gets_a_feed_of_their_own_posts(spark, sf_small):
+    """Every rule's summaries equal those of the whole feed over the rule's posts alone."""
+    m, cells = jobs.models(spark, sf_small), jobs.cells(spark, sf_small).cache()
+    found = jobs.rule_cell_feed(spark, sf_small).cache()
+    matches = jobs.rule_matches(spark, sf_small).cache()
+    by_size = [r.rule_id for r in matches.groupBy("rule_id").count().orderBy("count").collect()]
+    for rule in (by_size[0], by_size[len(by_size) // 2], by_size[-1]):
+        own = cells.join(matches.where(F.col("rule_id") == rule), "post_id", "left_semi")
+        want = buffers.drop_origin_cells(feed.classified_summaries(own, m))
+        assert spark_rows(found.where(F.col("rule_id") == rule).select(*want.columns)) == spark_rows(want)
+    assert {r.rule_id for r in found.select("rule_id").distinct().collect()} == set(by_size)
