@@ -14,7 +14,7 @@ from cellpulse.functions.geo import has_location, in_box, is_located
 from cellpulse.functions.time import utc_instant
 from cellpulse.operators import buffers, classify, filters, textfeatures, windows
 from cellpulse.plans import feed
-from cellpulse.session import checkpoint_root, stored, work_dir
+from cellpulse.session import stored, work_dir
 from cellpulse.sinks import folder, messages
 from cellpulse.sinks.console import print_report
 from cellpulse.sources import models as model_src
@@ -124,8 +124,7 @@ def live_cell_count(spark, data_dir):
 
 def console_report(spark, data_dir):
     """Print the report, each window's header before its lines, and return its rows."""
-    checkpoint_root(spark)
-    lines = windows.console_lines(posts(spark, data_dir)).checkpoint()
+    lines = stored(windows.console_lines(stored(posts(spark, data_dir, PLACES), "report-posts")), "report-lines")
     print_report(lines)
     return lines
 

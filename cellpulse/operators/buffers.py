@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.functions.time import LIFETIME_MS, millis, utc_instant
+from cellpulse.functions.time import LIFETIME_MS, SLIDE_SECONDS, WINDOW_SECONDS, millis, sliding_window, utc_instant
 from cellpulse.sources.statuses import LOCATED_SQL_CTE
 
 # Default bucket: one minute. Context rows add 2 x 6 s / 60 s = 20% to the shuffle.
@@ -341,13 +341,42 @@ def summaries_from_windows(groups: DataFrame, lifetime_ms: int = LIFETIME_MS, sl
 
 def window_groups(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: int = 2) -> DataFrame:
     """(window_end, cell, posts) over windows of lifetime + slide sliding by the slide."""
-    from cellpulse.functions.time import sliding_window
     length_s = lifetime_ms // 1000 + slide_s
     return (cells.groupBy(sliding_window("ts", length_s, slide_s).alias("w"), "cell_lat", "cell_lng")
             .agg(F.collect_list(F.struct(*ELEMENT_FIELDS)).alias("posts"))
             .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "posts"))
 
 
+def delivery_groups(keyed: DataFrame, lifetime_ms: int = LIFETIME_MS, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """(window_end, cell, posts): all posts whose deliveries can be in a buffer at the window's end.
+
+    Runs on a stream, where a group comes out once the watermark passes its end. Unlocated posts stand under a null cell.
+    """
+    reach_s = length_s + lifetime_ms // 1000 - slide_s
+    post = F.struct("ts", "post_id", "lat", "lng", F.when(F.col("cell_lat").isNotNull(), F.col("text")).alias("text"))
+    return (keyed.groupBy(sliding_window("ts", reach_s, slide_s).alias("w"), "cell_lat", "cell_lng").agg(F.collect_list(post).alias("posts"))
+            .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "posts"))
+
+
+def group_deliveries(groups: DataFrame, lifetime_ms: int = LIFETIME_MS, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """The deliveries in reach of each group's ``window_end``, each with the end ``ins_ts`` of the window that delivers it."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(lifetime_ms // 1000 - slide_s), F.lit(slide_s))).alias("back")
+    rows = groups.select("window_end", *CELL, F.explode("posts").alias("p")).select("*", back)
+    rows = rows.select("window_end", *CELL, "p.*", F.timestamp_millis(millis("window_end") - F.col("back") * 1000).alias("ins_ts"))
+    return rows.filter((F.col("ts") < F.col("ins_ts")) & (F.col("ts") >= F.col("ins_ts") - F.expr(f"INTERVAL {length_s} SECONDS")))
+
+
+def summaries_from_deliveries(deliveries: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """The updates of each group's last window, and the tombstones of the first one that it has deliveries of."""
+    rows = deliveries.filter("cell_lat IS NOT NULL").select("*", millis("ins_ts").alias("ins_ms"), F.struct("ts", "post_id").alias("ord"),
+                                                            F.lit(0).alias("bucket"), F.lit(0).alias("role"))
+    buffered = frame_buffers(rows, lifetime_ms=lifetime_ms, by=[*CELL, "window_end"])
+    newest = F.col("ins_ts") == F.col("window_end")
+    oldest = F.col("ins_ms") == millis("window_end") - (lifetime_ms - slide_s * 1000)
+    updates = summaries_from_buffers(buffered.filter(newest).withColumn("tombstone", F.lit(False)), lifetime_ms)
+    return updates.unionByName(summaries_from_buffers(buffered.filter(oldest & F.col("tombstone")), lifetime_ms).filter("kind = 'tombstone'"))
+
+
 # Oracle SQL (DuckDB): buffers as a self-join of located posts, tombstones
 # from lead(); independent of the bucketed plan above.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.functions.geo import cell_index, has_location, out_of_range
+from cellpulse.functions.geo import cell_index, cell_key, has_location, out_of_range, six_decimals
 from cellpulse.functions.time import LIFETIME_MS, SLIDE_SECONDS, WINDOW_SECONDS, sliding_window
 from cellpulse.sources.statuses import LOCATED_SQL_CTE, POSTS_SQL_CTE
 
@@ -42,14 +42,12 @@ def window_cell_sizes(cells: DataFrame, length_s: int = WINDOW_SECONDS, slide_s:
             .select(F.col("w.end").alias("window_end"), "cell_lat", "cell_lng", "n_posts"))
 
 
-def keyed_posts(posts: DataFrame) -> DataFrame:
+def keyed_posts(posts: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Posts keyed for the window report: located posts by cell, unlocated ones
     under a null cell; posts with an out-of-range coordinate are dropped."""
     located = has_location()
-    return (posts.filter(~out_of_range())
-            .select("post_id", "ts",
-                    F.when(located, cell_index("lat")).alias("cell_lat"),
-                    F.when(located, cell_index("lng")).alias("cell_lng")))
+    return posts.filter(~out_of_range()).select("post_id", "ts", "lat", "lng", *(extra or []), F.when(located, cell_index("lat")).alias("cell_lat"),
+                                                F.when(located, cell_index("lng")).alias("cell_lng"))
 
 
 def window_cell_count(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
@@ -75,20 +73,25 @@ def live_cell_count(cells: DataFrame, lifetime_ms: int = LIFETIME_MS, slide_s: i
         F.col("w.end").alias("window_end"), "n_cells")
 
 
-def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """The console report as rows: one header per window, one line per delivered located post."""
-    from cellpulse.functions.geo import cell_key, is_located, six_decimals
-    headers = window_cell_count(posts, length_s, slide_s).select(
-        "window_end", F.lit("header").alias("kind"), F.lit(None).cast("bigint").alias("post_id"),
-        F.concat(F.lit("Tweets in last 60 seconds ("), F.col("n_keys").cast("string"),
-                 F.lit(" total):")).alias("line"))
-    cells = posts.filter(is_located()).withColumn("cell_lat", cell_index("lat")).withColumn("cell_lng", cell_index("lng"))
-    lines = window_deliveries(cells, length_s, slide_s).select(
+def report_lines(delivered: DataFrame) -> DataFrame:
+    """The console report as rows: one header per window, one line per delivered located post.
+
+    ``delivered`` has the posts of each window (window_end, post_id, lat, lng and cell), unlocated ones under a null cell.
+    """
+    keys = delivered.groupBy("window_end", "cell_lat", "cell_lng").agg(F.count("*").alias("k")).groupBy("window_end").agg(F.count("*").alias("n_keys"))
+    headers = keys.select("window_end", F.lit("header").alias("kind"), F.lit(None).cast("bigint").alias("post_id"),
+                          F.format_string("Tweets in last 60 seconds (%d total):", "n_keys").alias("line"))
+    lines = delivered.filter("cell_lat IS NOT NULL").select(
         "window_end", F.lit("delivery").alias("kind"), "post_id",
         F.format_string("geoKey: %s lat:%s lng:%s", cell_key(), six_decimals("lat"), six_decimals("lng")).alias("line"))
     return headers.unionByName(lines)
 
 
+def console_lines(posts: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """The console report of posts (post_id, ts, lat, lng); they are read twice, so store them if they are costly."""
+    return report_lines(deliver(keyed_posts(posts), length_s, slide_s))
+
+
 # Oracle SQL (DuckDB). A post at ms belongs to the windows ending on the
 # even seconds E with ms < E <= ms + 5000.
 
