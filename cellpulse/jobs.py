@@ -534,6 +534,15 @@ def train_sentiment_model(spark, data_dir):
     return w.select("term", "weight")
 
 
+def update_sentiment_model(spark, data_dir):
+    """The stored sentiment weights improved with the hand labels, also written in the classifier layout."""
+    from cellpulse.plans import learning, training
+    m = sentiment_model(spark, data_dir)
+    weights = learning.update_sentiment(posts(spark, data_dir, ["post_id", "text"]), _post_labels(spark, data_dir), m)
+    training.classifier_layout(weights).write.parquet(f"{work_dir(spark, 'update_sentiment_model')}/sentiment_classifier")
+    return weights.select("term", "weight")
+
+
 def train_topic_model(spark, data_dir):
     """New topic weights and biases, written in the three topic-table layouts."""
     from cellpulse.plans import training

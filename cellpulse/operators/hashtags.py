@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +39,17 @@ def popular_hashtags(posts: DataFrame, length_s: int = 60, slide_s: int = 2, k:
                          "hashtag", "n")
 
 
-def approx_popular_hashtags(posts: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Hourly heavy hitters: tags holding at least ``support`` of the hour's uses.
+def approx_popular_hashtags(posts: DataFrame, support: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Hourly heavy hitters: tags that hold about ``support`` of the hour's uses or more, with estimated counts.
 
-    Counts are exact sums of map-side partial counts per (hour, tag), so
-    memory per task is bounded by the distinct tags it sees; the support
-    threshold sits between the 0.5% and 1% bounds of the report.
+    A sketch of ``tracked`` tags per hour stands for all of them; sketches are merged, so neither memory nor shuffles
+    grow with the number of tags. An estimate is never too low, and too high by less than 4 / ``tracked`` of the uses.
     """
-    counts = hashtag_uses(posts).groupBy(utc_hour("ts").alias("hour"), "hashtag").agg(F.count("*").alias("c"))
-    totals = counts.groupBy("hour").agg(F.sum("c").alias("total"))
-    return (counts.join(totals, "hour").filter(F.col("c") >= F.col("total") * F.lit(support))
-            .select("hour", "hashtag", F.col("c").cast("bigint").alias("n_est")))
+    most = math.ceil(1 / support)  # tags can hold that share each
+    hours = hashtag_uses(posts).groupBy(utc_hour("ts").alias("hour")).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(hashtag, {most}, {tracked})").alias("top"))
+    return hours.select("hour", "total", F.inline("top")).where(F.col("count") >= F.col("total") * support).select(
+        "hour", F.col("item").alias("hashtag"), F.col("count").alias("n_est"))
 
 
 # Oracle SQL (DuckDB): the same results stated independently, used by the tests.

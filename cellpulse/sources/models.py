@@ -1,8 +1,7 @@
 """Topic and sentiment models stored as tables, loaded and checked before use.
 
-Both models are small and fixed in size (20 labels, a few thousand terms), so
-they are checked on the driver with bounded reads and then broadcast into the
-scoring joins.
+Small aggregate queries check the tables. Only the labels come to the driver, since every plan that scores has an
+expression for each; terms and weights stay in tables, whatever their size.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellpulse.session import stored
+
 TOPIC_LABELS_SCHEMA = T.StructType([
     T.StructField("label_id", T.IntegerType()),
     T.StructField("label", T.StringType()),
@@ -38,11 +39,6 @@ SENTIMENT_CLASSIFIER_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
 ])
 
-# Upper bounds on model size for broadcasting; a larger model is refused.
-MAX_LABELS = 10_000
-MAX_MODEL_TERMS = 5_000_000
-
-
 class ModelError(ValueError):
     """A model table is missing, unreadable or inconsistent."""
 
@@ -54,31 +50,13 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise ModelError(f"cannot read model table {path}: {exc}") from exc
 
 
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """All rows of a model table, refusing one larger than ``limit`` rows."""
-    try:
-        rows = df.limit(limit + 1).collect()
-    except Exception as exc:
-        raise ModelError(f"cannot read {what}: {exc}") from exc
-    if len(rows) > limit:
-        raise ModelError(f"{what} exceeds {limit} rows")
-    return rows
-
-
-def _local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A DataFrame of checked driver-side rows, shipped through Arrow."""
-    import pandas as pd
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=names), schema)
-
-
 @dataclass
 class TopicModel:
     """Labels (label_id, label, bias) and the scoring table (term, label_id, label, weight, bias)."""
 
     labels: DataFrame
     terms: DataFrame
-    label_rows: list  # [(label_id, label, bias)] sorted by label_id; bounded by MAX_LABELS
+    label_rows: list  # [(label_id, label, bias)] sorted by label_id
     n_terms: int
 
 
@@ -102,46 +80,36 @@ def load_topic_model(spark: SparkSession, labels_path: str, features_path: str,
                      weights_path: str) -> TopicModel:
     """Read and validate the three topic tables; fail before any scoring if broken.
 
-    The tables are small and bounded, so each is read once with a row cap and
-    checked on the driver: it fails when a table is missing or unreadable,
-    when a label id repeats or has null fields, when a weight names a label
-    absent from the labels, or when a term maps to two feature ids. The
-    combined scoring table is then built from the checked rows.
+    Fails when a table is missing or unreadable, when a label id repeats or has null fields, when a feature or weight has
+    null fields, when a weight names a label absent from the labels, or when a term maps to two feature ids.
     """
-    label_rows = sorted(_bounded_rows(_read(spark, labels_path, TOPIC_LABELS_SCHEMA), MAX_LABELS, "topic labels"),
-                        key=lambda r: (r.label_id is None, r.label_id))
-    feature_rows = _bounded_rows(_read(spark, features_path, TOPIC_FEATURES_SCHEMA), MAX_MODEL_TERMS, "topic features")
-    weight_rows = _bounded_rows(_read(spark, weights_path, TOPIC_WEIGHTS_SCHEMA), MAX_MODEL_TERMS, "topic weights")
+    labels = _read(spark, labels_path, TOPIC_LABELS_SCHEMA)
+    features = _read(spark, features_path, TOPIC_FEATURES_SCHEMA)
+    weights = _read(spark, weights_path, TOPIC_WEIGHTS_SCHEMA).dropDuplicates(["feature_id", "label_id"])
+    label_rows = sorted(map(tuple, labels.collect()), key=lambda r: (r[0] is None, r[0]))
     if not label_rows:
         raise ModelError("topic model has no labels")
-    if any(r.label_id is None or r.label is None or r.bias is None for r in label_rows):
+    if any(None in row for row in label_rows):
         raise ModelError("topic labels have null fields")
-    labels = {r.label_id: (r.label, float(r.bias)) for r in label_rows}
-    if len(labels) != len(label_rows):
+    if len({label_id for label_id, _, _ in label_rows}) != len(label_rows):
         raise ModelError("topic label ids repeat")
-    term_of: dict[int, str] = {}
-    id_of: dict[str, int] = {}
-    for r in feature_rows:
-        if r.feature_id is None or r.term is None:
-            raise ModelError("topic features have null fields")
-        if id_of.setdefault(r.term, r.feature_id) != r.feature_id:
-            raise ModelError(f"term {r.term!r} maps to two feature ids")
-        term_of[r.feature_id] = r.term
-    weights: dict[tuple, float] = {}
-    for r in weight_rows:
-        if r.feature_id is None or r.label_id is None or r.weight is None:
-            raise ModelError("topic weights have null fields")
-        if r.label_id not in labels:
-            raise ModelError(f"a weight names label {r.label_id}, which the labels lack")
-        weights[(r.feature_id, r.label_id)] = float(r.weight)
-    combined = [(term_of[f], lid, labels[lid][0], w, labels[lid][1])
-                for (f, lid), w in weights.items() if f in term_of]
-    schema = "term string, label_id int, label string, weight double, bias double"
-    terms = _local_table(spark, combined, schema)
-    label_df = spark.createDataFrame([(r.label_id, r.label, float(r.bias)) for r in label_rows], TOPIC_LABELS_SCHEMA)
-    return TopicModel(labels=label_df, terms=terms,
-                      label_rows=[(r.label_id, r.label, float(r.bias)) for r in label_rows],
-                      n_terms=len(combined))
+    ids = features.groupBy("term").agg(F.min("feature_id").alias("low"), F.max("feature_id").alias("high"), F.count("feature_id").alias("k"),
+                                       F.count("*").alias("n"))
+    nulls, term = ids.agg(F.count(F.when(F.col("term").isNull() | (F.col("k") < F.col("n")), 1)),
+                          F.min(F.when(F.col("low") < F.col("high"), F.col("term")))).first()
+    if nulls:
+        raise ModelError("topic features have null fields")
+    if term is not None:
+        raise ModelError(f"term {term!r} maps to two feature ids")
+    known = [label_id for label_id, _, _ in label_rows]
+    nulls, label = weights.agg(F.count(F.when(F.greatest(*[F.col(c).isNull() for c in weights.columns]), 1)),
+                               F.min(F.when(~F.col("label_id").isin(known), F.col("label_id")))).first()
+    if nulls:
+        raise ModelError("topic weights have null fields")
+    if label is not None:
+        raise ModelError(f"a weight names label {label}, which the labels lack")
+    terms = stored(combine_topic_model(labels, features.distinct(), weights), "topic-model")
+    return TopicModel(labels=labels, terms=terms, label_rows=label_rows, n_terms=terms.count())
 
 
 def align_sentiment_model(extractor: DataFrame, classifier: DataFrame, model_id: int = 1) -> DataFrame:
@@ -162,23 +130,19 @@ def load_sentiment_model(spark: SparkSession, extractor_path: str, classifier_pa
     Fails when either table is missing or unreadable, lacks the model (or
     holds it twice), or when terms, idf and weights differ in length.
     """
-    ext = _bounded_rows(_read(spark, extractor_path, SENTIMENT_EXTRACTOR_SCHEMA)
-                        .filter(F.col("model_id") == model_id), 1, "sentiment extractor model")
-    cls = _bounded_rows(_read(spark, classifier_path, SENTIMENT_CLASSIFIER_SCHEMA)
-                        .filter(F.col("model_id") == model_id), 1, "sentiment classifier model")
-    if len(ext) != 1:
-        raise ModelError(f"sentiment extractor lacks model {model_id}")
-    if len(cls) != 1:
-        raise ModelError(f"sentiment classifier lacks model {model_id}")
-    terms, idf, weights = ext[0].terms, ext[0].idf, cls[0].weights
-    if terms is None or idf is None or weights is None or not (len(terms) == len(idf) == len(weights)):
+    extractor = _read(spark, extractor_path, SENTIMENT_EXTRACTOR_SCHEMA).filter(F.col("model_id") == model_id)
+    classifier = _read(spark, classifier_path, SENTIMENT_CLASSIFIER_SCHEMA).filter(F.col("model_id") == model_id)
+    statistics = extractor.select(F.size("terms"), F.size("idf"), "n_docs").take(2)
+    weights = classifier.select(F.size("weights")).take(2)
+    if len(statistics) != 1:
+        raise ModelError(f"sentiment extractor lacks model {model_id} or has it twice")
+    if len(weights) != 1:
+        raise ModelError(f"sentiment classifier lacks model {model_id} or has it twice")
+    n_terms, n_idf, n_docs = statistics[0]
+    if n_terms < 0 or not n_terms == n_idf == weights[0][0]:  # the size of a null array is -1
         raise ModelError("sentiment model arrays differ in length or are missing")
-    if len(terms) > MAX_MODEL_TERMS:
-        raise ModelError("sentiment model is too large")
-    rows = [(t, i, float(d), float(w)) for i, (t, d, w) in enumerate(zip(terms, idf, weights))]
-    schema = "term string, position int, idf double, weight double"
-    df = _local_table(spark, rows, schema)
-    return SentimentModel(terms=df, n_docs=int(ext[0].n_docs or 0), n_terms=len(rows))
+    terms = stored(align_sentiment_model(extractor, classifier, model_id), "sentiment-model")
+    return SentimentModel(terms=terms, n_docs=n_docs, n_terms=n_terms)
 
 
 # Oracle SQL (DuckDB): the same results stated independently, used by the tests.
