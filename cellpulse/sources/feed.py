@@ -48,12 +48,13 @@ def read_status_feed(spark: SparkSession, path: str, stream: bool = False) -> Da
     return spark.read.schema(STATUS_FEED_SCHEMA).parquet(path)
 
 
-def parse_created_at(s: Column) -> Column:
+def parse_created_at(s: Column, number: Column) -> Column:
+    """The instant that a document's created_at names; ``number`` is its value if it was sent as a whole number."""
     classic = F.try_to_timestamp(F.substring(s, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
     iso = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     return (F.when(s.rlike(CLASSIC_TIME), classic)
             .when(s.rlike(ISO_TIME), iso)
-            .when(s.rlike(EPOCH_MS), F.timestamp_millis(s.cast("bigint"))))
+            .when(s.rlike(EPOCH_MS), F.timestamp_millis(number)))
 
 
 def classify_records(feed: DataFrame) -> DataFrame:
@@ -65,8 +66,10 @@ def classify_records(feed: DataFrame) -> DataFrame:
     keys = F.json_object_keys("value")
     doc = F.from_json("value", DOCUMENT_SCHEMA)
     parsed = feed.select("*", keys.alias("keys"), doc.alias("doc"))
-    ts = parse_created_at(F.col("doc.created_at"))
-    is_object = F.col("keys").isNotNull()
+    ts = parse_created_at(F.col("doc.created_at"), F.from_json("value", "created_at long")["created_at"])
+    # The parsers stop at the end of the first value, so what follows it is looked for in an array around all.
+    alone = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    is_object = F.col("keys").isNotNull() & F.coalesce(alone, F.lit(False)) & F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
     notice = is_object & (F.array_contains("keys", "delete") | F.array_contains("keys", "limit"))
     reason = (F.when(~is_object, "not_json_object")
               .when(notice, None)

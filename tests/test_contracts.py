@@ -48,3 +48,16 @@ def test_results_do_not_depend_on_session_settings(spark, sf_small):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_only_whole_json_objects_with_a_readable_time_are_statuses(spark):
+    """Records made up for the test."""
+    from cellpulse.sources import feed
+    iso = '"created_at": "2026-03-01T00:00:00.000Z"'
+    records = [('{"id": 1, %s}' % iso, "status"), (' {"id": 2, %s} \n' % iso, "status"), ('{"id": 3, %s} junk' % iso, "bad"), ('{"id": 4, %s} {"a": {}}' % iso, "bad"),
+               ('{"id": 5, %s}, {}' % iso, "bad"), ('{"id": 6, "created_at": 1772323200000}', "status"), ('{"id": 7, "created_at": "1772323200000"}', "bad"),
+               ('{"id": 8, %s, "a": [1, "]}"]}' % iso, "status"), ('{"delete": {}} x', "bad"), ('{"delete": {}}', "notice"), ("", "bad"), ("null", "bad"), (None, "bad"),
+               ("[{}]", "bad")]
+    rows = spark.createDataFrame([(0, i, None, value) for i, (value, _) in enumerate(records)], feed.STATUS_FEED_SCHEMA)
+    found = {r.feed_offset: r.kind for r in feed.classify_records(rows).collect()}
+    assert [found[i] for i in range(len(records))] == [kind for _, kind in records]
