@@ -34,6 +34,7 @@ ROUNDS = 5
 PENALTY = 0.1
 TEXTS_AT_ONCE = 256
 REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 20_000
 MIN_TO_SPLIT = 100
 NO_WORD = -3.0  # stands for a word that is missing
 STEPS = [(a, b) for a in range(1, SPAN) for b in range(a + 1, SPAN)]
@@ -98,8 +99,11 @@ def _norms(codes: np.ndarray) -> np.ndarray:
 
 def score_words(words: list[str], weights: np.ndarray) -> np.ndarray:
     """The machine's value for each word: over all its parts, the largest."""
-    if not words:
-        return np.zeros(0)
+    portions = [_score_portion(words[i:i + WORDS_AT_ONCE], weights) for i in range(0, len(words), WORDS_AT_ONCE)]
+    return np.concatenate([np.zeros(0), *portions])
+
+
+def _score_portion(words: list[str], weights: np.ndarray) -> np.ndarray:
     codes, owners = _codes(words)
     total = sum(weights[found].sum(axis=1) * weight for found, weight in _subsequences(codes)) / _norms(codes)
     scores = np.full(len(words), -np.inf)
@@ -220,18 +224,28 @@ def fit(toxic: list[list[str]], clean: list[list[str]]) -> ToxicityModel:
     return ToxicityModel(weights, _calibrate(worst, np.arange(len(worst)) < n_toxic))
 
 
+def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text, those that repeat twice: nothing else matters in training."""
+    for batch in batches:
+        words = [[w for w, n in Counter(words_of(text)).items() for _ in range(min(n, 2))] for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.list_(pa.string()))], names=["doc_id", "words"])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """Train on the texts of ``docs`` that ``labels`` (doc_id, toxic 0/1) marks.
 
     At most ``max_docs`` documents of each label are used, taken in the order of a hash of doc_id, so
-    that reruns agree. Null labels and empty texts are left out.
+    that reruns agree. Null labels and empty texts are left out. Only the words of these documents come to the driver.
     """
     marked = docs.select("doc_id").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
+    names: dict[str, str] = {}  # one copy of each word serves all documents
 
     def sample(toxic: int) -> list[list[str]]:
         chosen = marked.where(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_docs)
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text <> ''")
-        return [words_of(row.text) for row in sorted(texts.collect())]
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").where("text <> ''")
+        found = texts.mapInArrow(_training_words, "doc_id long, words array<string>").toArrow()
+        rows = ((doc_id.as_py(), [names.setdefault(w, w) for w in words.as_py()]) for doc_id, words in zip(*found.columns))
+        return [words for _, words in sorted(rows)]
 
     return fit(sample(1), sample(0))
 
@@ -262,9 +276,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
 def _remember(known: dict[str, float], words: Iterable[str], model: ToxicityModel) -> None:
     new = [word for word in words if word not in known]
-    for start in range(0, len(new), 20_000):
-        some = new[start:start + 20_000]
-        known.update(zip(some, score_words(some, model.weights).tolist()))
+    known.update(zip(new, score_words(new, model.weights).tolist()))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
