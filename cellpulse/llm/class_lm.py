@@ -33,6 +33,7 @@ BLOCK_BYTES = 8_000_000
 SMOOTHING = 0.1
 END = "\n"  # no word holds it
 WORDS_AT_ONCE = 200_000
+TEXTS_AT_ONCE = 256
 
 
 def tokens(text: str | None) -> list[str]:
@@ -62,12 +63,21 @@ def _counts(docs: DataFrame) -> DataFrame:
 def _vocabularies(texts: DataFrame, words: DataFrame) -> DataFrame:
     """(block, id, word, c, unit): for each block of texts, those of its words that training has seen."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: dict[int, set[str]] = {}
-            for text, block in zip(batch.column("text").to_pylist(), batch.column("block").to_pylist()):
-                held.setdefault(block, set()).update(tokens(text))
+        held: dict[int, set[str]] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
             for block, some in held.items():
-                yield pa.RecordBatch.from_arrays([pa.array(list(some), pa.string()), pa.array([block] * len(some), pa.int64())], names=["word", "block"])
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()), pa.array([block] * len(some), pa.int64())], names=["word", "block"])
+            held.clear()
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                for text, block in zip(part.column("text").to_pylist(), part.column("block").to_pylist()):
+                    held.setdefault(block, set()).update(tokens(text))
+                if sum(map(len, held.values())) > WORDS_AT_ONCE:
+                    yield from flush()
+        yield from flush()
 
     return texts.mapInArrow(found, "word string, block long").distinct().join(words, "word").select("block", "id", "word", "c", "unit")
 
