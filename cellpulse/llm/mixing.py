@@ -48,14 +48,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns (doc_id, source, size, source_size, target, taken), one row per input row. A source gives all
+    Returns (doc_id, text_key, source, size, source_size, target, taken), one row per input row. A source gives all
     its words as often as they fit its target, then those of the documents with the smallest keys; the
     last of these gives only the words still missing, so that each source meets its target to the word.
     Reruns agree. Null and empty texts have size 0 and give nothing. Rows that repeat count as often as
     they occur; they are told apart by an arbitrary but harmless order.
     """
-    key = F.xxhash64(F.lit(SEED), F.col("doc_id"))
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
+    text_key = F.xxhash64("text")
+    key = F.xxhash64(F.lit(SEED), F.col("doc_id"), text_key)
+    sized = stored(docs.select("doc_id", text_key.alias("text_key"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
                                key.alias("key")), "sizes")
     slices = max(1, sized.count() // DOCS_PER_SLICE)
     # The position of the key within its 64-bit range, as a slice number.
@@ -73,17 +74,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.round(F.col("target")).cast("long") - epochs * F.col("source_size")
     part = F.greatest(F.lit(0), F.least("size", rest - before))
-    return rows.select("doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"))
+    return rows.select("doc_id", "text_key", "source", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"))
 
 
 def apply_mix(docs: DataFrame, **settings) -> DataFrame:
     """Repeat or drop whole documents as the mix takes them; columns stay as they are.
 
     The document at which a budget ends counts whole if at least half of it is taken. A document without
-    words is kept once: it takes nothing from any budget.
+    words is kept once: it takes nothing from any budget. Rows with different texts are documents of their own, even if
+    their doc_id is null or repeats.
     """
-    copies = mix_sources(docs, **settings).groupBy("doc_id").agg(
+    copies = mix_sources(docs, **settings).groupBy(F.struct("doc_id", "text_key").alias("_key")).agg(
         F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("_copies"))
-    copies = copies.withColumnRenamed("doc_id", "_mixed_id").where("_copies > 0")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"])).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs["*"])
+    keyed = docs.withColumn("_of", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return keyed.join(copies.where("_copies > 0"), F.col("_of") == F.col("_key")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
