@@ -3,11 +3,11 @@
 Equal sets collapse first. Two sets that are alike share one of their few rarest shingles, so only sets with a
 rare shingle in common can be linked. Such a group of sets meets in a signature tree: each node holds the
 sizes of the sets below it and their shingles as one bitmap. The tree is traversed against itself, and a pair of
-nodes goes no further if the most that any two of their sets can share is too little, or if links connect all of
-them already. What is left are pairs of sets, which are compared in full.
+nodes goes no further if the most that any two of their sets can share is too little, or if all of them are
+connected already.
 
-Groups overlap, and near copies share most of them. So every set first joins one group only, which links most
-near copies. After that, only groups whose sets are not all linked need a look, and of equal groups only one.
+The first trees are made of bitmaps alone. What they can't tell apart is connected into clusters, so every link is
+within a cluster. Each set then sends its text to its cluster only, where another tree finds the links for certain.
 """
 
 from __future__ import annotations
@@ -18,19 +18,20 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellpulse.functions.joins import sized_broadcast
 from cellpulse.llm.common import utf8
 from cellpulse.operators.components import connected_components
 from cellpulse.session import stored
 
 SHINGLE_WORDS = 4
 SIMILARITY = 85  # per cent
-BUCKET_BITS = 20  # shingles are counted in this many buckets, so that the counts fit everywhere
+BUCKET_BITS = 18  # shingles are counted in this many buckets, so that the counts fit everywhere
 FANOUT = 8
 GROUP_SHINGLES = 1_000_000  # that one task compares at once; larger groups are cut into blocks
-MOST_BITS = 1 << 16  # of a set's bitmap
+MOST_BITS = 16  # a set's bitmap has at most 2 to the power of this many
 WORDS_REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,82 +86,98 @@ def _bucket_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return counts
 
 
+def _bitmap(shingles: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap of 2 ** width bits with those set that some shingle falls on."""
+    flags = np.zeros(1 << width, bool)
+    flags[(shingles & np.uint64((1 << width) - 1)).view(np.int64)] = True
+    return np.packbits(flags)
+
+
+def _widths(size: int, similarity: int) -> list[int]:
+    """The bitmap widths for sets of a size: its own, and that of the largest similar sets if it differs.
+
+    So two similar sets have one width in common.
+    """
+    return sorted({min(max(6, (4 * n).bit_length()), MOST_BITS) for n in (size, 100 * size // similarity)})
+
+
 def _sets(docs: DataFrame, counts: np.ndarray, shingle_words: int, similarity: int) -> DataFrame:
-    """(doc_id, text_key, n, set_key, rare) of every document: its number of shingles, their digest, and the rarest."""
+    """Every document's set: its size ``n``, ``set_key``, its rarest shingles, and its bitmaps by width."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
+    bitmap = pa.struct([("width", pa.int32()), ("bits", pa.binary())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = Shingler(shingle_words), shared.value
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, bitmaps = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
                 sizes.append(len(found))
                 keys.append(xxhash.xxh128_digest(found.tobytes()))
                 order = np.argsort(counts[_bucket(found)], kind="stable")
                 rare.append(found[order[:len(found) + similarity * len(found) // -100 + 1]].view(np.int64) if len(found) else [])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                                              pa.array(keys, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                                             names=["doc_id", "text_key", "n", "set_key", "rare"])
+                bitmaps.append([{"width": w, "bits": _bitmap(found, w).tobytes()} for w in _widths(len(found), similarity)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                                              pa.array(rare, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(bitmap))],
+                                             names=["doc_id", "text_key", "n", "set_key", "rare", "bitmaps"])
 
     return docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("text_key"), "text").mapInArrow(
-        find, "doc_id long, text_key string, n long, set_key binary, rare array<long>")
+        find, "doc_id long, text_key string, n long, set_key binary, rare array<long>, bitmaps array<struct<width: int, bits: binary>>")
 
 
 class SignatureTree:
-    """Sets of shingles below nodes that hold their sizes and the bits of all their shingles."""
-
-    def __init__(self, sets: list[np.ndarray], similarity: int):
-        self.sets, self.similarity = sets, similarity
-        sizes = np.array([len(s) for s in sets])
-        bits = min(max(64, 1 << int(4 * sizes.max()).bit_length()), MOST_BITS)
-        maps = np.zeros((len(sets), bits // 64), np.uint64)
-        for row, found in zip(maps, sets):
-            flags = np.zeros(bits, bool)
-            flags[(found & np.uint64(bits - 1)).astype(np.int64)] = True
-            row[:] = np.packbits(flags).view(np.uint64)
+    """Sets of shingles, as bitmaps, below nodes that hold their sizes and all their bits."""
+
+    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, similarity: int):
+        self.similarity = similarity
         # Shingles that share a bit with another one of their set: a bitmap can hide that many.
-        hidden = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
-        self.levels = [(maps, sizes, sizes, hidden)]
+        hidden = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+        self.levels = [(bitmaps, sizes, sizes, hidden)]
         while len(self.levels[-1][0]) > 1:
-            maps, least, most, hidden = self.levels[-1]
-            starts = np.arange(0, len(maps), FANOUT)
-            self.levels.append((np.bitwise_or.reduceat(maps, starts), np.minimum.reduceat(least, starts),
+            bits, least, most, hidden = self.levels[-1]
+            starts = np.arange(0, len(bits), FANOUT)
+            self.levels.append((np.bitwise_or.reduceat(bits, starts), np.minimum.reduceat(least, starts),
                                 np.maximum.reduceat(most, starts), np.maximum.reduceat(hidden, starts)))
 
     def may_link(self, level: int, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the other nodes that can have a set alike to one below the first node."""
-        maps, least, most, hidden = self.levels[level]
-        shared = np.bitwise_count(maps[others] & maps[one]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[others], hidden[one])
+        bits, least, most, hidden = self.levels[level]
+        shared = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[others], hidden[one])
         shared = np.minimum(shared, np.minimum(most[others], most[one]))
         return others[(100 + self.similarity) * shared >= self.similarity * (np.maximum(least[others], shared) + np.maximum(least[one], shared))]
 
-    def alike(self, a: int, b: int) -> bool:
-        """Whether two sets are as similar as they must be."""
-        one, other = self.sets[a], self.sets[b]
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= self.similarity * (len(one) + len(other) - shared)
-
-    def links(self, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Links that, with the given groups of sets, connect all sets that links connect."""
-        groups = groups.copy()
-        top = len(self.levels) - 1
-        pairs = [(top, 0, 0)]
-        while pairs:
-            level, a, b = pairs.pop()
+    def pairs(self, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of sets that can be alike and are in different groups. The groups may be joined on the way."""
+        todo = [(len(self.levels) - 1, 0, 0)]
+        while todo:
+            level, a, b = todo.pop()
             width = FANOUT ** level
-            below = groups[a * width:(a + 1) * width], groups[b * width:(b + 1) * width]
-            if (below[0] == below[0][0]).all() and (below[1] == below[0][0]).all():
+            first, second = groups[a * width:(a + 1) * width], groups[b * width:(b + 1) * width]
+            if (first == first[0]).all() and (second == first[0]).all():
                 continue
             if level == 0:
-                if self.alike(a, b):
-                    yield a, b
-                    groups[groups == groups[b]] = groups[a]
+                yield a, b
                 continue
             n = len(self.levels[level - 1][0])
             for child in range(a * FANOUT, min((a + 1) * FANOUT, n)):
                 others = np.arange(max(child, b * FANOUT), min((b + 1) * FANOUT, n))
-                pairs += [(level - 1, child, int(other)) for other in self.may_link(level - 1, child, others)]
+                todo += [(level - 1, child, int(other)) for other in self.may_link(level - 1, child, others)]
+
+
+def _join(groups: np.ndarray, a: int, b: int) -> None:
+    groups[groups == groups[b]] = groups[a]
+
+
+def connecting_links(sets: list[np.ndarray], groups: np.ndarray, similarity: int) -> Iterator[tuple[int, int]]:
+    """Links between sets that, with the given groups, connect all that links connect."""
+    sizes, groups = np.array([len(s) for s in sets]), groups.copy()
+    width = _widths(int(sizes.max()), similarity)[0]
+    tree = SignatureTree(np.stack([_bitmap(s, width) for s in sets]).view(np.uint64), sizes, similarity)
+    for a, b in tree.pairs(groups):
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        if 100 * shared >= similarity * (len(sets[a]) + len(sets[b]) - shared):
+            yield a, b
+            _join(groups, a, b)
 
 
 def _in_blocks(members: DataFrame, seed: int) -> DataFrame:
@@ -170,29 +187,55 @@ def _in_blocks(members: DataFrame, seed: int) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Let each pair of a group's blocks meet, not only each block with itself."""
+    """Let every two blocks of a group meet: members with the ``block`` and ``other`` that they are in together."""
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = F.transform(others, lambda other: F.struct(F.least("block", other).alias("block"), F.greatest("block", other).alias("other")))
-    return members.withColumn("pair", F.explode(pairs)).select("group", "pair.*", "id", "linked")
+    pair = F.transform(others, lambda other: F.struct(F.least("block", other).alias("block"), F.greatest("block", other).alias("other")))
+    return members.withColumn("pair", F.explode(pair)).drop("block").select("*", "pair.*").drop("pair", "blocks")
 
 
-def _link_groups(members: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """Links (u, v) between the sets (id, linked) that are in the same ``block`` and ``other`` block of a group."""
-    key = ["group", "block", "other"]
+def _rows_by_group(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[list[tuple]]:
+    """The rows of each group, without their leading key columns."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(rows, key=lambda row: row[:n_keys]):
+        yield [row[n_keys:] for row in group]
 
+
+def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    u, v = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+
+
+def _link_blocks(members: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """Links (u, v) between the sets (id, linked) that are in a group's ``block`` and ``other`` together, by their whole texts."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(shingle_words)
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            sets = sorted(((shingles(text), id_, linked) for *_, id_, linked, text in group), key=lambda s: (s[0][:2].tolist(), len(s[0])))
+        for rows in _rows_by_group(batches, 3):
+            sets = sorted(((shingles(text), id_, linked) for id_, linked, text in rows), key=lambda s: (s[0][:2].tolist(), len(s[0])))
             _, groups = np.unique([linked for *_, linked in sets], return_inverse=True)
-            found = [(sets[a][1], sets[b][1]) for a, b in SignatureTree([s for s, *_ in sets], similarity).links(groups)]
-            if found:
-                u, v = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+            yield _edges([(sets[a][1], sets[b][1]) for a, b in connecting_links([s for s, *_ in sets], groups, similarity)])
+
+    key = ["group", "block", "other"]
+    members = stored(members.select(*key, "id", "linked"), "set-blocks")
+    return texts.join(sized_broadcast(members, members.count()), "id").select(*key, "id", "linked", "text").repartition(
+        *key).sortWithinPartitions(*key).mapInArrow(link, "u long, v long")
 
-    return members.join(texts, "id").select(*key, "id", "linked", "text").repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        link, "u long, v long")
+
+def _possible_links(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (u, v) that connect all sets (id, n, width, bits) of a group that can be alike by their bitmaps."""
+    key = ["group", "width", "block", "other"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _rows_by_group(batches, len(key)):
+            rows.sort(key=lambda row: (row[2], row[1]))
+            ids, sizes, bits = zip(*rows)
+            groups, found = np.arange(len(rows)), []
+            tree = SignatureTree(np.frombuffer(b"".join(bits), np.uint64).reshape(len(rows), -1), np.array(sizes), similarity)
+            for a, b in tree.pairs(groups):
+                found.append((ids[a], ids[b]))
+                _join(groups, a, b)
+            yield _edges(found)
+
+    return members.select(*key, "id", "n", "bits").repartition(*key).sortWithinPartitions(*key).mapInArrow(find, "u long, v long")
 
 
 def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -200,6 +243,12 @@ def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.drop("linked").join(found, "id", "left").withColumn("linked", F.coalesce("found", "id")).drop("found")
 
 
+def _different_groups(members: DataFrame) -> DataFrame:
+    """The members (id, group) of one of each lot of groups with the same sets."""
+    state = members.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    return members.join(state.groupBy("n", "ids").agg(F.min("group").alias("group")).select("group"), "group")
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Group the documents (doc_id, text) that links connect, directly or through others.
 
@@ -211,31 +260,42 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simil
     group; a null doc_id names none unless its whole group has no other. Each row is a document of its own, even if its
     doc_id is null or repeats. Other columns are ignored.
     """
-    found = stored(_sets(docs, _bucket_counts(docs, shingle_words), shingle_words, similarity), "shingle-sets")
-    sets = found.where("n > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.min(F.struct("text_key", "n", "rare")).alias("one")).select("set_key", "first_id", "one.*")
-    sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
-
-    rare = sets.select("id", "n", F.explode("rare").alias("group"))
-    common = rare.groupBy("group").count().where("count > 1").select("group")
-    members = stored(rare.join(common, "group").withColumn("linked", F.col("id")), "set-groups")
-    wanted = sets.join(members.select("id").distinct(), "id").select("id", "text_key")
-    texts = docs.select(F.md5("text").alias("text_key"), "text").join(wanted, "text_key").groupBy("id").agg(F.first("text").alias("text"))
-    texts = stored(texts, "set-texts")
-
-    links = members.select(F.col("id").alias("u"), F.col("id").alias("v")).limit(0)
-    for seed in range(2):  # the second time, blocks that near copies were cut into mix
-        own = members.groupBy("id", "n", "linked").agg(F.min("group").alias("group"))
-        blocks = _in_blocks(own, seed).withColumn("other", F.col("block")).where(F.lit(seed == 0) | (F.col("blocks") > 1))
-        links = stored(links.unionByName(_link_groups(blocks, texts, shingle_words, similarity)), "set-links")
-        members = stored(_with_components(members, links), "set-groups")
-    mixed = members.groupBy("group").agg(F.min("linked").alias("low"), F.max("linked").alias("high"), F.count("*").alias("n"),
-                                         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")).where("low < high")
-    mixed = mixed.groupBy("n", "ids").agg(F.min("group").alias("group")).select("group")
-    pairs = _block_pairs(_in_blocks(members.join(mixed, "group"), 0))
-    links = links.unionByName(_link_groups(pairs, texts, shingle_words, similarity))
-
-    rooted = _with_components(sets.select("id", "set_key", "first_id"), links)
+    found = _sets(docs, _bucket_counts(docs, shingle_words), shingle_words, similarity).withColumn("id", F.monotonically_increasing_id())
+    found = stored(found, "shingle-sets")
+    sets = stored(found.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("doc_id").alias("first_id")), "distinct-sets")
+    one = found.join(sets.select("id"), "id", "left_semi")
+
+    postings = one.select("id", "n", F.explode("rare").alias("group"))
+    by_size = Window.partitionBy("group").orderBy("n")
+    # A set needs another one of about its size in the group; the nearest sizes tell.
+    near = (F.lag("n").over(by_size) * 100 >= F.col("n") * similarity) | (F.lead("n").over(by_size) * similarity <= F.col("n") * 100)
+    common = postings.withColumn("near", near).where("near").select("id", "group")
+    members = stored(_different_groups(stored(common, "set-groups")), "different-groups")
+    bitmaps = one.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", F.explode("bitmaps").alias("b")).select("id", "n", "b.*")
+    signed = _block_pairs(_in_blocks(members.join(one.select("id", "n"), "id"), 0)).drop("n").join(bitmaps, "id")
+    clusters = connected_components(_possible_links(signed, similarity)).withColumnsRenamed({"node": "id", "component": "group"})
+    clusters = stored(clusters.join(one.select("id", "n", "text_key"), "id"), "set-clusters")
+    texts = docs.select(F.md5("text").alias("text_key"), "text").join(clusters.select("id", "text_key"), "text_key")
+    texts = stored(texts.groupBy("id").agg(F.first("text").alias("text")), "set-texts")
+
+    # Clusters of one block are done after the first round. In larger ones, the second round links what near copies were cut
+    # into, and the third lets all blocks meet whose sets are not all linked.
+    links = clusters.select(F.col("id").alias("u"), F.col("id").alias("v")).limit(0)
+    for number in range(3):
+        placed = _in_blocks(clusters, number)
+        if number:
+            large = placed.where("blocks > 1")
+            if large.isEmpty():
+                break
+            placed = _with_components(large, links)
+            open_groups = placed.groupBy("group").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low < high")
+            placed = placed.join(open_groups.select("group"), "group")
+        else:
+            placed = placed.withColumn("linked", F.col("id"))
+        placed = _block_pairs(placed) if number == 2 else placed.withColumn("other", F.col("block"))
+        links = stored(links.unionByName(_link_blocks(placed, texts, shingle_words, similarity)), "set-links")
+
+    rooted = _with_components(sets, links)
     named = rooted.groupBy("linked").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "linked").select("set_key", "component_id")
     return found.join(groups, "set_key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cellpulse.llm import ngram_join
-from cellpulse.llm.ngram_join import SignatureTree, similar_documents
+from cellpulse.llm.ngram_join import connecting_links, similar_documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "One", "one two", "a b c d", "A B c\nd", "x y z\x1cw", "日本 語 é", "w" * 5000, "w " * 30_000]
@@ -69,7 +69,7 @@ def test_trees_connect_what_links_connect():
             base = np.where(rng.random(len(base)) < 0.05, rng.integers(0, 2**63, len(base)).astype(np.uint64), base)
             sets.append(np.unique(base))
     linked = np.arange(len(sets))
-    for a, b in SignatureTree(sets, 85).links(linked):
+    for a, b in connecting_links(sets, linked, 85):
         linked[linked == linked[b]] = linked[a]
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
