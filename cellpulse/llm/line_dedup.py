@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellpulse.functions.joins import sized_broadcast
 from cellpulse.session import stored
 
 SIMILARITY = "0.8BD"
@@ -46,55 +47,63 @@ def _order(lines: DataFrame) -> str:
 
 
 def _rare_first(order: str) -> Column:
-    """A line's rarest distinct tokens, one of which any match must share, as (n tokens, place, token)."""
+    """An array of a line's number of distinct tokens and then its rarest ones: any match must share one of them."""
     number = f"shiftleft(CAST({order}[CAST(pmod(t, {BUCKETS}) AS INT)] AS BIGINT), 56) | shiftrightunsigned(t, 8)"
     sorted_tokens = f"sort_array(array_distinct(transform(tokens, t -> {number})))"
-    rarest = f"transform(slice(t, 1, {PREFIX}), (token, place) -> struct(size(t) AS n, place, token))"
-    return F.expr(f"inline(transform(array({sorted_tokens}), t -> {rarest})[0])")
+    return F.expr(f"transform(array({sorted_tokens}), t -> concat(array(CAST(size(t) AS BIGINT)), slice(t, 1, {PREFIX})))[0]")
 
 
-def _matching(pairs: DataFrame, unique: DataFrame) -> DataFrame:
+def _matching(pairs: DataFrame, lines: DataFrame, unique: DataFrame) -> DataFrame:
     """The later lines of ``pairs`` (id, e_id) whose tokens do match."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    needed = pairs.select("id").union(pairs.select("e_id")).distinct()
-    lines = _with_tokens(unique.join(needed, "id", "left_semi")).selectExpr("id", "array_distinct(tokens) AS tokens")
-    both = pairs.join(lines, "id").join(lines.selectExpr("id AS e_id", "tokens AS e_tokens"), "e_id")
+    needed = stored(unique.join(pairs.select("id").union(pairs.select("e_id")).distinct(), "id").select("id", "at"), "paired-lines")
+    tokens = lines.join(sized_broadcast(needed, needed.count()), "at").select("id", "text").dropDuplicates(["id"])
+    tokens = _with_tokens(tokens).selectExpr("id", "array_distinct(tokens) AS tokens")
+    both = pairs.join(tokens, "id").join(tokens.selectExpr("id AS e_id", "tokens AS e_tokens"), "e_id")
     common = both.selectExpr("id", "size(tokens) + size(e_tokens) AS sizes", "size(array_intersect(tokens, e_tokens)) AS common")
     return common.where(f"common >= {SIMILARITY} * (sizes - common)").select("id").distinct()
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The first of all equal lines (k1, k2, at), with an ``id`` that ascends in their order."""
+    ordered = lines.groupBy("k1", "k2").agg(F.min("at").alias("at")).repartitionByRange("at").sortWithinPartitions("at")
+    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), "unique-lines")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that matches an earlier one: (doc_id, line, numbered from 0).
 
     Lines are in order of doc_id and position; a line goes if any earlier line matches it, whether
     that line itself stays or goes. Lines without a word never match. Rows that repeat a doc_id are
-    one document.
+    one document. Lines are split anew where their words are needed, so that texts are neither sorted nor stored.
     """
-    docs = docs.select("doc_id", "text").where("text IS NOT NULL")
-    keyed = _lines(docs).withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64(F.lit(1), "text")})
-    unique = stored(keyed.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line", "text")).alias("first")).select(
-        "k1", "k2", F.struct("first.doc_id", "first.line").alias("id"), "first.text"), "unique-lines")
-    rare = _with_tokens(unique).select("id", _rare_first(_order(unique)).alias("n", "place", "token"))
+    lines = _lines(docs.select("doc_id", "text").where("text IS NOT NULL")).select(F.struct("doc_id", "line").alias("at"), "text")
+    keyed = lines.select("at", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
+    unique = _numbered(keyed)
+    tokens = _with_tokens(lines).select("at", _rare_first(_order(lines)).alias("rarest"))
+    rare = unique.select("id", "at").join(tokens, "at").select("id", F.get("rarest", F.lit(0)).cast("int").alias("n"), F.posexplode("rarest").alias("i", "token"))
+    rare = rare.where("i > 0").select("id", "n", (F.col("i") - 1).alias("place"), "token")
     by_token = Window.partitionBy("token")
     shared = stored(rare.withColumns({"first": F.min(F.struct("id", "n", "place")).over(by_token), "lines": F.count("*").over(by_token)})
                     .where("lines > 1").drop("lines"), "rare-tokens")
     with_first = shared.selectExpr("id", "n", "place", "first.id AS e_id", "first.n AS e_n", "first.place AS e_place")
-    matched = stored(_matching(with_first.where(f"e_id < id AND {FITS}").select("id", "e_id"), unique), "matched-lines")
+    matched = stored(_matching(with_first.where(f"e_id < id AND {FITS}").select("id", "e_id"), lines, unique), "matched-lines")
     earlier = shared.selectExpr("token", "id AS e_id", "n AS e_n", "place AS e_place", "first.id AS first_id").where("e_id <> first_id")
     left = shared.join(matched, "id", "left_anti").select("id", "n", "place", "token")
     others = left.join(earlier, "token").where(f"e_id < id AND {FITS}").select("id", "e_id")
-    matched = matched.union(_matching(others, unique)).select("id", F.lit(True).alias("near"))
-    firsts = unique.select("k1", "k2", "id").join(matched, "id", "left")
-    return keyed.select("doc_id", "line", "k1", "k2").join(firsts, ["k1", "k2"]).where(
-        "near OR id <> struct(doc_id, line)").select("doc_id", "line").distinct()
+    matched = matched.union(_matching(others, lines, unique)).select("id", F.lit(True).alias("near"))
+    firsts = unique.withColumnRenamed("at", "first").join(matched, "id", "left")
+    return keyed.join(firsts, ["k1", "k2"]).where("near OR at <> first").select("at.*").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Take repeated lines out of the texts of ``docs``.
 
-    Every row stays, with all its columns; ``text`` may become empty. Null texts stay null.
+    Every row stays, with all its columns; ``text`` may become empty. Null texts stay null. Rows with different texts are
+    documents of their own, even if their doc_id is null or repeats; rows that repeat both are one document.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    gone = repeated_lines(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("line").alias("_gone"))
     rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(_gone, i)), '\\n')")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]), "left").withColumn(
+    return docs.withColumn("_of", key).join(gone, F.col("_of") == F.col("_key"), "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
