@@ -35,3 +35,8 @@ def test_filters_reach_the_scan(spark, sf_small, job, condition):
 @pytest.mark.parametrize("job", [jobs.cell_tombstones, jobs.cell_activity_runs, jobs.max_buffer_per_cell, jobs.approx_buffer_size_quantiles])
 def test_buffer_sizes_need_no_arrays(spark, sf_small, job):
     assert "collect_list" not in plan(job(spark, sf_small))
+
+
+def test_quiet_cells_need_no_full_sketch(spark, sf_small):
+    """The buffers of approx_count_distinct have their full size from the first author on."""
+    assert "approx_count_distinct" not in plan(jobs.approx_distinct_users_per_cell(spark, sf_small))
