@@ -19,3 +19,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     instead.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def explode_once(values: Column) -> Column:
+    """Explode an array that is costly to make; a null or empty one gives one null, which the caller filters or joins away.
+
+    For a plain ``explode``, the optimizer adds a filter on the array's size, which makes the array once more.
+    """
+    return F.explode_outer(values)

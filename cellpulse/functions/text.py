@@ -41,3 +41,12 @@ def bigrams(toks) -> Column:
 def hashtags(toks) -> Column:
     """Tokens that start with '#' and are longer than one character."""
     return F.filter(_c(toks), lambda t: t.startswith("#") & (F.length(t) > 1))
+
+
+def term_counts(terms) -> Column:
+    """Each distinct term of an array once, as (term, count); null gives null. Equal terms meet by sorting."""
+    def runs(t):
+        starts = F.filter(F.sequence(F.lit(1), F.size(t)), lambda i: (i == 1) | (F.get(t, i - 1) != F.get(t, i - 2)))
+        return bind(starts, lambda s: F.zip_with(s, F.slice(F.concat(s, F.array(F.size(t) + 1)), 2, F.size(s)), lambda a, b: F.struct(
+            F.get(t, a - 1).alias("term"), (b - a).cast("bigint").alias("count"))))
+    return bind(F.sort_array(_c(terms)), lambda t: F.when(F.size(t) > 0, runs(t)))

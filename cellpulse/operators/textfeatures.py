@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.functions.text import bigrams, tokens, topic_words
+from cellpulse.functions.exprs import explode_once
+from cellpulse.functions.text import bigrams, term_counts, tokens, topic_words
 from cellpulse.sources.models import SentimentModel
 from cellpulse.functions.joins import sized_broadcast
 from cellpulse.sources.statuses import POSTS_SQL_CTE
 
 
 def bag_of_words(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
-    """One row per post and distinct non-stop-word token with its count."""
-    return (posts.select(key, F.explode(topic_words(tokens(text))).alias("term"))
-            .groupBy(key, "term").agg(F.count("*").alias("count")))
+    """One row per post and distinct non-stop-word token with its count. Each post is counted where it is."""
+    return posts.select(key, explode_once(term_counts(topic_words(tokens(text)))).alias("t")).where("t IS NOT NULL").select(key, "t.*")
 
 
 def bigram_terms(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cellpulse import jobs
+from cellpulse.operators import textfeatures
 
 
 def plan(df: DataFrame) -> str:
@@ -40,3 +41,10 @@ def test_buffer_sizes_need_no_arrays(spark, sf_small, job):
 def test_quiet_cells_need_no_full_sketch(spark, sf_small):
     """The buffers of approx_count_distinct have their full size from the first author on."""
     assert "approx_count_distinct" not in plan(jobs.approx_distinct_users_per_cell(spark, sf_small))
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    posts = spark.createDataFrame([(1, "b x b X c"), (2, "b x b x"), (3, ""), (4, None), (5, "the")], "post_id long, text string")
+    words = textfeatures.bag_of_words(posts)
+    assert not re.search(r"\bExchange\b", plan(words))
+    assert set(map(tuple, words.collect())) == {(1, "b", 2), (1, "x", 2), (1, "c", 1), (2, "b", 2), (2, "x", 2)}
