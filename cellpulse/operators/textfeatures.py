@@ -24,9 +24,8 @@ def bigram_terms(posts: DataFrame, key: str = "post_id", text: str = "text") ->
 
 
 def tfidf_features(posts: DataFrame, model: SentimentModel, key: str = "post_id", text: str = "text") -> DataFrame:
-    """One row per post and distinct model bigram: tf and tf x idf."""
-    tf = (posts.select(key, F.explode(bigrams(tokens(text))).alias("term"))
-          .groupBy(key, "term").agg(F.count("*").alias("tf")))
+    """One row per post and distinct model bigram: tf and tf x idf. Each post is counted where it is."""
+    tf = posts.select(key, explode_once(term_counts(bigrams(tokens(text)))).alias("t")).select(key, "t.term", F.col("t.count").alias("tf"))
     terms = sized_broadcast(model.terms.select("term", "idf"), model.n_terms)
     return tf.join(terms, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 

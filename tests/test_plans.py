@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cellpulse import jobs
 from cellpulse.operators import textfeatures
+from cellpulse.sources.models import SentimentModel
 
 
 def plan(df: DataFrame) -> str:
@@ -45,6 +46,8 @@ def test_quiet_cells_need_no_full_sketch(spark, sf_small):
 
 def test_terms_are_counted_without_a_shuffle(spark):
     posts = spark.createDataFrame([(1, "b x b X c"), (2, "b x b x"), (3, ""), (4, None), (5, "the")], "post_id long, text string")
-    words = textfeatures.bag_of_words(posts)
-    assert not re.search(r"\bExchange\b", plan(words))
+    terms = spark.sql("SELECT 'b x' AS term, 2.0D AS idf")
+    words, features = textfeatures.bag_of_words(posts), textfeatures.tfidf_features(posts, SentimentModel(terms, n_docs=1, n_terms=1))
+    assert not any(re.search(r"\bExchange\b", plan(df)) for df in (words, features))
     assert set(map(tuple, words.collect())) == {(1, "b", 2), (1, "x", 2), (1, "c", 1), (2, "b", 2), (2, "x", 2)}
+    assert set(map(tuple, features.collect())) == {(1, "b x", 2, 4.0), (2, "b x", 2, 4.0)}
