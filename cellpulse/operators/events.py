@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellpulse.functions.exprs import explode_once
 from cellpulse.functions.joins import sized_broadcast
 from cellpulse.functions.text import tokens
 from cellpulse.functions.time import LIFETIME_MS, millis
@@ -66,10 +67,10 @@ def _pairs_between(posts: DataFrame) -> DataFrame:
 
 def label_events(posts: DataFrame, topic: TopicModel, sentiment: SentimentModel) -> DataFrame:
     """(event, topic, sentiment) of the texts of each event's posts, newest first; posts carry ``event``, ``minute`` and ``ms``."""
-    own = posts.select("event", F.explode(text_terms("text", topic, sentiment)).alias("e")).select("event", "e._kind", "e._term")
-    terms = own.unionByName(_pairs_between(posts).select("event", F.lit("b").alias("_kind"), "_term"))
+    own = posts.select("event", explode_once(text_terms("text", topic, sentiment)).alias("_term"))
+    terms = own.unionByName(_pairs_between(posts))
     model, n_rows = model_table(topic, sentiment)
-    sums = terms.join(sized_broadcast(model, n_rows), ["_kind", "_term"]).groupBy("event").agg(*sum_aggs(topic, sentiment))
+    sums = terms.join(sized_broadcast(model, n_rows), "_term").groupBy("event").agg(*sum_aggs(topic, sentiment))
     events = posts.select("event").distinct().join(sums, "event", "left")
     labels = label_outputs(topic, sentiment, False, F.lit(True))
     return events.select("event", *labels).select("event", "topic", "sentiment")

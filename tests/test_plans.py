@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cellpulse import jobs
-from cellpulse.operators import textfeatures
-from cellpulse.sources.models import SentimentModel
+from cellpulse.operators import classify, textfeatures
+from cellpulse.sources.models import SentimentModel, TopicModel
 
 
 def plan(df: DataFrame) -> str:
@@ -51,3 +51,9 @@ def test_terms_are_counted_without_a_shuffle(spark):
     assert not any(re.search(r"\bExchange\b", plan(df)) for df in (words, features))
     assert set(map(tuple, words.collect())) == {(1, "b", 2), (1, "x", 2), (1, "c", 1), (2, "b", 2), (2, "x", 2)}
     assert set(map(tuple, features.collect())) == {(1, "b x", 2, 4.0), (2, "b x", 2, 4.0)}
+
+
+def test_scoring_meets_one_model_row_per_term(spark):
+    weights = spark.sql("SELECT * FROM VALUES ('goal', 1, 0.5D), ('goal', 2, 1.5D), ('the', 1, 9.0D) AS t(term, label_id, weight)")
+    model = TopicModel(labels=None, terms=weights, label_rows=[(1, "sport", 0.0), (2, "news", 0.0)], n_terms=3)
+    assert [tuple(r) for r in classify.model_table(model, None)[0].collect()] == [("goal", 0.5, 1.5)]
