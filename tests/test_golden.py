@@ -120,6 +120,30 @@ def test_console_report_prints_headers_first(spark, posts):
     assert "Tweets in last 60 seconds (3 total):" in text
 
 
+def test_console_report_travels_compressed(spark, monkeypatch):
+    import io
+    import pickle
+
+    from pyspark import RDD
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from cellpulse.sinks import console
+    monkeypatch.setattr(console, "TEXT_BYTES", 100_000, raising=False)
+    sent = []
+    for kind in (RDD, DataFrame):
+        def counted(self, prefetchPartitions=False, fetch=kind.toLocalIterator):
+            for row in fetch(self, prefetchPartitions):
+                sent.append(len(pickle.dumps(tuple(row))))
+                yield row
+        monkeypatch.setattr(kind, "toLocalIterator", counted)
+    lines = spark.range(30_000).selectExpr("timestamp_seconds(id DIV 10 * 2) AS window_end", "IF(id % 10 = 0, 'header', 'delivery') AS kind",
+                                           "IF(id % 10 = 0, NULL, id) AS post_id", "concat('é line ', id) AS line")
+    buf = io.StringIO()
+    assert console.print_report(lines, buf) == 30_000
+    assert buf.getvalue() == "".join("\n" * (i % 10 == 0) + f"é line {i}\n" for i in range(30_000))
+    assert 0 < sum(sent) < len(buf.getvalue()) / 3
+
+
 def test_dedupe_keeps_negative_zero(spark):
     # Made-up replayed post at lat -0.0: the copy is dropped and the sign is kept.
     from cellpulse.sinks.messages import point_payload
