@@ -7,6 +7,7 @@ import pytest
 
 from cellpulse import jobs
 from cellpulse.operators import classify
+from cellpulse.operators.hotspots import neighbours
 from tests.oracle import duck, spark_rows
 
 AROUND = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
@@ -91,3 +92,12 @@ def test_hotspot_tracks_equal_brute_force(spark, sf_small, folder):
         "unix_millis(window_end) AS e", "hub_lat", "hub_lng", "size", "prev_hub_lat", "prev_hub_lng", "unix_millis(track_start) AS s",
         "start_hub_lat", "start_hub_lng")
     assert sorted(spark_rows(found).elements(), key=str) == sorted(want, key=str)
+
+
+def test_neighbours_are_found_once_and_cells_hardly_copied(spark):
+    """Every cell of a square across zero meets its neighbours, also those in other tiles."""
+    side = range(-9, 10)
+    cells = spark.createDataFrame([(0, lat, lng) for lat in side for lng in side], "window_end long, cell_lat long, cell_lng long")
+    near = cells.withColumnsRenamed({"cell_lat": "near_lat", "cell_lng": "near_lng"})
+    found = [tuple(row) for row in neighbours(cells, near).select("cell_lat", "cell_lng", "near_lat", "near_lng").collect()]
+    assert sorted(found) == [(a, b, c, d) for a in side for b in side for c in range(a - 1, a + 2) for d in range(b - 1, b + 2) if c in side and d in side]
